@@ -1,0 +1,24 @@
+"""Join helpers: size-checked broadcasts and exactly-one lookups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows sent whole to every executor. Unit-level tables (a few
+# hundred units, their settings, goals and preferences) stay far below it.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; stops reading after ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its size is checked to be small, else unchanged.
+
+    Unchanged, the join falls back to a shuffle join and adaptive execution may
+    still turn it into a broadcast at run time from the measured size.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
