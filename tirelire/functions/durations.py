@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -36,3 +37,8 @@ def day_bit(ts: Column) -> Column:
 
 def days_in_mask(mask: Column) -> Column:
     return F.coalesce(F.bit_count(mask).cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal; built from text, so no time zone shifts it."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
