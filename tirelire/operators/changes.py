@@ -11,6 +11,7 @@ result does not depend on how the input was split into batches.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ def registration_rows(requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in QUETEUR_REGISTRATION.fields])
 
 
+def uuid_text() -> str:
+    """A random id for a folder written by one attempt of a job."""
+    return uuid.uuid4().hex
+
+
 def store_registrations(rows: DataFrame, table: str, run: str) -> DataFrame:
     """Appends ``rows`` to the registration table as run ``run`` and reads them back.
 
