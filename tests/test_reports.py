@@ -132,3 +132,24 @@ def test_quarantine_and_clean_cover_counted_sessions_once(spark, sf001):
     ids = clean.select("id").unionByName(quarantine.select("id"))
     assert ids.count() == counted.count() == ids.distinct().count()
     assert clean.columns == t.tronc_queteur.columns
+
+
+def test_dashboard_agrees_with_statistics_and_preferences(spark, sf001):
+    from tirelire.context import DEFAULT_AS_OF
+    from tirelire.operators import statistics as A
+
+    t = TableFolder(spark, sf001)
+    rows = {r.ul_id: r for r in P.unit_dashboard(spark, sf001).collect()}
+    assert len(rows) == t.ul.count()
+    stats = {r.ul_id: r for r in A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal,
+                                                            DEFAULT_AS_OF).collect()}
+    ranking = A.ranking_current_year(t.tronc_queteur, t.queteur, DEFAULT_AS_OF).collect()
+    for ul_id, r in rows.items():
+        s = stats.get(ul_id)
+        assert r.amount == (s.amount if s else None)
+        assert r.number_of_tronc_queteur == (s.number_of_tronc_queteur if s else 0)
+        if r.rq_display_queteur_ranking == "NON":
+            assert r.leaderboard is None
+        else:
+            want = sorted((x for x in ranking if x.ul_id == ul_id), key=lambda x: x.position)[:10]
+            assert [(e.position, e.queteur_id) for e in r.leaderboard] == [(x.position, x.queteur_id) for x in want]

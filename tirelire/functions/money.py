@@ -1,8 +1,13 @@
-"""Money and weight of a collection box, computed exactly in decimals."""
+"""Money and weight of a collection box, computed exactly.
+
+Amounts are computed in whole cents and weights in hundredths of a gram, as
+64-bit integers: exact, and far cheaper than decimal arithmetic whose
+precision grows past 18 digits over 17 terms. Conversion to DECIMAL(18,2)
+happens once per output value, after any aggregation.
+"""
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import reduce
 from operator import add
 
@@ -22,22 +27,66 @@ UNIT_WEIGHTS = ["2.30", "3.06", "3.92", "4.10", "5.74", "7.80", "7.50", "8.50",
                 "0.60", "0.70", "0.80", "0.90", "1.00", "1.10", "1.10"]
 
 
+def _hundredths(text: str) -> int:
+    """``"2.30"`` -> 230: a two-decimal constant as an exact integer of hundredths."""
+    whole, _, frac = text.partition(".")
+    return int(whole) * 100 + int((frac + "00")[:2])
+
+
 def _weighted_counts(factors: list[str], prefix: str) -> list[Column]:
-    # Decimal literals keep the arithmetic exact; a float would turn it into a double.
-    return [F.col(prefix + c) * F.lit(Decimal(f)) for c, f in zip(DENOMINATION_COLUMNS, factors)]
+    return [F.col(prefix + c).cast("bigint") * F.lit(_hundredths(f))
+            for c, f in zip(DENOMINATION_COLUMNS, factors)]
 
 
-def amount(prefix: str = "") -> Column:
-    """Coins and notes at face value plus cheque and card gifts.
+def _gift_cents(column: Column) -> Column:
+    # DECIMAL(12,2) gifts become exact whole cents.
+    return (column * F.lit(100)).cast("bigint")
+
+
+def amount_cents(prefix: str = "") -> Column:
+    """Coins and notes at face value plus cheque and card gifts, in cents.
 
     There is no COALESCE on purpose: one NULL term makes the whole amount NULL,
     so a sum of amounts skips that session while a row count still includes it.
     """
     terms = _weighted_counts(FACE_VALUES, prefix)
-    terms += [F.col(prefix + "don_cheque"), F.col(prefix + "don_creditcard")]
-    return reduce(add, terms).cast(TOTAL)
+    terms += [_gift_cents(F.col(prefix + "don_cheque")), _gift_cents(F.col(prefix + "don_creditcard"))]
+    return reduce(add, terms)
+
+
+def weight_centigrams(prefix: str = "") -> Column:
+    """Weight of the coins and notes in hundredths of a gram; gifts weigh nothing."""
+    return reduce(add, _weighted_counts(UNIT_WEIGHTS, prefix))
+
+
+def from_hundredths(value: Column) -> Column:
+    """An integer count of hundredths as DECIMAL(18,2)."""
+    return (value.cast("decimal(20,0)") / F.lit(100)).cast(TOTAL)
+
+
+def amount(prefix: str = "") -> Column:
+    """The session amount in euros, DECIMAL(18,2)."""
+    return from_hundredths(amount_cents(prefix))
 
 
 def weight(prefix: str = "") -> Column:
-    """Weight in grams of the coins and notes; gifts weigh nothing."""
-    return reduce(add, _weighted_counts(UNIT_WEIGHTS, prefix)).cast(TOTAL)
+    """The session weight in grams, DECIMAL(18,2)."""
+    return from_hundredths(weight_centigrams(prefix))
+
+
+def total_amount(used: Column | None = None) -> Column:
+    """Sum of the session amounts (of the sessions where ``used`` holds); NULLs are
+    skipped and the sum is NULL when every amount is."""
+    cents = amount_cents() if used is None else F.when(used, amount_cents())
+    return from_hundredths(F.sum(cents))
+
+
+def total_weight(used: Column | None = None) -> Column:
+    grams = weight_centigrams() if used is None else F.when(used, weight_centigrams())
+    return from_hundredths(F.sum(grams))
+
+
+def total_money(column: str, used: Column | None = None) -> Column:
+    """Sum of a DECIMAL(12,2) money column as DECIMAL(18,2)."""
+    cents = _gift_cents(F.col(column))
+    return from_hundredths(F.sum(cents if used is None else F.when(used, cents)))

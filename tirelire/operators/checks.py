@@ -26,7 +26,7 @@ def session_quality_report(tq: DataFrame, q: DataFrame, pq: DataFrame) -> DataFr
                       F.col("ul_id").alias("_volunteer_ul"))
     live = tq.filter(sessions.is_live()).select(
         "ul_id", "queteur_id", "point_quete_id", "depart", "retour", "comptage",
-        money.amount().alias("_amount"),
+        money.amount_cents().alias("_amount"),
     )
     checked = live.join(points, on="point_quete_id", how="left").join(owners, on="queteur_id", how="left")
     issues = {
@@ -49,7 +49,7 @@ def quarantine_reason(points_known: str = "_point"):
     return (
         F.when(F.col("depart").isNull(), F.lit("no_depart"))
         .when(F.col("retour").isNotNull() & (F.col("retour") < F.col("depart")), F.lit("negative_duration"))
-        .when(money.amount().isNull(), F.lit("null_amount"))
+        .when(money.amount_cents().isNull(), F.lit("null_amount"))
         .when(F.col(points_known).isNull(), F.lit("unknown_point"))
     )
 

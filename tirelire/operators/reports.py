@@ -29,8 +29,8 @@ def daily_unit_totals(tq: DataFrame) -> DataFrame:
     return _dated_counted(tq).groupBy("ul_id", F.to_date("depart").alias("depart_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("queteur_id").alias("volunteers"),
-        F.sum(money.amount()).cast(TOTAL).alias("amount"),
-        F.sum(money.weight()).cast(TOTAL).alias("weight"),
+        money.total_amount().alias("amount"),
+        money.total_weight().alias("weight"),
         F.sum(durations.minutes_between("depart", "retour")).cast("bigint").alias("time_spent_in_minutes"),
     )
 
@@ -40,7 +40,7 @@ def point_usage_stats(pq: DataFrame, tq: DataFrame) -> DataFrame:
     usage = tq.filter(sessions.is_counted()).groupBy(F.col("point_quete_id").alias("id")).agg(
         F.count(F.lit(1)).alias("_sessions"),
         F.count_distinct("queteur_id").alias("_volunteers"),
-        F.sum(money.amount()).cast(TOTAL).alias("amount"),
+        money.total_amount().alias("amount"),
         F.max("depart").alias("last_depart"),
     )
     return pq.select("id", "ul_id", "name").join(usage, on="id", how="left").select(
@@ -63,14 +63,14 @@ def denomination_totals(tq: DataFrame) -> DataFrame:
     return tq.filter(sessions.is_counted()).groupBy("ul_id", F.year("depart").alias("year")).agg(
         F.count(F.lit(1)).alias("sessions"),
         *[F.sum(F.col(c).cast("bigint")).alias(c) for c in DENOMINATION_COLUMNS],
-        F.sum("don_cheque").cast(TOTAL).alias("don_cheque"),
-        F.sum("don_creditcard").cast(TOTAL).alias("don_creditcard"),
+        money.total_money("don_cheque").alias("don_cheque"),
+        money.total_money("don_creditcard").alias("don_creditcard"),
     )
 
 
 def _unit_year_amounts(tq: DataFrame) -> DataFrame:
     return _dated_counted(tq).groupBy("ul_id", F.year("depart").alias("year")).agg(
-        F.sum(money.amount()).cast(TOTAL).alias("amount")
+        money.total_amount().alias("amount")
     )
 
 
@@ -116,7 +116,7 @@ def volunteer_lifetime_totals(q: DataFrame, tq: DataFrame) -> DataFrame:
     departure and the number of years with a departure."""
     totals = tq.filter(sessions.is_counted()).groupBy(F.col("queteur_id").alias("id")).agg(
         F.count(F.lit(1)).alias("_sessions"),
-        F.sum(money.amount()).cast(TOTAL).alias("amount"),
+        money.total_amount().alias("amount"),
         F.min("depart").alias("first_depart"),
         F.max("depart").alias("last_depart"),
         F.count_distinct(F.year("depart")).alias("_years"),
@@ -134,7 +134,7 @@ def cumulative_daily_amounts(tq: DataFrame) -> DataFrame:
     days = (
         _dated_counted(tq).filter(F.col("ul_id").isNotNull())
         .groupBy("ul_id", F.to_date("depart").alias("depart_date"))
-        .agg(F.sum(money.amount()).cast(TOTAL).alias("day_amount"))
+        .agg(money.total_amount().alias("day_amount"))
     )
     # A group is one unit's days of one year: at most 366 rows.
     so_far = (

@@ -38,9 +38,9 @@ def _when(cond: Column, value: Column) -> Column:
 def _session_sums(used: Column) -> list[Column]:
     """The summed measures over the sessions for which ``used`` holds."""
     return [
-        F.sum(_when(used, money.amount())).cast(TOTAL).alias("amount"),
-        F.sum(_when(used, F.col("don_creditcard"))).cast(TOTAL).alias("amount_cb"),
-        F.sum(_when(used, money.weight())).cast(TOTAL).alias("weight"),
+        money.total_amount(used).alias("amount"),
+        money.total_money("don_creditcard", used).alias("amount_cb"),
+        money.total_weight(used).alias("weight"),
         F.sum(_when(used, durations.minutes_between("depart", "retour"))).cast("bigint")
         .alias("time_spent_in_minutes"),
         F.count_if(used).cast("bigint").alias("number_of_tronc_queteur"),
@@ -173,10 +173,13 @@ def average_amount_per_year(tq: DataFrame) -> DataFrame:
     return (
         tq.filter(sessions.is_live())
         .groupBy("queteur_id", F.year("depart").alias("year"))
-        .agg(F.sum(money.amount()).alias("_sum"), F.count(money.amount()).alias("_n"))
+        .agg(F.sum(money.amount_cents()).alias("_cents"), F.count(money.amount_cents()).alias("_n"))
         .select(
             "queteur_id", "year",
-            F.when(F.col("_n") > 0, (F.col("_sum") / F.col("_n")).cast("double"))
+            F.when(
+                F.col("_n") > 0,
+                (F.col("_cents").cast("decimal(20,0)") / (F.col("_n") * 100).cast("decimal(20,0)")).cast("double"),
+            )
             .alias("average_amount"),
         )
     )
@@ -192,7 +195,7 @@ def sessions_per_year(tq: DataFrame) -> DataFrame:
 
 
 def _ranking(tq: DataFrame, q: DataFrame) -> DataFrame:
-    totals = tq.groupBy("ul_id", "queteur_id").agg(F.sum(money.amount()).cast(TOTAL).alias("amount"))
+    totals = tq.groupBy("ul_id", "queteur_id").agg(money.total_amount().alias("amount"))
     active = q.filter(F.col("active") == F.lit(True)).select(
         F.col("id").alias("queteur_id"), "first_name", "last_name"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tirelire.context import as_of, new_folder
 from tirelire.operators import checks as C
+from tirelire.operators.dashboard import unit_dashboard as dashboard
 from tirelire.operators import reports as Rp
 from tirelire.operators.referents import referent_chain_roots as chain_roots
 from tirelire.sources.tables import TableFolder
@@ -127,3 +128,9 @@ def profile_link_check(spark: SparkSession, location: str) -> DataFrame:
 def referent_chain_roots(spark: SparkSession, location: str) -> DataFrame:
     """For each volunteer, the top of their chain of referents and its length."""
     return chain_roots(TableFolder(spark, location).queteur)
+
+
+def unit_dashboard(spark: SparkSession, location: str) -> DataFrame:
+    """One dashboard per unit: this year's totals against goal, leaderboard and preferences."""
+    t = TableFolder(spark, location)
+    return dashboard(t.ul, t.ul_prefs, t.tronc_queteur, t.queteur, t.point_quete, t.yearly_goal, as_of(spark))

@@ -196,7 +196,7 @@ class UnitTotalsStream:
     @staticmethod
     def aggregate(tq: DataFrame) -> DataFrame:
         return tq.filter(sessions.is_counted()).groupBy("ul_id", F.year("depart").alias("year")).agg(
-            F.count(F.lit(1)).alias("sessions"), F.sum(money.amount()).cast(TOTAL).alias("amount")
+            F.count(F.lit(1)).alias("sessions"), money.total_amount().alias("amount")
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
