@@ -8,9 +8,6 @@ happens once per output value, after any aggregation.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,13 +30,16 @@ def _hundredths(text: str) -> int:
     return int(whole) * 100 + int((frac + "00")[:2])
 
 
-def _weighted_counts(factors: list[str], prefix: str) -> list[Column]:
-    return [F.col(prefix + c).cast("bigint") * F.lit(_hundredths(f))
-            for c, f in zip(DENOMINATION_COLUMNS, factors)]
+def _weighted_counts(factors: list[str], prefix: str) -> list[str]:
+    return [f"CAST(`{prefix}{c}` AS BIGINT) * {_hundredths(f)}" for c, f in zip(DENOMINATION_COLUMNS, factors)]
 
 
-def _gift_cents(column: Column) -> Column:
+def _gift_cents_sql(column: str) -> str:
     # DECIMAL(12,2) gifts become exact whole cents.
+    return f"CAST(`{column}` * 100 AS BIGINT)"
+
+
+def _gift_cents(column: Column) -> Column:
     return (column * F.lit(100)).cast("bigint")
 
 
@@ -48,15 +48,16 @@ def amount_cents(prefix: str = "") -> Column:
 
     There is no COALESCE on purpose: one NULL term makes the whole amount NULL,
     so a sum of amounts skips that session while a row count still includes it.
+    The sum is given as one SQL expression, built in a single call.
     """
     terms = _weighted_counts(FACE_VALUES, prefix)
-    terms += [_gift_cents(F.col(prefix + "don_cheque")), _gift_cents(F.col(prefix + "don_creditcard"))]
-    return reduce(add, terms)
+    terms += [_gift_cents_sql(prefix + "don_cheque"), _gift_cents_sql(prefix + "don_creditcard")]
+    return F.expr(" + ".join(terms))
 
 
 def weight_centigrams(prefix: str = "") -> Column:
     """Weight of the coins and notes in hundredths of a gram; gifts weigh nothing."""
-    return reduce(add, _weighted_counts(UNIT_WEIGHTS, prefix))
+    return F.expr(" + ".join(_weighted_counts(UNIT_WEIGHTS, prefix)))
 
 
 def from_hundredths(value: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tirelire.functions import money
 from tirelire.functions.text import loose_id
 from tirelire.operators import sessions
-from tirelire.operators.joins import small
 from tirelire.operators.lookups import settings_tokens
 
 
@@ -129,7 +128,7 @@ def unit_setup_gaps(
     ]
     out = ul.select(F.col("id").alias("ul_id"), F.col("date_demarrage_rcq").isNotNull().alias("enabled"))
     for part in parts:
-        out = out.join(small(part), on="ul_id", how="left")
+        out = out.join(part, on="ul_id", how="left")
     return out.select(
         "ul_id", "enabled",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -148,7 +147,7 @@ def unit_registration_funnel(
     received = (
         requests.select(F.col("ul_registration_token").alias("token"))
         .groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
-        .join(small(per_token), on="token", how="inner")
+        .join(per_token, on="token", how="inner")
         .groupBy("ul_id").agg(F.sum("_n").alias("registrations"))
     )
     approved = F.col("registration_approved")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tirelire.functions.text import loose_id
 from tirelire.operators import statistics as A
-from tirelire.operators.joins import small
 from tirelire.operators.lookups import DEFAULT_PREFERENCES
 
 # Number of volunteers shown on a unit's leaderboard.
@@ -54,7 +53,7 @@ def unit_dashboard(
     joined = (
         units.join(stats, on="ul_id", how="left")
         .join(boards, on="ul_id", how="left")
-        .join(small(prefs), on="ul_id", how="left")
+        .join(prefs, on="ul_id", how="left")
     )
     own = F.coalesce(F.col("_own"), F.lit(False))
     pref = {f: F.when(own, F.col(f)).otherwise(F.lit(v)) for f, v in DEFAULT_PREFERENCES.items()}

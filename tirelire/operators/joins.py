@@ -1,4 +1,14 @@
-"""Join helpers: size-checked broadcasts and exactly-one lookups."""
+"""Join helpers: size-checked broadcasts.
+
+Two kinds of small join sides occur. Unit-level tables (units, their settings,
+goals and preferences) are read straight from small files: Spark's planner
+sizes them from the files and broadcasts them under
+``spark.sql.autoBroadcastJoinThreshold``, falling back to a shuffle join
+above it, so they need no hint. Aggregates of growing tables (points per unit,
+the commands' sessions, stored statistics) are small in rows but Spark sizes
+them from their much larger input; ``small`` counts their rows and marks them
+for broadcast only when the count proves them small.
+"""
 
 from __future__ import annotations
 

@@ -58,7 +58,7 @@ def resolve_identities(requests: DataFrame, queteurs: DataFrame) -> DataFrame:
 
 def volunteer_details(identities: DataFrame, q: DataFrame, ul: DataFrame) -> DataFrame:
     """The caller's volunteer record (matching both ids) with the unit's contact details."""
-    unit = small(ul.select(F.col("id").alias("_unit"), *[F.col(c).alias("ul_" + c) for c in UNIT_CONTACT_COLUMNS]))
+    unit = ul.select(F.col("id").alias("_unit"), *[F.col(c).alias("ul_" + c) for c in UNIT_CONTACT_COLUMNS])
     candidates = q.join(unit, q["ul_id"] == unit["_unit"], "inner").select(
         *[F.col(c).alias("_c_" + c) for c in VOLUNTEER_COLUMNS],
         *["ul_" + c for c in UNIT_CONTACT_COLUMNS],
@@ -104,13 +104,13 @@ def units_by_token(requests: DataFrame, ul_settings: DataFrame, ul: DataFrame) -
     """
     unit = ul.select(F.col("id").alias("ul_id"), "name", "phone", "latitude", "longitude",
                      "address", "postal_code", "city", "email")
-    matches = settings_tokens(ul_settings).join(small(unit), on="ul_id", how="inner")
+    matches = settings_tokens(ul_settings).join(unit, on="ul_id", how="inner")
     per_token = matches.groupBy("token").agg(
         F.count(F.lit(1)).alias("_matches"),
         F.any_value(F.struct(*UNIT_BY_TOKEN_DETAILS)).alias("_match"),
     )
     checked = validate_tokens(requests)
-    joined = checked.join(small(per_token), on="token", how="left")
+    joined = checked.join(per_token, on="token", how="left")
     status = (
         F.when(~F.col("valid"), F.lit("invalid_token"))
         .when(F.col("_matches").isNull(), F.lit("not_found"))
@@ -131,7 +131,7 @@ def unit_preferences(identities: DataFrame, ul_prefs: DataFrame) -> DataFrame:
     per_unit = docs.groupBy("ul_id").agg(
         F.count(F.lit(1)).alias("_docs"), F.any_value(F.struct(*fields)).alias("_doc")
     )
-    joined = identities.join(small(per_unit), on="ul_id", how="left")
+    joined = identities.join(per_unit, on="ul_id", how="left")
     no_profile = F.col("status") != "ok"
     one = F.col("_docs") == 1
     status = F.when(no_profile, F.col("status")).when(one, F.lit("ok")).otherwise(F.lit("default"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tirelire.functions import durations, money
 from tirelire.operators import sessions
 from tirelire.operators.statistics import goals_by_unit_year
-from tirelire.operators.joins import small
 from tirelire.sources.schemas import DENOMINATION_COLUMNS, TOTAL
 
 
@@ -96,7 +95,7 @@ def unit_goal_progress(tq: DataFrame, yearly_goal: DataFrame) -> DataFrame:
     A key with several goal rows has no single goal and fails the job.
     """
     amounts = _unit_year_amounts(tq)
-    goals = small(goals_by_unit_year(yearly_goal))
+    goals = goals_by_unit_year(yearly_goal)
     joined = amounts.join(goals, on=["ul_id", "year"], how="left")
     goal = F.when(
         F.col("_goal_rows") > 1,

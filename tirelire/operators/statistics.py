@@ -62,7 +62,8 @@ def with_year_objective(stats: DataFrame, yearly_goal: DataFrame) -> DataFrame:
     A used (ul_id, year) with several goal rows has no single goal, and the job
     fails rather than pick one.
     """
-    goals = small(goals_by_unit_year(yearly_goal))
+    # Unit-level goals, sized by Spark from their file.
+    goals = goals_by_unit_year(yearly_goal)
     joined = stats.join(goals, on=["ul_id", "year"], how="left")
     objective = F.when(
         F.col("_goal_rows") > 1,
@@ -86,7 +87,7 @@ def restrict_to_units(df: DataFrame, units: DataFrame | None) -> DataFrame:
     """Keeps the rows whose ``ul_id`` is in ``units`` (a frame with an ``ul_id`` column)."""
     if units is None:
         return df
-    return df.join(small(units.select("ul_id").distinct()), on="ul_id", how="left_semi")
+    return df.join(units.select("ul_id").distinct(), on="ul_id", how="left_semi")
 
 
 def volunteer_stats_per_year(

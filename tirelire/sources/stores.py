@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tirelire.operators.joins import small
+
+
+POINTER_SCHEMA = "version BIGINT, path STRING, tag STRING"
 
 
 class SnapshotStore:
@@ -31,7 +33,7 @@ class SnapshotStore:
 
     def _versions(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._pointer)
+            return self.spark.read.schema(POINTER_SCHEMA).parquet(self._pointer)
         except AnalysisException:
             return None
 
@@ -40,8 +42,8 @@ class SnapshotStore:
         versions = self._versions()
         if versions is None:
             return None
-        row = versions.orderBy(F.col("version").desc()).select("version", "path").first()
-        return (row["version"], row["path"]) if row else None
+        row = versions.agg(F.max_by(F.struct("version", "path"), "version").alias("v")).first()
+        return (row["v"]["version"], row["v"]["path"]) if row and row["v"] else None
 
     def tags(self) -> set[str]:
         """The tags recorded with the published snapshots (e.g. stream batch ids)."""
@@ -74,9 +76,7 @@ class SnapshotStore:
         version = 1 if found is None else found[0] + 1
         path = f"{self.root}/v{version:08d}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame(
-            [(version, path, tag)], "version BIGINT, path STRING, tag STRING"
-        )
+        record = self.spark.createDataFrame([(version, path, tag)], POINTER_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self._pointer)
         return version
 
@@ -87,7 +87,7 @@ def replace_unit_rows(target: DataFrame, fresh: DataFrame, units: DataFrame) ->
     A unit in ``units`` loses all its old rows even when ``fresh`` has none for
     it; rows of other units are kept as they were.
     """
-    kept = target.join(small(units.select("ul_id").distinct()), on="ul_id", how="left_anti")
+    kept = target.join(units.select("ul_id").distinct(), on="ul_id", how="left_anti")
     return kept.unionByName(fresh.select(*target.columns))
 
 
