@@ -153,22 +153,32 @@ def apply_departures_and_returns(
 APPROVAL_FIELDS = ["registration_approved", "reject_reason", "queteur_id", "ul_id", "secteur"]
 
 
-def token_matches(queteurs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Per token named in ``tokens``: how many profiles carry it, the sorted uids, one uid."""
+def token_counts(queteurs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per token named in ``tokens``: how many profiles carry it and the smallest uid.
+
+    Partial aggregation keeps this cheap even for a token many profiles share.
+    """
     carried = queteurs.select("uid", "queteur_registration_token").join(
         tokens, on="queteur_registration_token", how="left_semi"
     )
     return carried.groupBy("queteur_registration_token").agg(
-        F.count(F.lit(1)).alias("_matches"),
-        F.min("uid").alias("_uid"),
-        F.sort_array(F.collect_list("uid")).alias("_uids"),
+        F.count(F.lit(1)).alias("_matches"), F.min("uid").alias("_uid")
     )
 
 
 def approval_outcomes(decisions: DataFrame, queteurs: DataFrame) -> DataFrame:
-    """One outcome per decoded message: applied, not_found, ambiguous or malformed."""
+    """One outcome per decoded message: applied, not_found, ambiguous or malformed.
+
+    ``matched_uids`` lists the profiles carrying the message's token, in order.
+    """
     ok = decisions.filter(F.col("status") == "ok")
-    matches = token_matches(queteurs, ok.select("queteur_registration_token").distinct())
+    carried = queteurs.select("uid", "queteur_registration_token").join(
+        ok.select("queteur_registration_token").distinct(), on="queteur_registration_token", how="left_semi"
+    )
+    # The list is part of each outcome row, so it is built once per token.
+    matches = carried.groupBy("queteur_registration_token").agg(
+        F.count(F.lit(1)).alias("_matches"), F.sort_array(F.collect_list("uid")).alias("_uids")
+    )
     joined = decisions.join(matches, on="queteur_registration_token", how="left")
     malformed = F.col("status") == "malformed"
     status = (
@@ -183,31 +193,38 @@ def approval_outcomes(decisions: DataFrame, queteurs: DataFrame) -> DataFrame:
     return joined.select("seq", status.alias("status"), uids.alias("matched_uids"))
 
 
-def apply_approvals(queteurs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The profile table after the decisions that match exactly one profile by token.
+def winning_decisions(queteurs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per profile, the highest-seq decision among those matching it alone by token.
 
-    For each profile the applied decision with the highest ``seq`` writes all
-    five fields, NULLs and rejections included, and records its ``seq`` in
-    ``approval_seq``; a profile already at that ``seq`` or later is unchanged,
-    so replays and late, older messages change nothing. Ids are stored as text,
-    as the profile documents hold them.
+    Columns: ``uid``, ``seq`` and the five approval fields.
     """
     ok = decisions.filter(F.col("status") == "ok")
-    matches = token_matches(queteurs, ok.select("queteur_registration_token").distinct())
-    single = matches.filter(F.col("_matches") == 1).select("queteur_registration_token", F.col("_uid").alias("uid"))
-    applied = ok.join(single, on="queteur_registration_token", how="inner")
-    winners = applied.groupBy("uid").agg(
-        F.max_by(F.struct("seq", *APPROVAL_FIELDS), "seq").alias("_d")
+    counts = token_counts(queteurs, ok.select("queteur_registration_token").distinct())
+    single = counts.filter(F.col("_matches") == 1).select(
+        "queteur_registration_token", F.col("_uid").alias("uid")
     )
+    applied = ok.join(single, on="queteur_registration_token", how="inner")
+    return merge_decisions(applied.select("uid", "seq", *APPROVAL_FIELDS))
+
+
+def merge_decisions(decisions: DataFrame) -> DataFrame:
+    """Keeps, per ``uid``, the decision with the highest ``seq``."""
+    best = decisions.groupBy("uid").agg(F.max_by(F.struct("seq", *APPROVAL_FIELDS), "seq").alias("_d"))
+    return best.select("uid", *[F.col("_d." + c).alias(c) for c in ["seq", *APPROVAL_FIELDS]])
+
+
+def apply_decisions(queteurs: DataFrame, winners: DataFrame) -> DataFrame:
+    """The profiles with each winning decision applied where it is newer than the
+    profile's ``approval_seq``. Ids are stored as text, as profile documents hold them."""
     patches = winners.select(
-        "uid", F.col("_d.seq").alias("_seq"), *[F.col("_d." + c).alias("_new_" + c) for c in APPROVAL_FIELDS]
-    )
-    newer = F.col("_seq").isNotNull() & (
-        F.col("approval_seq").isNull() | (F.col("approval_seq") < F.col("_seq"))
+        "uid", F.col("seq").alias("_seq"), *[F.col(c).alias("_new_" + c) for c in APPROVAL_FIELDS]
     )
-    patches = patches.withColumn("_patched", F.lit(True))
     joined = queteurs.join(patches, on="uid", how="left")
-    hit = F.coalesce(newer, F.lit(False))
+    hit = F.coalesce(
+        F.col("_seq").isNotNull()
+        & (F.col("approval_seq").isNull() | (F.col("approval_seq") < F.col("_seq"))),
+        F.lit(False),
+    )
     values = {
         "registration_approved": F.col("_new_registration_approved"),
         "reject_reason": F.col("_new_reject_reason"),
@@ -222,6 +239,17 @@ def apply_approvals(queteurs: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def apply_approvals(queteurs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The profile table after the decisions that match exactly one profile by token.
+
+    For each profile the applied decision with the highest ``seq`` writes all
+    five fields, NULLs and rejections included, and records its ``seq`` in
+    ``approval_seq``; a profile already at that ``seq`` or later is unchanged,
+    so replays and late, older messages change nothing.
+    """
+    return apply_decisions(queteurs, winning_decisions(queteurs, decisions))
+
+
 APPROVED_PROFILE_COLUMNS = [
     "uid", "ul_id", "queteur_id", "secteur", "registration_approved", "reject_reason",
     "queteur_registration_token", "approval_seq",

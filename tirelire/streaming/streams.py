@@ -23,7 +23,7 @@ from tirelire.operators import changes as M
 from tirelire.operators import lookups as J
 from tirelire.operators import sessions
 from tirelire.sources.messages import decode_approvals
-from tirelire.sources.schemas import QUETEUR_REGISTRATION, QUETEURS, TABLES, TOTAL
+from tirelire.sources.schemas import QUETEUR_REGISTRATION, TABLES
 from tirelire.sources.stores import SnapshotStore
 
 WINNERS_SCHEMA = "tqId BIGINT, field STRING, seq BIGINT, date TIMESTAMP_NTZ"
@@ -59,31 +59,40 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType | str | Non
 # ----------------------------------------------------------------- approvals
 
 
-class ApprovalStream:
-    """Applies approval messages to a profile table kept as snapshots under ``root``.
+DECISION_SCHEMA = (
+    "uid STRING, seq BIGINT, registration_approved BOOLEAN, reject_reason STRING, "
+    "queteur_id BIGINT, ul_id BIGINT, secteur INT"
+)
+
 
-    Each batch reads the newest profiles (the ``seed`` table before the first
-    batch), applies the batch's decisions and publishes the result tagged with
-    the batch id; outcomes go to a folder per batch.
+class ApprovalStream:
+    """Applies approval messages to the profiles as they arrive.
+
+    The profile table is the base profiles overlaid with a table of winning
+    decisions per profile. Each batch matches its decisions against the base
+    tokens (approvals never change tokens), merges them into the winners (the
+    higher ``seq`` stays) and publishes the winners tagged with the batch id;
+    outcomes go to a folder per batch. A batch costs work in proportion to its
+    messages, not to the number of profiles.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.seed = seed
-        self.profiles = SnapshotStore(spark, f"{self.root}/profiles", QUETEURS)
+        self.base = base
+        self.winners = SnapshotStore(spark, f"{self.root}/winners", DECISION_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.profiles.tags():
+        if str(batch_id) in self.winners.tags():
             return
-        current = self.profiles.read()
-        if current is None:
-            current = self.seed
         decisions = decode_approvals(batch)
-        M.approval_outcomes(decisions, current).write.mode("overwrite").parquet(
+        M.approval_outcomes(decisions, self.base).write.mode("overwrite").parquet(
             f"{self.root}/outcomes/batch={batch_id}"
         )
-        self.profiles.publish(M.apply_approvals(current, decisions), tag=str(batch_id))
+        fresh = M.winning_decisions(self.base, decisions)
+        current = self.winners.read()
+        merged = fresh if current is None else M.merge_decisions(current.unionByName(fresh))
+        self.winners.publish(merged, tag=str(batch_id))
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -91,8 +100,7 @@ class ApprovalStream:
         return _start(stream, self.handle, checkpoint, available_now)
 
     def current_profiles(self) -> DataFrame:
-        found = self.profiles.read()
-        return self.seed if found is None else found
+        return M.apply_decisions(self.base, self.winners.read_or_empty())
 
     def outcomes(self) -> DataFrame | None:
         """One outcome per message seq; a redelivered copy has the same outcome."""
