@@ -155,3 +155,53 @@ def test_exported_documents_parse_to_the_statistics(spark, sf001):
         assert set(doc) == set(row.asDict())
         for k, v in row.asDict().items():
             assert (doc[k] is None and v is None) or doc[k] == v, (k, doc[k], v)
+
+
+def test_history_refresh_rebuilds_only_stale_profiles(spark, sf001):
+    from tirelire.operators import lookups as J
+    from tirelire.operators.profiles import history_staleness
+
+    t = TableFolder(spark, sf001)
+    refreshed = M.refresh_history_snapshots(t.queteurs, t.tronc_queteur, t.queteur, t.point_quete, DEFAULT_AS_OF)
+    before = {r.uid: r for r in t.queteurs.collect()}
+    after = {r.uid: r for r in refreshed.collect()}
+    assert set(before) == set(after)
+    fresh = {r.uid: r.fresh for r in history_staleness(t.queteurs, DEFAULT_AS_OF).collect()}
+    # the expected history of every profile, from the history lookup with one request per profile
+    requests = t.queteurs.select(F.monotonically_increasing_id().alias("request_id"), "uid",
+                                 F.lit("session_history").alias("endpoint"))
+    ids = J.resolve_identities(requests, t.queteurs)
+    rows = J.session_history(ids, t.tronc_queteur, t.queteur, t.point_quete, DEFAULT_AS_OF).collect()
+    expected: dict = {}
+    for r in rows:
+        expected.setdefault(r.uid, []).append(r)
+    for uid, row in after.items():
+        if fresh[uid]:
+            assert row.historiqueTQ == before[uid].historiqueTQ
+            assert row.historiqueTQLastUpdate == before[uid].historiqueTQLastUpdate
+        else:
+            assert row.historiqueTQLastUpdate == "2026-07-01T00:00:00.000Z"
+            want = sorted(expected.get(uid, []), key=lambda r: -r.id)
+            assert [e.id for e in row.historiqueTQ] == [w.id for w in want]
+            assert [e.amount for e in row.historiqueTQ] == [w.amount for w in want]
+            assert [e.time_spent_in_hours for e in row.historiqueTQ] == [w.time_spent_in_hours for w in want]
+    # rerun at the same clock: every profile is now fresh or empty-and-fresh, nothing changes
+    again = {r.uid: r for r in M.refresh_history_snapshots(
+        refreshed, t.tronc_queteur, t.queteur, t.point_quete, DEFAULT_AS_OF).collect()}
+    assert all(again[u].historiqueTQ == after[u].historiqueTQ for u in after)
+
+
+def test_documents_round_trip_through_json(spark, sf001):
+    import tempfile
+
+    from tirelire.sources.stores import export_documents
+    from tirelire.sources.tables import read_documents
+
+    t = TableFolder(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="documents-") + "/queteurs"
+    export_documents(t.queteurs, folder)
+    back = read_documents(spark, folder, "queteurs")
+    cols = [c for c in t.queteurs.columns if c != "historiqueTQ"]
+    assert back.select(cols).exceptAll(t.queteurs.select(cols)).count() == 0
+    assert t.queteurs.select(cols).exceptAll(back.select(cols)).count() == 0
+    assert back.filter(F.size("historiqueTQ") > 0).count() == t.queteurs.filter(F.size("historiqueTQ") > 0).count()
