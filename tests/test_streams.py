@@ -102,7 +102,11 @@ def test_unit_totals_stream_with_restart_equals_batch(spark, sf001):
     _same(stream.current(), T.UnitTotalsStream.aggregate(t.tronc_queteur))
 
 
-def test_lookup_stream_answers_every_request_once(spark, sf001):
+def test_lookup_stream_answers_match_the_batch_lookups(spark, sf001):
+    import json
+    from decimal import Decimal
+
+    from tirelire.operators import lookups as J
     from tirelire.operators import statistics as A
 
     t = TableFolder(spark, sf001)
@@ -112,10 +116,49 @@ def test_lookup_stream_answers_every_request_once(spark, sf001):
     _feed(parts, f"{work}/in", 0, 3)
     stream = T.LookupResponseStream(spark, f"{work}/out", t, DEFAULT_AS_OF, stats)
     stream.start(f"{work}/in/part-*", f"{work}/ck", max_files=1).awaitTermination()
-    responses = stream.responses()
-    assert responses.count() == t.lookup_requests.count()
-    assert responses.select("request_id").distinct().count() == responses.count()
-    assert responses.filter(F.col("status").isNull()).count() == 0
+    responses = {r.request_id: r for r in stream.responses().collect()}
+    assert len(responses) == t.lookup_requests.count()
+
+    def ident(endpoint):
+        return J.resolve_identities(J.requests_for(t.lookup_requests, endpoint), t.queteurs)
+
+    def plain(v):
+        return float(v) if isinstance(v, Decimal) else (v.isoformat() if hasattr(v, "isoformat") else v)
+
+    singles = {
+        "volunteer_details": J.volunteer_details(ident("volunteer_details"), t.queteur, t.ul),
+        "unit_by_token": J.units_by_token(J.requests_for(t.lookup_requests, "unit_by_token"), t.ul_settings, t.ul),
+        "unit_prefs": J.unit_preferences(ident("unit_prefs"), t.ul_prefs),
+        "unit_stats": J.unit_stats_lookup(ident("unit_stats"), stats),
+    }
+    for endpoint, df in singles.items():
+        for row in df.collect():
+            got = responses[row.request_id]
+            assert (got.endpoint, got.status) == (endpoint, row.status)
+            doc = json.loads(got.response)
+            for k, v in row.asDict().items():
+                if k in ("request_id", "status"):
+                    continue
+                want = plain(v)
+                have = doc[k]
+                if isinstance(want, float):
+                    assert have is not None and abs(have - want) < 1e-9, (endpoint, k)
+                elif isinstance(want, str) and "T" in want and have is not None:
+                    assert have.startswith(want[:19]), (endpoint, k, have, want)
+                else:
+                    assert have == want, (endpoint, k, have, want)
+    history = J.session_history(ident("session_history"), t.tronc_queteur, t.queteur, t.point_quete, DEFAULT_AS_OF)
+    by_request: dict = {}
+    for r in history.collect():
+        by_request.setdefault(r.request_id, []).append(r)
+    for row in ident("session_history").collect():
+        got = responses[row.request_id]
+        assert got.status == row.status
+        if row.status == "ok":
+            ids = [e["id"] for e in json.loads(got.response)]
+            assert ids == [r.id for r in sorted(by_request.get(row.request_id, []), key=lambda r: r.position)]
+        else:
+            assert got.response is None
 
 
 def test_stream_jobs_match_reference_sql(spark, sf001):
