@@ -8,8 +8,6 @@ of one unit's year, the years of one unit).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +51,7 @@ def point_usage_stats(pq: DataFrame, tq: DataFrame) -> DataFrame:
 def session_state_counts(tq: DataFrame) -> DataFrame:
     """Per unit, live sessions that are prepared, departed, returned or counted."""
     return tq.filter(sessions.is_live()).groupBy(
-        "ul_id", sessions.session_state(tq).alias("state")
+        "ul_id", sessions.session_state().alias("state")
     ).agg(F.count(F.lit(1)).alias("sessions"))
 
 
@@ -196,12 +194,13 @@ def approx_distinct_volunteers(tq: DataFrame) -> DataFrame:
 
 def approx_session_amount_quantiles(tq: DataFrame) -> DataFrame:
     """Estimated median and 90th percentile of session amounts per unit and year."""
-    amounts = _dated_counted(tq).select("ul_id", "depart", money.amount().alias("amount")).filter(
-        F.col("amount").isNotNull()
+    # Quantiles of the exact amounts in cents, turned into euros once per group.
+    amounts = _dated_counted(tq).select("ul_id", "depart", money.amount_cents().alias("cents")).filter(
+        F.col("cents").isNotNull()
     )
-    q = F.percentile_approx("amount", [0.5, 0.9], QUANTILE_ACCURACY)
+    q = F.percentile_approx("cents", [0.5, 0.9], QUANTILE_ACCURACY)
     return amounts.groupBy("ul_id", F.year("depart").alias("year")).agg(q.alias("_q")).select(
         "ul_id", "year",
-        F.col("_q")[0].cast("double").alias("p50"),
-        F.col("_q")[1].cast("double").alias("p90"),
+        (F.col("_q")[0] / F.lit(100.0)).alias("p50"),
+        (F.col("_q")[1] / F.lit(100.0)).alias("p90"),
     )

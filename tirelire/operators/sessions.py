@@ -7,8 +7,6 @@ sharing one "valid sessions" view.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +62,11 @@ def open_sessions(tq: DataFrame) -> DataFrame:
     )
 
 
-def session_state(tq: DataFrame) -> Column:
+def session_state() -> Column:
+    """The furthest state a session reached: counted, returned, departed or prepared."""
     return (
         F.when(F.col("comptage").isNotNull(), F.lit("counted"))
         .when(F.col("retour").isNotNull(), F.lit("returned"))
         .when(F.col("depart").isNotNull(), F.lit("departed"))
         .otherwise(F.lit("prepared"))
     )
-
-
-def year_of(as_of: dt.datetime) -> int:
-    return as_of.year

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tirelire.sources.schemas import TABLES
 
@@ -25,6 +26,23 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFra
     return [read_table(spark, location, n) for n in names]
 
 
+def read_jdbc_table(
+    spark: SparkSession, url: str, name: str, lower_bound: int, upper_bound: int,
+    num_partitions: int, properties: dict[str, str] | None = None, id_column: str = "id",
+) -> DataFrame:
+    """Read a relational table over JDBC in ``num_partitions`` parallel id ranges.
+
+    Each task reads one range of ``id_column`` between the bounds (rows outside
+    them still land in the first or last range), and the columns are cast to
+    the declared types so the jobs see the same schema as from Parquet.
+    """
+    df = spark.read.jdbc(
+        url, name, column=id_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties or {},
+    )
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
+
+
 def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a document collection exported as JSON lines.
 
