@@ -31,24 +31,6 @@ VOLUNTEER_STATS_COLUMNS = ["ul_id", "queteur_id", "year", "first_name", "last_na
 UNIT_STATS_COLUMNS = ["ul_id", "year", *MEASURE_COLUMNS, "number_of_calendar_days"]
 
 
-def _when(cond: Column, value: Column) -> Column:
-    return F.when(cond, value)
-
-
-def _session_sums(used: Column) -> list[Column]:
-    """The summed measures over the sessions for which ``used`` holds."""
-    return [
-        money.total_amount(used).alias("amount"),
-        money.total_money("don_creditcard", used).alias("amount_cb"),
-        money.total_weight(used).alias("weight"),
-        F.sum(_when(used, durations.minutes_between("depart", "retour"))).cast("bigint")
-        .alias("time_spent_in_minutes"),
-        F.count_if(used).cast("bigint").alias("number_of_tronc_queteur"),
-        F.count_distinct(_when(used, F.col("point_quete_id"))).cast("bigint")
-        .alias("number_of_point_quete"),
-    ]
-
-
 def goals_by_unit_year(yearly_goal: DataFrame) -> DataFrame:
     """One row per (ul_id, year) with its goal and how many goal rows carry it."""
     return yearly_goal.groupBy("ul_id", "year").agg(
@@ -101,26 +83,44 @@ def volunteer_stats_per_year(
     departed that year over all of their sessions, whatever their unit, state
     or deletion, so it is computed before any unit restriction.
 
-    One pass over the sessions produces, per (unit, volunteer, year), both the
-    measures of the used sessions and a bit mask of all departure days. The
-    masks are OR-ed per (volunteer, year) in a window over rows already
-    partitioned by volunteer, which the join with the volunteers reuses.
+    The sessions are reduced once, with map-side partial aggregation, to one
+    row per (unit, volunteer, year, point) carrying the measures of its used
+    sessions and a bit mask of all departure days. Those rows are hash
+    partitioned by volunteer; the per-(unit, volunteer, year) totals (where
+    each row is one distinct point), the OR of the day masks per (volunteer,
+    year) and the join with the volunteers then need no further shuffle.
     """
     used = sessions.is_counted()
-    groups = tq.groupBy("ul_id", "queteur_id", F.year("depart").alias("year")).agg(
-        *_session_sums(used),
+    per_point = tq.groupBy(
+        "queteur_id", F.year("depart").alias("year"), "ul_id", "point_quete_id"
+    ).agg(
+        F.sum(F.when(used, money.amount_cents())).alias("_cents"),
+        F.sum(F.when(used, money.weight_centigrams())).alias("_centigrams"),
+        F.sum(F.when(used, F.col("don_creditcard") * F.lit(100)).cast("bigint")).alias("_card_cents"),
+        F.sum(F.when(used, durations.minutes_between("depart", "retour"))).alias("_minutes"),
+        F.count_if(used).alias("_used"),
         F.bit_or(durations.day_bit(F.col("depart"))).alias("_days"),
     )
-    volunteer_year = Window.partitionBy("queteur_id", "year")
-    with_days = (
-        groups.repartition("queteur_id")
-        .withColumn(
-            "number_of_days_quete",
-            F.when(F.col("year").isNull(), F.lit(0).cast("bigint"))
-            .otherwise(durations.days_in_mask(F.bit_or("_days").over(volunteer_year))),
+    groups = (
+        per_point.repartition("queteur_id")
+        .groupBy("queteur_id", "year", "ul_id")
+        .agg(
+            money.from_hundredths(F.sum("_cents")).alias("amount"),
+            money.from_hundredths(F.sum("_card_cents")).alias("amount_cb"),
+            money.from_hundredths(F.sum("_centigrams")).alias("weight"),
+            F.sum("_minutes").cast("bigint").alias("time_spent_in_minutes"),
+            F.sum("_used").cast("bigint").alias("number_of_tronc_queteur"),
+            F.count_if((F.col("_used") > 0) & F.col("point_quete_id").isNotNull()).cast("bigint")
+            .alias("number_of_point_quete"),
+            F.bit_or("_days").alias("_days"),
         )
-        .filter(F.col("number_of_tronc_queteur") > 0)
     )
+    volunteer_year = Window.partitionBy("queteur_id", "year")
+    with_days = groups.withColumn(
+        "number_of_days_quete",
+        F.when(F.col("year").isNull(), F.lit(0).cast("bigint"))
+        .otherwise(durations.days_in_mask(F.bit_or("_days").over(volunteer_year))),
+    ).filter(F.col("number_of_tronc_queteur") > 0)
     active = q.filter(F.col("active") == F.lit(True)).select(
         F.col("id").alias("queteur_id"), "first_name", "last_name"
     )
@@ -144,16 +144,45 @@ def unit_stats_current_year(
     """
     year = as_of.year
     this_year = tq.filter(sessions.departs_in_year(year))
-    used = sessions.is_counted()
-    units_rows = this_year.filter(used).groupBy("ul_id").agg(
-        *_session_sums(F.lit(True)),
-        F.count_distinct(F.to_date("depart")).cast("bigint").alias("number_of_calendar_days"),
-        F.min_by("queteur_id", "id").alias("_day_volunteer"),
-    ).withColumn("year", F.lit(year).cast("int"))
+    # One row per (unit, point, departure date) of the used sessions, then all of
+    # a unit's rows in one partition: the distinct points and dates are counted
+    # without another shuffle.
+    per_point_day = this_year.filter(sessions.is_counted()).groupBy(
+        "ul_id", "point_quete_id", F.to_date("depart").alias("_date")
+    ).agg(
+        F.sum(money.amount_cents()).alias("_cents"),
+        F.sum(money.weight_centigrams()).alias("_centigrams"),
+        F.sum((F.col("don_creditcard") * F.lit(100)).cast("bigint")).alias("_card_cents"),
+        F.sum(durations.minutes_between("depart", "retour")).alias("_minutes"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.struct("id", "queteur_id"), "id").alias("_first"),
+    )
+    by_unit = per_point_day.repartition("ul_id")
+    # Each row is one distinct (point, date) of its unit: marking the first row of
+    # every point and of every date counts distinct values without a shuffle.
+    first_of_point = F.row_number().over(Window.partitionBy("ul_id", "point_quete_id").orderBy("_date")) == 1
+    first_of_date = F.row_number().over(Window.partitionBy("ul_id", "_date").orderBy("point_quete_id")) == 1
+    marked = by_unit.select("*", first_of_point.alias("_new_point"), first_of_date.alias("_new_date"))
+    units_rows = (
+        marked.groupBy("ul_id")
+        .agg(
+            money.from_hundredths(F.sum("_cents")).alias("amount"),
+            money.from_hundredths(F.sum("_card_cents")).alias("amount_cb"),
+            money.from_hundredths(F.sum("_centigrams")).alias("weight"),
+            F.sum("_minutes").cast("bigint").alias("time_spent_in_minutes"),
+            F.sum("_n").cast("bigint").alias("number_of_tronc_queteur"),
+            F.count_if(F.col("_new_point") & F.col("point_quete_id").isNotNull()).cast("bigint")
+            .alias("number_of_point_quete"),
+            F.count_if(F.col("_new_date")).cast("bigint").alias("number_of_calendar_days"),
+            F.min_by(F.col("_first.queteur_id"), F.col("_first.id")).alias("_day_volunteer"),
+        )
+        .withColumn("year", F.lit(year).cast("int"))
+    )
     units_rows = restrict_to_units(units_rows, units)
-    chosen = small(units_rows.select(F.col("_day_volunteer").alias("queteur_id")).distinct())
+    # Day masks of every volunteer of the year (one partially aggregated pass);
+    # each unit then looks up the mask of its chosen volunteer.
     day_masks = (
-        this_year.join(chosen, on="queteur_id", how="left_semi")
+        this_year.filter(F.col("queteur_id").isNotNull())
         .groupBy("queteur_id")
         .agg(F.bit_or(durations.day_bit(F.col("depart"))).alias("_days"))
         .withColumnRenamed("queteur_id", "_day_volunteer")
