@@ -137,8 +137,12 @@ def apply_departures_and_returns(
     applied command with the highest ``seq`` sets it. Outcomes: ``applied``,
     ``no_match`` or ``no_profile``, the target ``field`` and whether the
     command is the ``final`` one for its session and field.
+
+    The resolved commands (as many rows as commands) are checkpointed to the
+    shared work area, so the new table and the outcomes both start from them
+    instead of matching the commands against the sessions again.
     """
-    resolved = resolve_commands(commands, queteurs, tq)
+    resolved = resolve_commands(commands, queteurs, tq).checkpoint(eager=True)
     winners = winning_commands(resolved)
     updated = apply_session_patches(tq, session_patches(winners))
     finals = winners.select("seq", F.lit(True).alias("_final"))

@@ -163,8 +163,9 @@ class DepartureStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in self.winners.tags():
             return
-        resolved = M.resolve_commands(batch, self.queteurs, self.tq)
-        resolved.write.mode("overwrite").parquet(f"{self.root}/commands/batch={batch_id}")
+        folder = f"{self.root}/commands/batch={batch_id}"
+        M.resolve_commands(batch, self.queteurs, self.tq).write.mode("overwrite").parquet(folder)
+        resolved = self.spark.read.parquet(folder)
         fresh = M.winning_commands(resolved).select("tqId", "field", "seq", "date")
         current = self.winners.read()
         merged = fresh if current is None else current.unionByName(fresh)
