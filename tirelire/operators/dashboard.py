@@ -64,7 +64,7 @@ def unit_dashboard(
         F.coalesce(F.col("number_of_tronc_queteur"), F.lit(0)).cast("bigint").alias("number_of_tronc_queteur"),
         "amount", "amount_year_objective",
         F.when(F.col("amount_year_objective") != 0,
-               F.col("amount").cast("double") / F.col("amount_year_objective").cast("double")).alias("progress"),
+               (F.col("amount") / F.col("amount_year_objective")).cast("double")).alias("progress"),
         F.coalesce(F.col("number_of_point_quete"), F.lit(0)).cast("bigint").alias("number_of_point_quete"),
         F.coalesce(F.col("number_of_calendar_days"), F.lit(0)).cast("bigint").alias("number_of_calendar_days"),
         *[pref[f].alias(f) for f in DEFAULT_PREFERENCES],

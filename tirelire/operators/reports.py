@@ -102,8 +102,9 @@ def unit_goal_progress(tq: DataFrame, yearly_goal: DataFrame) -> DataFrame:
     ).otherwise(F.col("_goal")).cast(TOTAL)
     return joined.withColumn("amount_year_objective", goal).select(
         "ul_id", "year", "amount", "amount_year_objective",
+        # The exact decimal quotient, turned into a double once.
         F.when(F.col("amount_year_objective") != 0,
-               F.col("amount").cast("double") / F.col("amount_year_objective").cast("double"))
+               (F.col("amount") / F.col("amount_year_objective")).cast("double"))
         .alias("progress"),
     )
 

@@ -14,5 +14,5 @@ g AS (
   FROM a
 )
 SELECT ul_id, year, amount, CAST(goal AS DECIMAL(18,2)) AS amount_year_objective,
-  CASE WHEN goal <> 0 THEN CAST(amount AS DOUBLE) / CAST(goal AS DOUBLE) END AS progress
+  CASE WHEN goal <> 0 THEN CAST(CAST(amount AS DECIMAL(38,10)) / goal AS DOUBLE) END AS progress
 FROM g
