@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tirelire.context import work_area
 from tirelire.functions import money
 from tirelire.functions.durations import hours_between, wall_clock
 from tirelire.functions.text import iso_utc_to_wall_clock, loose_id
@@ -142,6 +143,7 @@ def apply_departures_and_returns(
     shared work area, so the new table and the outcomes both start from them
     instead of matching the commands against the sessions again.
     """
+    work_area(tq.sparkSession)  # the shared folder checkpoints go to
     resolved = resolve_commands(commands, queteurs, tq).checkpoint(eager=True)
     winners = winning_commands(resolved)
     updated = apply_session_patches(tq, session_patches(winners))

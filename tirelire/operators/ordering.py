@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tirelire.context import work_area
+
 
 def with_position(
     df: DataFrame,
@@ -26,6 +28,7 @@ def with_position(
     ``order_by`` must make the order total (end it with a unique column), so
     that a recomputed partition produces the same positions.
     """
+    work_area(df.sparkSession)  # the shared folder checkpoints go to
     keys = [F.col(c).asc_nulls_first() for c in group_by]
     # The sorted copy is checkpointed to the shared work area: partition ids and
     # row ids are then fixed, whatever later stages or retries do.

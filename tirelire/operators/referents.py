@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tirelire.context import work_area
+
 
 def referent_chain_roots(q: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per volunteer: the root of its referent chain, the chain length, and whether it cycles.
@@ -25,6 +27,7 @@ def referent_chain_roots(q: DataFrame, max_rounds: int = 64) -> DataFrame:
     that comes back to a volunteer already visited (a self-reference included)
     is a cycle, with NULL root and depth.
     """
+    work_area(q.sparkSession)  # the shared folder checkpoints go to
     ids = q.select(F.col("id").alias("_target"))
     links = q.select("id", "referent_volunteer")
     # One hop: the referent if it is a volunteer, else no next hop.
