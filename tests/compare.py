@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from tirelire.operators.reference_sql import reference_sql
+from tirelire.operators.duckdb_sql import duckdb_statement
 
 
 def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -58,6 +58,6 @@ def assert_same_rows(spark_df, expected_cols, expected_rows, key: list[str], rel
             assert not bad, bad
 
 
-def assert_matches_reference(spark_df, location: str, name: str, key: list[str], rel: float = 1e-9):
-    cols, rows = duckdb_rows(location, reference_sql(name))
+def assert_matches_statement(spark_df, location: str, name: str, key: list[str], rel: float = 1e-9):
+    cols, rows = duckdb_rows(location, duckdb_statement(name))
     assert_same_rows(spark_df, cols, rows, key, rel)

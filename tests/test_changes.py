@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_reference
+from tests.compare import assert_matches_statement
 from tirelire.context import DEFAULT_AS_OF, new_folder
 from tirelire.operators import changes as M
 from tirelire.operators import recompute as R
@@ -32,13 +32,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,key", CASES)
-def test_matches_reference_sql(spark, sf001, name, key):
-    assert_matches_reference(getattr(P, name)(spark, sf001), sf001, name, key)
+def test_matches_duckdb_statement(spark, sf001, name, key):
+    assert_matches_statement(getattr(P, name)(spark, sf001), sf001, name, key)
 
 
 @pytest.mark.parametrize("name,key", CASES)
 def test_odd_tables(spark, odd, name, key):
-    assert_matches_reference(getattr(P, name)(spark, odd), odd, name, key)
+    assert_matches_statement(getattr(P, name)(spark, odd), odd, name, key)
 
 
 def _rows(df, key):

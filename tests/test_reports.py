@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_reference, duckdb_rows
+from tests.compare import assert_matches_statement, duckdb_rows
 from tirelire.operators import checks as C
 from tirelire.operators.referents import referent_chain_roots
 from tirelire.plans import reports as P
@@ -36,13 +36,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,key", CASES)
-def test_matches_reference_sql(spark, sf001, name, key):
-    assert_matches_reference(getattr(P, name)(spark, sf001), sf001, name, key)
+def test_matches_duckdb_statement(spark, sf001, name, key):
+    assert_matches_statement(getattr(P, name)(spark, sf001), sf001, name, key)
 
 
 @pytest.mark.parametrize("name,key", CASES)
 def test_odd_tables(spark, odd, name, key):
-    assert_matches_reference(getattr(P, name)(spark, odd), odd, name, key)
+    assert_matches_statement(getattr(P, name)(spark, odd), odd, name, key)
 
 
 EXACT_DISTINCT = """

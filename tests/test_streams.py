@@ -161,12 +161,12 @@ def test_lookup_stream_answers_match_the_batch_lookups(spark, sf001):
             assert got.response is None
 
 
-def test_stream_jobs_match_reference_sql(spark, sf001):
-    from tests.compare import assert_matches_reference
+def test_stream_jobs_match_duckdb_statement(spark, sf001):
+    from tests.compare import assert_matches_statement
     from tirelire.plans import streams as P
 
-    assert_matches_reference(P.stream_registration_approvals(spark, sf001), sf001,
+    assert_matches_statement(P.stream_registration_approvals(spark, sf001), sf001,
                              "stream_registration_approvals", ["uid"])
-    assert_matches_reference(P.stream_departures_and_returns(spark, sf001), sf001,
+    assert_matches_statement(P.stream_departures_and_returns(spark, sf001), sf001,
                              "stream_departures_and_returns", ["id"])
-    assert_matches_reference(P.stream_unit_totals(spark, sf001), sf001, "stream_unit_totals", ["ul_id", "year"])
+    assert_matches_statement(P.stream_unit_totals(spark, sf001), sf001, "stream_unit_totals", ["ul_id", "year"])

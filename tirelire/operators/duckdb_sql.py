@@ -11,7 +11,7 @@ from pathlib import Path
 _FOLDER = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     return (_FOLDER / f"{name}.sql").read_text()
 
 
