@@ -17,7 +17,7 @@ from tirelire.operators import changes as M
 from tirelire.operators import recompute as R
 from tirelire.operators import statistics as A
 from tirelire.operators.profiles import read_profiles
-from tirelire.sources.messages import decode_approvals
+from tirelire.sources.messages import decode_approvals, decoded_once
 from tirelire.sources.schemas import QUETEURS, TRONC_QUETEUR
 from tirelire.sources.stores import SnapshotStore, export_documents
 from tirelire.sources.tables import TableFolder
@@ -37,7 +37,7 @@ def approval_outcomes(spark: SparkSession, location: str) -> DataFrame:
 def apply_registration_approvals(spark: SparkSession, location: str) -> DataFrame:
     """Profiles after the approval decisions; the table and the outcomes are stored."""
     t = TableFolder(spark, location)
-    decisions = decode_approvals(t.approval_messages)
+    decisions = decoded_once(t.approval_messages)
     store = SnapshotStore(spark, new_folder(spark, "profiles"), QUETEURS)
     store.publish(M.apply_approvals(t.queteurs, decisions))
     M.approval_outcomes(decisions, t.queteurs).write.parquet(new_folder(spark, "approval-outcomes"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tirelire.context import work_area
 from tirelire.functions.text import loose_id
 
 DECISION_COLUMNS = [
@@ -35,6 +36,16 @@ def _text(value: Column, kind: Column, numbers_too: bool) -> Column:
     return F.when(ok, value.cast("string"))
 
 
+def decoded_once(messages: DataFrame) -> DataFrame:
+    """``decode_approvals`` checkpointed to the shared work area.
+
+    Decoding parses every message; jobs that use the decisions several times
+    (the new profiles and the outcomes) parse them once this way.
+    """
+    work_area(messages.sparkSession)
+    return decode_approvals(messages).checkpoint(eager=True)
+
+
 def decode_approvals(messages: DataFrame) -> DataFrame:
     """One typed decision per distinct ``seq``, with ``status`` ``ok`` or ``malformed``.
 

@@ -22,7 +22,7 @@ from tirelire.functions import money
 from tirelire.operators import changes as M
 from tirelire.operators import lookups as J
 from tirelire.operators import sessions
-from tirelire.sources.messages import decode_approvals
+from tirelire.sources.messages import decoded_once
 from tirelire.sources.schemas import QUETEUR_REGISTRATION, TABLES
 from tirelire.sources.stores import SnapshotStore
 
@@ -85,7 +85,7 @@ class ApprovalStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in self.winners.tags():
             return
-        decisions = decode_approvals(batch)
+        decisions = decoded_once(batch)
         M.approval_outcomes(decisions, self.base).write.mode("overwrite").parquet(
             f"{self.root}/outcomes/batch={batch_id}"
         )
@@ -293,8 +293,14 @@ class LookupResponseStream:
         answered = parts[0]
         for p in parts[1:]:
             answered = answered.unionByName(p)
-        # Requests of an unknown endpoint, or without a caller where one is needed.
-        rest = batch.join(answered.select("request_id"), on="request_id", how="left_anti").select(
+        # Each branch answers every request of its endpoint that has a caller (the
+        # token lookup needs none); the rest are unknown endpoints or no caller.
+        known = ["volunteer_details", "unit_by_token", "unit_prefs", "unit_stats", "session_history",
+                 "prepared_sessions"]
+        unanswered = ~F.col("endpoint").isin(known) | (
+            F.col("uid").isNull() & (F.col("endpoint") != F.lit("unit_by_token"))
+        )
+        rest = batch.filter(F.coalesce(unanswered, F.lit(True))).select(
             "request_id", "endpoint",
             F.when(F.col("uid").isNull() & (F.col("endpoint") != "unit_by_token"), F.lit("no_profile"))
             .otherwise(F.lit("unknown_endpoint")).alias("status"),
