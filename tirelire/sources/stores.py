@@ -45,12 +45,12 @@ class SnapshotStore:
         row = versions.agg(F.max_by(F.struct("version", "path"), "version").alias("v")).first()
         return (row["v"]["version"], row["v"]["path"]) if row and row["v"] else None
 
-    def tags(self) -> set[str]:
-        """The tags recorded with the published snapshots (e.g. stream batch ids)."""
+    def has_tag(self, tag: str) -> bool:
+        """Whether a snapshot was published with ``tag`` (e.g. a stream batch id)."""
         versions = self._versions()
         if versions is None:
-            return set()
-        return {r["tag"] for r in versions.select("tag").distinct().collect() if r["tag"] is not None}
+            return False
+        return versions.filter(F.col("tag") == F.lit(tag)).limit(1).count() > 0
 
     def read(self) -> DataFrame | None:
         """The newest snapshot, or None when nothing was published yet."""

@@ -83,7 +83,7 @@ class ApprovalStream:
         self.winners = SnapshotStore(spark, f"{self.root}/winners", DECISION_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.winners.tags():
+        if self.winners.has_tag(str(batch_id)):
             return
         decisions = decoded_once(batch)
         M.approval_outcomes(decisions, self.base).write.mode("overwrite").parquet(
@@ -161,7 +161,7 @@ class DepartureStream:
         self.winners = SnapshotStore(spark, f"{self.root}/winners", None)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.winners.tags():
+        if self.winners.has_tag(str(batch_id)):
             return
         folder = f"{self.root}/commands/batch={batch_id}"
         M.resolve_commands(batch, self.queteurs, self.tq).write.mode("overwrite").parquet(folder)
@@ -209,7 +209,7 @@ class UnitTotalsStream:
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.totals.tags():
+        if self.totals.has_tag(str(batch_id)):
             return
         self.totals.publish(batch, tag=str(batch_id))
 
