@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tirelire.context import work_area
-from tirelire.functions import money
-from tirelire.functions.durations import hours_between, wall_clock
+from tirelire.functions.durations import wall_clock
 from tirelire.functions.text import iso_utc_to_wall_clock, loose_id
-from tirelire.operators import sessions
 from tirelire.operators.joins import small
+from tirelire.operators.lookups import history_rows
 from tirelire.operators.profiles import history_freshness, history_size, identity_columns
 from tirelire.sources.schemas import HISTORY_ENTRY, QUETEUR_REGISTRATION
 from tirelire.sources.stores import patch_rows
@@ -320,21 +319,9 @@ def refresh_history_snapshots(
     )
     _, fresh = history_freshness(updated, F.col("_size"), as_of)
     stale = ids.filter(~fresh).select("uid", "_ul", "_q")
-    counted = tq.filter(sessions.is_counted() & sessions.departs_in_year(as_of.year))
-    points = pq.select(F.col("id").alias("point_quete_id"), F.col("name").alias("point_quete"))
-    owners = q.select(F.col("id").alias("queteur_id"), F.col("ul_id").alias("_volunteer_ul"))
-    entries = (
-        counted.join(points, on="point_quete_id", how="inner")
-        .join(owners, on="queteur_id", how="inner")
-        .select(
-            "queteur_id", "_volunteer_ul",
-            F.struct(
-                "id", "point_quete_id", "point_quete", "tronc_id", "depart_theorique", "depart",
-                "retour", "comptage", money.amount().alias("amount"), money.weight().alias("weight"),
-                hours_between("depart", "retour").alias("time_spent_in_hours"),
-                "don_creditcard", "don_cheque",
-            ).alias("_entry"),
-        )
+    entries = history_rows(tq, q, pq, as_of).select(
+        "queteur_id", "_volunteer_ul",
+        F.struct(*[f.name for f in HISTORY_ENTRY.fields]).alias("_entry"),
     )
     # One volunteer's sessions of one year: a small group per profile.
     histories = (

@@ -162,21 +162,13 @@ def unit_stats_lookup(identities: DataFrame, unit_stats: DataFrame) -> DataFrame
     )
 
 
-def session_history(
-    identities: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame, as_of: dt.datetime
-) -> DataFrame:
-    """Each caller's counted sessions of this year, newest id first.
-
-    The volunteer's unit must be the caller's unit (the session's own unit does
-    not matter); sessions whose point is unknown are dropped.
-    """
-    callers = identities.filter(F.col("status") == "ok").select(
-        "request_id", "uid", F.col("queteur_id").alias("_qid"), F.col("ul_id").alias("_ulid")
-    )
+def history_rows(tq: DataFrame, q: DataFrame, pq: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """This year's live counted sessions with a known point, their volunteer's unit
+    (``_volunteer_ul``), point name, amount, weight and hours: what a history shows."""
     counted = tq.filter(sessions.is_counted() & sessions.departs_in_year(as_of.year))
     points = pq.select(F.col("id").alias("point_quete_id"), F.col("name").alias("point_quete"))
     owners = q.select(F.col("id").alias("queteur_id"), F.col("ul_id").alias("_volunteer_ul"))
-    rows = (
+    return (
         counted.join(points, on="point_quete_id", how="inner")
         .join(owners, on="queteur_id", how="inner")
         .select(
@@ -187,6 +179,14 @@ def session_history(
             "don_creditcard", "don_cheque",
         )
     )
+
+
+def history_for(identities: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history rows of each caller whose volunteer belongs to the caller's unit,
+    numbered by descending session id."""
+    callers = identities.filter(F.col("status") == "ok").select(
+        "request_id", "uid", F.col("queteur_id").alias("_qid"), F.col("ul_id").alias("_ulid")
+    )
     joined = callers.join(
         rows, (callers["_qid"] == rows["queteur_id"]) & (callers["_ulid"] == rows["_volunteer_ul"]), "inner"
     )
@@ -200,20 +200,25 @@ def session_history(
     )
 
 
-PREPARED_POINT_COLUMNS = ["name", "latitude", "longitude", "address", "postal_code", "city", "advice", "localization"]
+def session_history(
+    identities: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame, as_of: dt.datetime
+) -> DataFrame:
+    """Each caller's counted sessions of this year, newest id first.
+
+    The volunteer's unit must be the caller's unit (the session's own unit does
+    not matter); sessions whose point is unknown are dropped.
+    """
+    return history_for(identities, history_rows(tq, q, pq, as_of))
 
 
-def prepared_sessions(identities: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame) -> DataFrame:
-    """Each caller's planned sessions not yet both departed and returned, with point details.
+PREPARED_POINT_COLUMNS = ["name", "latitude", "longitude", "address", "postal_code", "city", "advice", "localization"]
 
-    The session's own unit must be the caller's, and the volunteer must be active.
-    """
-    callers = identities.filter(F.col("status") == "ok").select(
-        "request_id", "uid", F.col("queteur_id").alias("_qid"), F.col("ul_id").alias("_ulid")
-    )
+
+def prepared_rows(tq: DataFrame, q: DataFrame, pq: DataFrame) -> DataFrame:
+    """Open sessions of active volunteers with their point's details."""
     active = q.filter(F.col("active") == F.lit(True)).select(F.col("id").alias("queteur_id"))
     points = pq.select(F.col("id").alias("point_quete_id"), *PREPARED_POINT_COLUMNS)
-    rows = (
+    return (
         tq.filter(sessions.is_open())
         .join(active, on="queteur_id", how="left_semi")
         .join(points, on="point_quete_id", how="inner")
@@ -222,6 +227,13 @@ def prepared_sessions(identities: DataFrame, tq: DataFrame, q: DataFrame, pq: Da
             "depart_theorique", "depart", *PREPARED_POINT_COLUMNS,
         )
     )
+
+
+def prepared_for(identities: DataFrame, rows: DataFrame) -> DataFrame:
+    """The open sessions of each caller's own unit and volunteer id."""
+    callers = identities.filter(F.col("status") == "ok").select(
+        "request_id", "uid", F.col("queteur_id").alias("_qid"), F.col("ul_id").alias("_ulid")
+    )
     joined = callers.join(
         rows, (callers["_qid"] == rows["queteur_id"]) & (callers["_ulid"] == rows["ul_id"]), "inner"
     )
@@ -231,6 +243,14 @@ def prepared_sessions(identities: DataFrame, tq: DataFrame, q: DataFrame, pq: Da
     )
 
 
+def prepared_sessions(identities: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame) -> DataFrame:
+    """Each caller's planned sessions not yet both departed and returned, with point details.
+
+    The session's own unit must be the caller's, and the volunteer must be active.
+    """
+    return prepared_for(identities, prepared_rows(tq, q, pq))
+
+
 UL_COLUMNS = [
     "id", "name", "phone", "address", "postal_code", "city", "email", "latitude", "longitude",
     "external_id", "id_structure_rattachement", "date_demarrage_activite", "date_demarrage_rcq",

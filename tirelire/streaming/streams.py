@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -229,13 +229,51 @@ class UnitTotalsStream:
 
 # ------------------------------------------------------------ read requests
 
+# Number of hash buckets the serving views are partitioned into.
+SERVING_BUCKETS = 256
+
+
+def bucket_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SERVING_BUCKETS))
+
+
+class ServingView:
+    """A table written once, partitioned by a hash bucket of ``key``.
+
+    ``for_keys`` reads only the partitions of the buckets that given keys fall
+    in, so answering a small batch of requests touches a small part of a large
+    table. The bucket list sent to the driver has at most ``SERVING_BUCKETS``
+    integers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, df: DataFrame, key: str):
+        # Range partitioning by (bucket, key) splits a large bucket over several
+        # tasks and keeps the number of files near tasks + buckets.
+        (
+            df.withColumn("_bucket", bucket_of(F.col(key)))
+            .repartitionByRange("_bucket", key)
+            .write.partitionBy("_bucket")
+            .parquet(path)
+        )
+        self.df = spark.read.parquet(path)
+
+    def for_keys(self, keys: Column, source: DataFrame) -> DataFrame:
+        buckets = [r[0] for r in source.select(bucket_of(keys).alias("b")).distinct().collect()]
+        return self.df.filter(F.col("_bucket").isin(buckets)).drop("_bucket")
+
 
 class LookupResponseStream:
     """Answers the app's read requests as they arrive: one JSON response per request.
 
-    Each batch is split by endpoint and answered by the batch lookups against
-    the current tables; list answers (session history, prepared sessions) are
-    gathered per request in their order. Responses go to a folder per batch.
+    When the stream starts, the large inputs of the answers (profiles,
+    volunteers, this year's session history rows, open sessions) are written
+    once as serving views partitioned by a hash of their lookup key; each batch
+    then reads only the buckets its callers fall in, instead of scanning whole
+    tables. Unit-level tables are read as they are. The views show the tables
+    as they were at the start; ``refresh`` rebuilds them. Each batch is split
+    by endpoint, answered by the batch lookups, and list answers (session
+    history, prepared sessions) are gathered per request in their order.
+    Responses go to a folder per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables, as_of: dt.datetime,
@@ -245,12 +283,37 @@ class LookupResponseStream:
         self.t = tables
         self.as_of = as_of
         self.unit_stats = unit_stats
+        self.views: dict[str, ServingView] | None = None
+
+    def refresh(self) -> None:
+        """Writes the serving views from the current tables."""
+        t = self.t
+        base = f"{self.root}/_views/{M.uuid_text()}"
+        self.views = {
+            "profiles": ServingView(self.spark, f"{base}/profiles",
+                                    t.queteurs.select("uid", "ul_id", "queteur_id"), "uid"),
+            "volunteers": ServingView(self.spark, f"{base}/volunteers", t.queteur, "id"),
+            "history": ServingView(self.spark, f"{base}/history",
+                                   J.history_rows(t.tronc_queteur, t.queteur, t.point_quete, self.as_of),
+                                   "queteur_id"),
+            "prepared": ServingView(self.spark, f"{base}/prepared",
+                                    J.prepared_rows(t.tronc_queteur, t.queteur, t.point_quete), "queteur_id"),
+        }
 
     def answer(self, batch: DataFrame) -> DataFrame:
         t = self.t
+        if self.views is None:
+            self.refresh()
+        views = self.views
+        profiles = views["profiles"].for_keys(F.col("uid"), batch.filter(F.col("uid").isNotNull()))
+        callers = J.resolve_identities(batch, profiles)
+        volunteer_ids = callers.filter(F.col("queteur_id").isNotNull())
+        volunteers = views["volunteers"].for_keys(F.col("queteur_id"), volunteer_ids)
+        history_rows = views["history"].for_keys(F.col("queteur_id"), volunteer_ids)
+        prepared_rows = views["prepared"].for_keys(F.col("queteur_id"), volunteer_ids)
 
         def ident(endpoint: str) -> DataFrame:
-            return J.resolve_identities(J.requests_for(batch, endpoint), t.queteurs)
+            return J.resolve_identities(J.requests_for(batch, endpoint), profiles)
 
         def as_response(df: DataFrame, endpoint: str) -> DataFrame:
             details = [c for c in df.columns if c not in ("request_id", "status")]
@@ -279,16 +342,15 @@ class LookupResponseStream:
 
         history_ids = ident("session_history")
         prepared_ids = ident("prepared_sessions")
-        history = J.session_history(history_ids, t.tronc_queteur, t.queteur, t.point_quete, self.as_of)
-        prepared = J.prepared_sessions(prepared_ids, t.tronc_queteur, t.queteur, t.point_quete)
         parts = [
-            as_response(J.volunteer_details(ident("volunteer_details"), t.queteur, t.ul), "volunteer_details"),
+            as_response(J.volunteer_details(ident("volunteer_details"), volunteers, t.ul), "volunteer_details"),
             as_response(J.units_by_token(J.requests_for(batch, "unit_by_token"), t.ul_settings, t.ul),
                         "unit_by_token"),
             as_response(J.unit_preferences(ident("unit_prefs"), t.ul_prefs), "unit_prefs"),
             as_response(J.unit_stats_lookup(ident("unit_stats"), self.unit_stats), "unit_stats"),
-            as_list(history, history_ids, "session_history", "position"),
-            as_list(prepared, prepared_ids, "prepared_sessions", "tronc_queteur_id"),
+            as_list(J.history_for(history_ids, history_rows), history_ids, "session_history", "position"),
+            as_list(J.prepared_for(prepared_ids, prepared_rows), prepared_ids, "prepared_sessions",
+                    "tronc_queteur_id"),
         ]
         answered = parts[0]
         for p in parts[1:]:
@@ -309,13 +371,15 @@ class LookupResponseStream:
         return answered.unionByName(rest)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.answer(batch).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        self.answer(batch).write.mode("overwrite").parquet(f"{self.root}/responses/batch={batch_id}")
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
+        if self.views is None:
+            self.refresh()
         stream = read_stream(self.spark, source, "lookup_requests", max_files)
         return _start(stream, self.handle, checkpoint, available_now)
 
     def responses(self) -> DataFrame | None:
-        found = _read_or_none(self.spark, self.root)
+        found = _read_or_none(self.spark, f"{self.root}/responses")
         return None if found is None else found.drop("batch").dropDuplicates(["request_id"])
