@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tirelire.context import DEFAULT_AS_OF
@@ -102,7 +103,8 @@ def test_unit_totals_stream_with_restart_equals_batch(spark, sf001):
     _same(stream.current(), T.UnitTotalsStream.aggregate(t.tronc_queteur))
 
 
-def test_lookup_stream_answers_match_the_batch_lookups(spark, sf001):
+@pytest.mark.parametrize("views", [True, False])
+def test_lookup_stream_answers_match_the_batch_lookups(spark, sf001, views):
     import json
     from decimal import Decimal
 
@@ -114,7 +116,7 @@ def test_lookup_stream_answers_match_the_batch_lookups(spark, sf001):
     parts = _parts(t.lookup_requests, "request_id", 3)
     stats = A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, DEFAULT_AS_OF)
     _feed(parts, f"{work}/in", 0, 3)
-    stream = T.LookupResponseStream(spark, f"{work}/out", t, DEFAULT_AS_OF, stats)
+    stream = T.LookupResponseStream(spark, f"{work}/out", t, DEFAULT_AS_OF, stats, serving_views=views)
     stream.start(f"{work}/in/part-*", f"{work}/ck", max_files=1).awaitTermination()
     responses = {r.request_id: r for r in stream.responses().collect()}
     assert len(responses) == t.lookup_requests.count()

@@ -62,6 +62,7 @@ def stream_lookup_responses(spark: SparkSession, location: str) -> DataFrame:
     t = TableFolder(spark, location)
     root = new_folder(spark, "lookup-stream")
     stats = A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, as_of(spark))
-    stream = T.LookupResponseStream(spark, f"{root}/responses", t, as_of(spark), stats)
+    # One pass drains every pending request: each table is read once, no serving views.
+    stream = T.LookupResponseStream(spark, f"{root}/responses", t, as_of(spark), stats, serving_views=False)
     stream.start(_source(location, "lookup_requests"), f"{root}/checkpoint").awaitTermination()
     return stream.responses()

@@ -229,28 +229,32 @@ class UnitTotalsStream:
 
 # ------------------------------------------------------------ read requests
 
-# Number of hash buckets the serving views are partitioned into.
-SERVING_BUCKETS = 256
+# Serving views get about this many rows per hash bucket, within these bounds.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
 
 
-def bucket_of(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SERVING_BUCKETS))
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 class ServingView:
     """A table written once, partitioned by a hash bucket of ``key``.
 
-    ``for_keys`` reads only the partitions of the buckets that given keys fall
-    in, so answering a small batch of requests touches a small part of a large
-    table. The bucket list sent to the driver has at most ``SERVING_BUCKETS``
-    integers.
+    The number of buckets follows the table's size (about ``ROWS_PER_BUCKET``
+    rows each). ``for_keys`` reads only the partitions of the buckets that given
+    keys fall in, so answering a small batch of requests touches a small part of
+    a large table. The bucket list sent to the driver has at most
+    ``MAX_BUCKETS`` integers.
     """
 
     def __init__(self, spark: SparkSession, path: str, df: DataFrame, key: str):
+        rows = df.count()
+        self.buckets = min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET)))
         # Range partitioning by (bucket, key) splits a large bucket over several
         # tasks and keeps the number of files near tasks + buckets.
         (
-            df.withColumn("_bucket", bucket_of(F.col(key)))
+            df.withColumn("_bucket", bucket_of(F.col(key), self.buckets))
             .repartitionByRange("_bucket", key)
             .write.partitionBy("_bucket")
             .parquet(path)
@@ -258,31 +262,38 @@ class ServingView:
         self.df = spark.read.parquet(path)
 
     def for_keys(self, keys: Column, source: DataFrame) -> DataFrame:
-        buckets = [r[0] for r in source.select(bucket_of(keys).alias("b")).distinct().collect()]
-        return self.df.filter(F.col("_bucket").isin(buckets)).drop("_bucket")
+        if self.buckets == 1:
+            return self.df.drop("_bucket")
+        wanted = source.select(bucket_of(keys, self.buckets).alias("b")).distinct().collect()
+        return self.df.filter(F.col("_bucket").isin([r[0] for r in wanted])).drop("_bucket")
 
 
 class LookupResponseStream:
     """Answers the app's read requests as they arrive: one JSON response per request.
 
-    When the stream starts, the large inputs of the answers (profiles,
-    volunteers, this year's session history rows, open sessions) are written
-    once as serving views partitioned by a hash of their lookup key; each batch
-    then reads only the buckets its callers fall in, instead of scanning whole
-    tables. Unit-level tables are read as they are. The views show the tables
-    as they were at the start; ``refresh`` rebuilds them. Each batch is split
-    by endpoint, answered by the batch lookups, and list answers (session
-    history, prepared sessions) are gathered per request in their order.
-    Responses go to a folder per batch.
+    With ``serving_views`` (the default, for a long-running stream of small
+    batches), the large inputs of the answers (profiles, volunteers, this
+    year's session history rows, open sessions) are written once as views
+    partitioned by a hash of their lookup key; each batch then reads only the
+    buckets its callers fall in instead of scanning whole tables. The views
+    show the tables as they were at the start; ``refresh`` rebuilds them.
+    Without them, each batch joins the current tables directly, which is the
+    better plan when few large batches drain a backlog. Unit-level tables are
+    always read as they are.
+
+    Each batch is split by endpoint and answered by the batch lookups; list
+    answers (session history, prepared sessions) are gathered per request in
+    their order. Responses go to a folder per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables, as_of: dt.datetime,
-                 unit_stats: DataFrame):
+                 unit_stats: DataFrame, serving_views: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.t = tables
         self.as_of = as_of
         self.unit_stats = unit_stats
+        self.serving_views = serving_views
         self.views: dict[str, ServingView] | None = None
 
     def refresh(self) -> None:
@@ -302,15 +313,21 @@ class LookupResponseStream:
 
     def answer(self, batch: DataFrame) -> DataFrame:
         t = self.t
-        if self.views is None:
-            self.refresh()
-        views = self.views
-        profiles = views["profiles"].for_keys(F.col("uid"), batch.filter(F.col("uid").isNotNull()))
-        callers = J.resolve_identities(batch, profiles)
-        volunteer_ids = callers.filter(F.col("queteur_id").isNotNull())
-        volunteers = views["volunteers"].for_keys(F.col("queteur_id"), volunteer_ids)
-        history_rows = views["history"].for_keys(F.col("queteur_id"), volunteer_ids)
-        prepared_rows = views["prepared"].for_keys(F.col("queteur_id"), volunteer_ids)
+        if self.serving_views:
+            if self.views is None:
+                self.refresh()
+            views = self.views
+            profiles = views["profiles"].for_keys(F.col("uid"), batch.filter(F.col("uid").isNotNull()))
+            callers = J.resolve_identities(batch, profiles)
+            volunteer_ids = callers.filter(F.col("queteur_id").isNotNull())
+            volunteers = views["volunteers"].for_keys(F.col("queteur_id"), volunteer_ids)
+            history_rows = views["history"].for_keys(F.col("queteur_id"), volunteer_ids)
+            prepared_rows = views["prepared"].for_keys(F.col("queteur_id"), volunteer_ids)
+        else:
+            profiles = t.queteurs
+            volunteers = t.queteur
+            history_rows = J.history_rows(t.tronc_queteur, t.queteur, t.point_quete, self.as_of)
+            prepared_rows = J.prepared_rows(t.tronc_queteur, t.queteur, t.point_quete)
 
         def ident(endpoint: str) -> DataFrame:
             return J.resolve_identities(J.requests_for(batch, endpoint), profiles)
@@ -375,7 +392,7 @@ class LookupResponseStream:
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
-        if self.views is None:
+        if self.serving_views and self.views is None:
             self.refresh()
         stream = read_stream(self.spark, source, "lookup_requests", max_files)
         return _start(stream, self.handle, checkpoint, available_now)
