@@ -73,11 +73,16 @@ def resolve_commands(commands: DataFrame, queteurs: DataFrame, tq: DataFrame) ->
 
     A command matches the live session with id ``tqId`` whose unit and volunteer
     are the caller's. Only the sessions named by the commands are read from the
-    session table, through a semi join on their ids.
+    session table: their id range filters the scan, then a semi join on the ids.
     """
     callers = identity_columns(queteurs).withColumn("_profile", F.lit(True))
-    named = small(commands.select(F.col("tqId").alias("id")).distinct())
-    owners = tq.join(named, on="id", how="left_semi").select(
+    named = commands.select(F.col("tqId").alias("id")).distinct()
+    # The range of the named ids (two numbers) is pushed to the session scan:
+    # session ids grow over time, so Parquet row-group statistics skip most of
+    # the table when the commands name recent sessions.
+    low, high = named.agg(F.min("id"), F.max("id")).first()
+    in_range = F.col("id").between(low, high) if low is not None else F.lit(False)
+    owners = tq.filter(in_range).join(small(named), on="id", how="left_semi").select(
         F.col("id").alias("tqId"), F.col("ul_id").alias("_s_ul"),
         F.col("queteur_id").alias("_s_q"), F.col("deleted").alias("_s_deleted"),
     )
