@@ -1,17 +1,17 @@
 """Yearly statistics per volunteer and per unit, averages, counts and leaderboards.
 
-Each statistic is one aggregation over the session table with partial
-(map-side) aggregation, so a unit holding a large share of the sessions costs
-no more than any other: every task reduces its rows to one row per key before
-the shuffle. Lookups of unit-level data (goals, point counts) are broadcast
-after a size check.
+Every statistic starts with partial (map-side) aggregation over the session
+table, so a unit or volunteer holding a large share of the sessions costs no
+more than any other: every task reduces its rows to one row per key before the
+shuffle. Unit-level lookups (goals, point counts) are joined to the small
+aggregated rows, broadcast when their size allows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tirelire.functions import durations, money
