@@ -172,3 +172,16 @@ def test_stream_jobs_match_duckdb_statement(spark, sf001):
     assert_matches_statement(P.stream_departures_and_returns(spark, sf001), sf001,
                              "stream_departures_and_returns", ["id"])
     assert_matches_statement(P.stream_unit_totals(spark, sf001), sf001, "stream_unit_totals", ["ul_id", "year"])
+
+
+def test_unit_totals_stream_with_a_processing_time_trigger(spark, sf001):
+    t = TableFolder(spark, sf001)
+    work = tempfile.mkdtemp(prefix="totals-continuous-")
+    _feed(_parts(t.tronc_queteur, "id", 2), f"{work}/in", 0, 2)
+    stream = T.UnitTotalsStream(spark, f"{work}/totals")
+    query = stream.start(f"{work}/in/part-*", f"{work}/ck", max_files=1, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _same(stream.current(), T.UnitTotalsStream.aggregate(t.tronc_queteur))

@@ -9,6 +9,8 @@ record leaves the previous version in place. One writer per store is assumed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +76,9 @@ class SnapshotStore:
         """Writes ``df`` as the next snapshot, then records it; returns its version."""
         found = self.latest()
         version = 1 if found is None else found[0] + 1
-        path = f"{self.root}/v{version:08d}"
+        # Each attempt writes a folder of its own: a failed attempt may leave files
+        # behind, and only the pointer row decides which folder is current.
+        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame([(version, path, tag)], POINTER_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self._pointer)
