@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Clock used when a job is not given one: the first instant after the last
 # recorded campaign day of the collection tables. Override it per session with
@@ -48,3 +48,15 @@ def work_area(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for a new table under the work area, unique to this call."""
     return f"{work_area(spark)}/tirelire/{name}-{uuid.uuid4().hex}"
+
+
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the work area and read back.
+
+    This cuts the lineage like a checkpoint but computes ``df`` only once
+    (``Dataset.checkpoint`` runs the plan a second time to write it), and the
+    copy lives in the shared folder, so a lost executor does not lose it.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tirelire.context import work_area
+from tirelire.context import written_copy
 from tirelire.functions.durations import wall_clock
 from tirelire.functions.text import iso_utc_to_wall_clock, loose_id
 from tirelire.operators.joins import small
@@ -143,12 +143,11 @@ def apply_departures_and_returns(
     ``no_match`` or ``no_profile``, the target ``field`` and whether the
     command is the ``final`` one for its session and field.
 
-    The resolved commands (as many rows as commands) are checkpointed to the
+    The resolved commands (as many rows as commands) are written once to the
     shared work area, so the new table and the outcomes both start from them
     instead of matching the commands against the sessions again.
     """
-    work_area(tq.sparkSession)  # the shared folder checkpoints go to
-    resolved = resolve_commands(commands, queteurs, tq).checkpoint(eager=True)
+    resolved = written_copy(resolve_commands(commands, queteurs, tq), "resolved-commands")
     winners = winning_commands(resolved)
     updated = apply_session_patches(tq, session_patches(winners))
     finals = winners.select("seq", F.lit(True).alias("_final"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tirelire.context import work_area
+from tirelire.context import written_copy
 
 
 def with_position(
@@ -28,15 +28,14 @@ def with_position(
     ``order_by`` must make the order total (end it with a unique column), so
     that a recomputed partition produces the same positions.
     """
-    work_area(df.sparkSession)  # the shared folder checkpoints go to
     keys = [F.col(c).asc_nulls_first() for c in group_by]
-    # The sorted copy is checkpointed to the shared work area: partition ids and
-    # row ids are then fixed, whatever later stages or retries do.
-    tagged = (
+    # The sorted copy is written to the shared work area: partition ids and row
+    # ids are then fixed, whatever later stages or retries do.
+    tagged = written_copy(
         df.orderBy(*keys, *order_by)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "ordered",
     )
     per_part = tagged.groupBy("_part", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")

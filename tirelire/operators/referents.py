@@ -8,8 +8,9 @@ about log2(L) rounds. A pointer that reaches a volunteer with no further link
 is final. Volunteers whose chain runs into a cycle never get there: once a
 round finalises nobody, the remaining ones are exactly those.
 
-Each round's state is checkpointed to the shared work area, so the plan does
-not grow with the number of rounds and a lost executor only redoes one round.
+Each round's state is written to the shared work area and read back, so the
+plan does not grow with the number of rounds and a lost executor only redoes
+one round.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tirelire.context import work_area
+from tirelire.context import written_copy
 
 
 def referent_chain_roots(q: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -27,7 +28,6 @@ def referent_chain_roots(q: DataFrame, max_rounds: int = 64) -> DataFrame:
     that comes back to a volunteer already visited (a self-reference included)
     is a cycle, with NULL root and depth.
     """
-    work_area(q.sparkSession)  # the shared folder checkpoints go to
     ids = q.select(F.col("id").alias("_target"))
     links = q.select("id", "referent_volunteer")
     # One hop: the referent if it is a volunteer, else no next hop.
@@ -42,7 +42,8 @@ def referent_chain_roots(q: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.coalesce(F.col("ptr"), F.col("id")).alias("ptr"),
         F.when(F.col("ptr").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("hops")).alias("hops"),
         F.col("ptr").isNull().alias("done"),
-    ).checkpoint(eager=True)
+    )
+    state = written_copy(state, "referent-chains")
     finished_before = state.filter("done").count()
     for _ in range(max_rounds):
         target = state.select(
@@ -56,7 +57,7 @@ def referent_chain_roots(q: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.col("hops") + F.col("_thops")).alias("hops"),
             F.col("_tdone").alias("done"),
         )
-        state = state.filter("done").unionByName(stepped).checkpoint(eager=True)
+        state = written_copy(state.filter("done").unionByName(stepped), "referent-chains")
         finished = state.filter("done").count()
         if finished == finished_before:
             break

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tirelire.context import as_of, work_area
+from tirelire.context import as_of, written_copy
 from tirelire.operators import lookups as J
 from tirelire.operators import profiles as Pr
 from tirelire.operators import sessions as S
@@ -59,10 +59,9 @@ def unit_preferences(spark: SparkSession, location: str) -> DataFrame:
 def unit_stats_lookup(spark: SparkSession, location: str) -> DataFrame:
     """Each caller's unit row of the current-year statistics."""
     t = TableFolder(spark, location)
-    work_area(spark)
     # The statistics are served from a stored copy (one row per unit), written once.
     stats = A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, as_of(spark))
-    return J.unit_stats_lookup(_identities(t, "unit_stats"), stats.checkpoint(eager=True))
+    return J.unit_stats_lookup(_identities(t, "unit_stats"), written_copy(stats, "unit-stats"))
 
 
 def session_history(spark: SparkSession, location: str) -> DataFrame:

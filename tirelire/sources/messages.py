@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tirelire.context import work_area
+from tirelire.context import written_copy
 from tirelire.functions.text import loose_id
 
 DECISION_COLUMNS = [
@@ -37,13 +37,12 @@ def _text(value: Column, kind: Column, numbers_too: bool) -> Column:
 
 
 def decoded_once(messages: DataFrame) -> DataFrame:
-    """``decode_approvals`` checkpointed to the shared work area.
+    """``decode_approvals`` written once to the shared work area and read back.
 
     Decoding parses every message; jobs that use the decisions several times
     (the new profiles and the outcomes) parse them once this way.
     """
-    work_area(messages.sparkSession)
-    return decode_approvals(messages).checkpoint(eager=True)
+    return written_copy(decode_approvals(messages), "decisions")
 
 
 def decode_approvals(messages: DataFrame) -> DataFrame:

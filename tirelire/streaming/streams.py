@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tirelire.context import written_copy
 from tirelire.functions import money
 from tirelire.operators import changes as M
 from tirelire.operators import lookups as J
@@ -295,9 +296,11 @@ class LookupResponseStream:
         self.unit_stats = unit_stats
         self.serving_views = serving_views
         self.views: dict[str, ServingView] | None = None
+        self._stats_stored = False
 
     def refresh(self) -> None:
         """Writes the serving views from the current tables."""
+        self._store_unit_stats()
         t = self.t
         base = f"{self.root}/_views/{M.uuid_text()}"
         self.views = {
@@ -311,8 +314,16 @@ class LookupResponseStream:
                                     J.prepared_rows(t.tronc_queteur, t.queteur, t.point_quete), "queteur_id"),
         }
 
+    def _store_unit_stats(self) -> None:
+        # One row per unit, written once rather than recomputed by every batch of
+        # a long-running stream; a one-pass drain computes it once anyway.
+        if self.serving_views and not self._stats_stored:
+            self.unit_stats = written_copy(self.unit_stats, "unit-stats")
+            self._stats_stored = True
+
     def answer(self, batch: DataFrame) -> DataFrame:
         t = self.t
+        self._store_unit_stats()
         if self.serving_views:
             if self.views is None:
                 self.refresh()
