@@ -59,4 +59,5 @@ def written_copy(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known: reading it back needs no pass over the file footers.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
