@@ -150,8 +150,10 @@ class DepartureStream:
 
     The session table is the base sessions overlaid with a table of winning
     commands per (session, field); each batch merges its winners into that
-    table (the higher ``seq`` stays) and publishes it tagged with the batch id.
-    A batch costs work in proportion to the commands, not to the sessions.
+    table (the higher ``seq`` stays) and publishes it tagged with the batch id,
+    so the table a batch rewrites grows with the commands, not the sessions.
+    To check ownership, a batch reads the unit, volunteer and deletion flag of
+    the sessions its commands name (an id-range filtered scan and a semi join).
     """
 
     def __init__(self, spark: SparkSession, root: str, tq: DataFrame, queteurs: DataFrame):
@@ -159,7 +161,7 @@ class DepartureStream:
         self.root = root.rstrip("/")
         self.tq = tq
         self.queteurs = queteurs
-        self.winners = SnapshotStore(spark, f"{self.root}/winners", None)
+        self.winners = SnapshotStore(spark, f"{self.root}/winners", WINNERS_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.winners.has_tag(str(batch_id)):
@@ -182,10 +184,7 @@ class DepartureStream:
 
     def sessions(self) -> DataFrame:
         """The session table as of the last published batch."""
-        winners = self.winners.read()
-        if winners is None:
-            winners = self.spark.createDataFrame([], WINNERS_SCHEMA)
-        return M.apply_session_patches(self.tq, M.session_patches(winners))
+        return M.apply_session_patches(self.tq, M.session_patches(self.winners.read_or_empty()))
 
 
 # ----------------------------------------------------------------- unit totals
