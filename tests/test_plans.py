@@ -1,5 +1,4 @@
-"""Physical plans stay in the JVM: no Python UDFs, and no nested-loop or Cartesian
-joins except the one-row cross join of the table counts."""
+"""Physical plans stay in the JVM: no Python UDFs, and no nested-loop or Cartesian joins."""
 
 from __future__ import annotations
 
@@ -30,6 +29,5 @@ def test_plan_has_no_python_or_nested_loops(spark, sf0001, name, job):
     plan = buf.getvalue()
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan, marker
-    if name != "table_counts":
-        assert "BroadcastNestedLoopJoin" not in plan
-        assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
+    assert "CartesianProduct" not in plan

@@ -248,7 +248,14 @@ def ranking_current_year(tq: DataFrame, q: DataFrame, as_of: dt.datetime) -> Dat
 
 
 def table_counts(tq: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Number of sessions (deleted included) and of app profiles, as one row."""
-    n_tq = tq.agg(F.count(F.lit(1)).alias("nb_tq"))
-    n_profiles = profiles.agg(F.count(F.lit(1)).alias("queteur_collection_size"))
-    return n_tq.crossJoin(n_profiles)
+    """Number of sessions (deleted included) and of app profiles, as one row.
+
+    Both tables are counted in one aggregation over their tagged rows, with no join.
+    """
+    tagged = tq.select(F.lit(True).alias("_session")).unionByName(
+        profiles.select(F.lit(False).alias("_session"))
+    )
+    return tagged.agg(
+        F.count_if(F.col("_session")).cast("bigint").alias("nb_tq"),
+        F.count_if(~F.col("_session")).cast("bigint").alias("queteur_collection_size"),
+    )
