@@ -162,32 +162,32 @@ def apply_departures_and_returns(
 APPROVAL_FIELDS = ["registration_approved", "reject_reason", "queteur_id", "ul_id", "secteur"]
 
 
-def token_counts(queteurs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Per token named in ``tokens``: how many profiles carry it and the smallest uid.
+def token_matches(queteurs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per token of the ``ok`` decisions: how many profiles carry it, the smallest
+    uid, and all their uids in order (the list an outcome shows).
 
-    Partial aggregation keeps this cheap even for a token many profiles share.
+    Only the profiles carrying one of those tokens are read past the semi join;
+    the table has one row per token, so jobs share it rather than redo it.
     """
+    tokens = decisions.filter(F.col("status") == "ok").select("queteur_registration_token").distinct()
     carried = queteurs.select("uid", "queteur_registration_token").join(
         tokens, on="queteur_registration_token", how="left_semi"
     )
     return carried.groupBy("queteur_registration_token").agg(
-        F.count(F.lit(1)).alias("_matches"), F.min("uid").alias("_uid")
+        F.count(F.lit(1)).alias("_matches"),
+        F.min("uid").alias("_uid"),
+        F.sort_array(F.collect_list("uid")).alias("_uids"),
     )
 
 
-def approval_outcomes(decisions: DataFrame, queteurs: DataFrame) -> DataFrame:
+def approval_outcomes(decisions: DataFrame, queteurs: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """One outcome per decoded message: applied, not_found, ambiguous or malformed.
 
     ``matched_uids`` lists the profiles carrying the message's token, in order.
+    ``matches`` is ``token_matches(queteurs, decisions)`` when already computed.
     """
-    ok = decisions.filter(F.col("status") == "ok")
-    carried = queteurs.select("uid", "queteur_registration_token").join(
-        ok.select("queteur_registration_token").distinct(), on="queteur_registration_token", how="left_semi"
-    )
-    # The list is part of each outcome row, so it is built once per token.
-    matches = carried.groupBy("queteur_registration_token").agg(
-        F.count(F.lit(1)).alias("_matches"), F.sort_array(F.collect_list("uid")).alias("_uids")
-    )
+    if matches is None:
+        matches = token_matches(queteurs, decisions)
     joined = decisions.join(matches, on="queteur_registration_token", how="left")
     malformed = F.col("status") == "malformed"
     status = (
@@ -202,17 +202,17 @@ def approval_outcomes(decisions: DataFrame, queteurs: DataFrame) -> DataFrame:
     return joined.select("seq", status.alias("status"), uids.alias("matched_uids"))
 
 
-def winning_decisions(queteurs: DataFrame, decisions: DataFrame) -> DataFrame:
+def winning_decisions(queteurs: DataFrame, decisions: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Per profile, the highest-seq decision among those matching it alone by token.
 
     Columns: ``uid``, ``seq`` and the five approval fields.
     """
-    ok = decisions.filter(F.col("status") == "ok")
-    counts = token_counts(queteurs, ok.select("queteur_registration_token").distinct())
-    single = counts.filter(F.col("_matches") == 1).select(
+    if matches is None:
+        matches = token_matches(queteurs, decisions)
+    single = matches.filter(F.col("_matches") == 1).select(
         "queteur_registration_token", F.col("_uid").alias("uid")
     )
-    applied = ok.join(single, on="queteur_registration_token", how="inner")
+    applied = decisions.filter(F.col("status") == "ok").join(single, on="queteur_registration_token", how="inner")
     return merge_decisions(applied.select("uid", "seq", *APPROVAL_FIELDS))
 
 
@@ -248,7 +248,7 @@ def apply_decisions(queteurs: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def apply_approvals(queteurs: DataFrame, decisions: DataFrame) -> DataFrame:
+def apply_approvals(queteurs: DataFrame, decisions: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """The profile table after the decisions that match exactly one profile by token.
 
     For each profile the applied decision with the highest ``seq`` writes all
@@ -256,7 +256,7 @@ def apply_approvals(queteurs: DataFrame, decisions: DataFrame) -> DataFrame:
     ``approval_seq``; a profile already at that ``seq`` or later is unchanged,
     so replays and late, older messages change nothing.
     """
-    return apply_decisions(queteurs, winning_decisions(queteurs, decisions))
+    return apply_decisions(queteurs, winning_decisions(queteurs, decisions, matches))
 
 
 APPROVED_PROFILE_COLUMNS = [

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tirelire.context import as_of, new_folder
+from tirelire.context import as_of, new_folder, written_copy
 from tirelire.operators import changes as M
 from tirelire.operators import recompute as R
 from tirelire.operators import statistics as A
@@ -38,9 +38,10 @@ def apply_registration_approvals(spark: SparkSession, location: str) -> DataFram
     """Profiles after the approval decisions; the table and the outcomes are stored."""
     t = TableFolder(spark, location)
     decisions = decoded_once(t.approval_messages)
+    matches = written_copy(M.token_matches(t.queteurs, decisions), "token-matches")
     store = SnapshotStore(spark, new_folder(spark, "profiles"), QUETEURS)
-    store.publish(M.apply_approvals(t.queteurs, decisions))
-    M.approval_outcomes(decisions, t.queteurs).write.parquet(new_folder(spark, "approval-outcomes"))
+    store.publish(M.apply_approvals(t.queteurs, decisions, matches))
+    M.approval_outcomes(decisions, t.queteurs, matches).write.parquet(new_folder(spark, "approval-outcomes"))
     return M.approved_profile_view(store.read())
 
 

@@ -87,10 +87,11 @@ class ApprovalStream:
         if self.winners.has_tag(str(batch_id)):
             return
         decisions = decoded_once(batch)
-        M.approval_outcomes(decisions, self.base).write.mode("overwrite").parquet(
+        matches = written_copy(M.token_matches(self.base, decisions), "token-matches")
+        M.approval_outcomes(decisions, self.base, matches).write.mode("overwrite").parquet(
             f"{self.root}/outcomes/batch={batch_id}"
         )
-        fresh = M.winning_decisions(self.base, decisions)
+        fresh = M.winning_decisions(self.base, decisions, matches)
         current = self.winners.read()
         merged = fresh if current is None else M.merge_decisions(current.unionByName(fresh))
         self.winners.publish(merged, tag=str(batch_id))
