@@ -265,7 +265,9 @@ def enabled_units(ul: DataFrame) -> DataFrame:
     through untouched and is never logged.
     """
     enabled = ul.filter(F.col("date_demarrage_rcq").isNotNull()).select(*UL_COLUMNS)
-    return with_position(enabled, [], [F.col("date_demarrage_rcq").asc(), F.col("id").asc()])
+    # The unit table is a fixed set of a few hundred rows: one task numbers them.
+    oldest_first = Window.orderBy(F.col("date_demarrage_rcq").asc(), F.col("id").asc())
+    return enabled.withColumn("position", F.row_number().over(oldest_first).cast("int"))
 
 
 def syncable_volunteers(q: DataFrame) -> DataFrame:
