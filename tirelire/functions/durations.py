@@ -36,6 +36,7 @@ def day_bit(ts: Column) -> Column:
 
 
 def days_in_mask(mask: Column) -> Column:
+    """The number of days set in a day-of-month mask; 0 for no mask."""
     return F.coalesce(F.bit_count(mask).cast("bigint"), F.lit(0).cast("bigint"))
 
 

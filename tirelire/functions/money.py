@@ -83,6 +83,7 @@ def total_amount(used: Column | None = None) -> Column:
 
 
 def total_weight(used: Column | None = None) -> Column:
+    """Sum of the session weights (of the sessions where ``used`` holds), NULLs skipped."""
     grams = weight_centigrams() if used is None else F.when(used, weight_centigrams())
     return from_hundredths(F.sum(grams))
 

@@ -277,6 +277,8 @@ def approved_profile_view(queteurs: DataFrame) -> DataFrame:
 
 
 def syncable(q: DataFrame) -> DataFrame:
+    """Volunteers whose id may be copied into a profile: uid set, id above 0, a
+    membership number of at least one byte, and active."""
     return q.filter(
         F.col("firebase_uid").isNotNull()
         & (F.col("id") > 0)

@@ -38,6 +38,7 @@ DEFAULT_PREFERENCES = {
 
 
 def requests_for(requests: DataFrame, endpoint: str) -> DataFrame:
+    """The read requests of one endpoint."""
     return requests.filter(F.col("endpoint") == F.lit(endpoint))
 
 

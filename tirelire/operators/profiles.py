@@ -17,6 +17,7 @@ FRESH_SECONDS_EMPTY = 60
 
 
 def history_size() -> Column:
+    """Number of entries in the cached history; NULL when there is no array."""
     return F.when(F.col("historiqueTQ").isNotNull(), F.size("historiqueTQ")).cast("int")
 
 

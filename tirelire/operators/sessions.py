@@ -24,6 +24,7 @@ def is_counted() -> Column:
 
 
 def departs_in_year(year: int) -> Column:
+    """The departure falls in ``year`` (wall-clock); a NULL departure is in no year."""
     return F.year("depart") == F.lit(year)
 
 

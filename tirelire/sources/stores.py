@@ -65,6 +65,7 @@ class SnapshotStore:
         return reader.parquet(found[1])
 
     def read_or_empty(self) -> DataFrame:
+        """The newest snapshot, or an empty table of the store's schema."""
         df = self.read()
         if df is None:
             if self.schema is None:
@@ -114,6 +115,7 @@ def patch_rows(target: DataFrame, patches: DataFrame, key: str, columns: dict[st
 
 
 def append_rows(df: DataFrame, path: str) -> None:
+    """Appends ``df`` to the Parquet table at ``path``."""
     df.write.mode("append").parquet(path)
 
 

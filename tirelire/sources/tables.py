@@ -23,6 +23,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
+    """Several tables of ``location``, in the order named."""
     return [read_table(spark, location, n) for n in names]
 
 

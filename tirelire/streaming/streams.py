@@ -84,6 +84,7 @@ class ApprovalStream:
         self.winners = SnapshotStore(spark, f"{self.root}/winners", DECISION_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
         if self.winners.has_tag(str(batch_id)):
             return
         decisions = decoded_once(batch)
@@ -98,10 +99,12 @@ class ApprovalStream:
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
+        """Starts the stream over ``source``, recording progress in ``checkpoint``."""
         stream = read_stream(self.spark, source, "approval_messages", max_files)
         return _start(stream, self.handle, checkpoint, available_now)
 
     def current_profiles(self) -> DataFrame:
+        """The profiles with every winning decision published so far applied."""
         return M.apply_decisions(self.base, self.winners.read_or_empty())
 
     def outcomes(self) -> DataFrame | None:
@@ -126,10 +129,12 @@ class RegistrationStream:
         self.as_of = as_of
 
     def stored(self) -> DataFrame | None:
+        """The registration table as stored so far."""
         found = _read_or_none(self.spark, self.table, QUETEUR_REGISTRATION)
         return None if found is None else found.select(*[f.name for f in QUETEUR_REGISTRATION.fields])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
         rows = M.registration_rows(batch.dropDuplicates(["request_id"]), self.as_of)
         existing = self.stored()
         if existing is not None:
@@ -139,6 +144,7 @@ class RegistrationStream:
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
+        """Starts the stream over ``source``, recording progress in ``checkpoint``."""
         stream = read_stream(self.spark, source, "registration_requests", max_files)
         return _start(stream, self.handle, checkpoint, available_now)
 
@@ -165,6 +171,7 @@ class DepartureStream:
         self.winners = SnapshotStore(spark, f"{self.root}/winners", WINNERS_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
         if self.winners.has_tag(str(batch_id)):
             return
         folder = f"{self.root}/commands/batch={batch_id}"
@@ -180,6 +187,7 @@ class DepartureStream:
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
+        """Starts the stream over ``source``, recording progress in ``checkpoint``."""
         stream = read_stream(self.spark, source, "tronc_updates", max_files)
         return _start(stream, self.handle, checkpoint, available_now)
 
@@ -205,17 +213,20 @@ class UnitTotalsStream:
 
     @staticmethod
     def aggregate(tq: DataFrame) -> DataFrame:
+        """Live counted sessions and their amount per (unit, year of departure)."""
         return tq.filter(sessions.is_counted()).groupBy("ul_id", F.year("depart").alias("year")).agg(
             F.count(F.lit(1)).alias("sessions"), money.total_amount().alias("amount")
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
         if self.totals.has_tag(str(batch_id)):
             return
         self.totals.publish(batch, tag=str(batch_id))
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
+        """Starts the stream over ``source``, recording progress in ``checkpoint``."""
         totals = self.aggregate(read_stream(self.spark, source, "tronc_queteur", max_files))
         writer = (
             totals.writeStream.outputMode("complete").foreachBatch(self.handle)
@@ -225,6 +236,7 @@ class UnitTotalsStream:
         return writer.start()
 
     def current(self) -> DataFrame | None:
+        """The totals published by the last batch."""
         return self.totals.read()
 
 
@@ -236,6 +248,7 @@ MAX_BUCKETS = 4096
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
+    """The hash bucket, 0 to ``buckets - 1``, of a key."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
@@ -263,6 +276,7 @@ class ServingView:
         self.df = spark.read.parquet(path)
 
     def for_keys(self, keys: Column, source: DataFrame) -> DataFrame:
+        """The rows of the buckets the ``keys`` of ``source`` fall in."""
         if self.buckets == 1:
             return self.df.drop("_bucket")
         wanted = source.select(bucket_of(keys, self.buckets).alias("b")).distinct().collect()
@@ -322,6 +336,7 @@ class LookupResponseStream:
             self._stats_stored = True
 
     def answer(self, batch: DataFrame) -> DataFrame:
+        """One response row per request of ``batch``: endpoint, status and JSON answer."""
         t = self.t
         self._store_unit_stats()
         if self.serving_views:
@@ -399,15 +414,18 @@ class LookupResponseStream:
         return answered.unionByName(rest)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
         self.answer(batch).write.mode("overwrite").parquet(f"{self.root}/responses/batch={batch_id}")
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
+        """Starts the stream over ``source``, recording progress in ``checkpoint``."""
         if self.serving_views and self.views is None:
             self.refresh()
         stream = read_stream(self.spark, source, "lookup_requests", max_files)
         return _start(stream, self.handle, checkpoint, available_now)
 
     def responses(self) -> DataFrame | None:
+        """All responses written so far, one per request id."""
         found = _read_or_none(self.spark, f"{self.root}/responses")
         return None if found is None else found.drop("batch").dropDuplicates(["request_id"])
