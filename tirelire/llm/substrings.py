@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tirelire.llm.tables import corpus_table
+from tirelire.llm.tables import corpus_table, stored
 from tirelire.llm.words import rolling, word_hashes
 
 WINDOW_WORDS = 20
@@ -190,7 +190,8 @@ def without_repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
     groups = size // BUCKET_BYTES + 1
-    repeats = _repeats(_announced(texts, window_words, groups), groups)
+    # Stored, so that the hashes' shuffle files are gone before the texts are shuffled.
+    repeats = stored(_repeats(_announced(texts, window_words, groups), groups), "repeated-windows")
 
     def remove(_: tuple, texts: pa.Table, repeats: pa.Table) -> pa.Table:
         hashes = [unpacked(h) for h in repeats.column("hashes").to_pylist()] or [np.zeros(0, np.uint64)]
