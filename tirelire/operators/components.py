@@ -18,14 +18,16 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 def _hook_larger(edges: DataFrame) -> DataFrame:
     """Ties every node's larger neighbours to its smallest neighbour (or to itself)."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    least = written_copy(
+        both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low")), "least-neighbours"
+    )
     larger = both.filter("v > u").join(least, "u")
     return _distinct_edges(larger.select(F.col("v").alias("u"), F.col("low").alias("v")))
 
 
 def _hook_smaller(edges: DataFrame) -> DataFrame:
     """Ties every node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("low"))
+    least = written_copy(edges.groupBy("u").agg(F.min("v").alias("low")), "least-neighbours")
     moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return _distinct_edges(moved.unionByName(least.select("u", F.col("low").alias("v"))))
 
@@ -36,8 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable. Each round hooks neighbours
     to the smallest node they know of, so stars form in a logarithmic number of
     rounds whatever the shape of the component. Smallest neighbours are found
-    by an aggregation, which combines before it shuffles, and joined back, so a
-    node with very many neighbours is never gathered in one place. Edges with a
+    by an aggregation, which combines before it shuffles, and stored before they
+    are joined back, so that Spark can split the rows of a node with very many
+    neighbours over several tasks. Edges with a
     NULL end connect nothing; nodes without an edge to another node are absent.
     """
     current = written_copy(_distinct_edges(edges), "components")
