@@ -80,7 +80,8 @@ def repeated_runs(docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES) -> DataFr
         now = suffixes.filter(f"run >= {depth} AND run < {2 * depth}")
         known = now.withColumn("at", F.col("line") + F.col("run") - depth).join(after, ["document", "at"])
         place = F.struct("doc_id", "document", "line")
-        first = known.groupBy("rank", "then", "run").agg(F.min(place).alias("first"))
+        # Stored: Spark splits a hot run's rows in the join only if the sums have a shuffle of their own.
+        first = stored(known.groupBy("rank", "then", "run").agg(F.min(place).alias("first")), "first-copies")
         later.append(stored(
             known.join(first, ["rank", "then", "run"]).filter(place != F.col("first")).select("document", "line", "run"),
             "repeated-runs",

@@ -159,7 +159,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
             packed = [f[f >= 0].astype(np.int32).tobytes() for f in found]
             yield pa.record_batch([pa.array(packed, pa.binary()), batch.column(1)], ["terms", "toxic"])
 
-    examples = labelled.mapInArrow(used, "terms binary, toxic int").orderBy("toxic", "terms").collect()
+    # Sorted, so that a rerun learns the same model whatever order the rows arrive in.
+    examples = sorted(labelled.mapInArrow(used, "terms binary, toxic int").collect())
     model.fit([np.frombuffer(e["terms"], np.int32) for e in examples], np.array([e["toxic"] for e in examples]))
     return model
 
