@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from tests.compare import assert_matches_statement, duckdb_rows
 from tirelire.operators import checks as C
 from tirelire.operators.referents import referent_chain_roots
@@ -134,22 +135,26 @@ def test_quarantine_and_clean_cover_counted_sessions_once(spark, sf001):
     assert clean.columns == t.tronc_queteur.columns
 
 
-def test_dashboard_agrees_with_statistics_and_preferences(spark, sf001):
+def test_dashboard_agrees_with_statistics_and_preferences(spark):
     from tirelire.context import DEFAULT_AS_OF
     from tirelire.operators import statistics as A
 
-    t = TableFolder(spark, sf001)
-    rows = {r.ul_id: r for r in P.unit_dashboard(spark, sf001).collect()}
-    assert len(rows) == t.ul.count()
+    folder = f"{data_root()}/sf0.1"  # large enough for long leaderboards
+    t = TableFolder(spark, folder)
+    boards: dict = {}
+    for r in P.unit_dashboard(spark, folder).collect():
+        boards.setdefault(r.ul_id, []).append(r)
+    assert len(boards) == t.ul.count()
     stats = {r.ul_id: r for r in A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal,
                                                             DEFAULT_AS_OF).collect()}
     ranking = A.ranking_current_year(t.tronc_queteur, t.queteur, DEFAULT_AS_OF).collect()
-    for ul_id, r in rows.items():
+    longest = 0
+    for ul_id, rows in boards.items():
         s = stats.get(ul_id)
-        assert r.amount == (s.amount if s else None)
-        assert r.number_of_tronc_queteur == (s.number_of_tronc_queteur if s else 0)
-        if r.rq_display_queteur_ranking == "NON":
-            assert r.leaderboard is None
-        else:
-            want = sorted((x for x in ranking if x.ul_id == ul_id), key=lambda x: x.position)[:10]
-            assert [(e.position, e.queteur_id) for e in r.leaderboard] == [(x.position, x.queteur_id) for x in want]
+        assert {r.amount for r in rows} == {s.amount if s else None}
+        assert {r.number_of_tronc_queteur for r in rows} == {s.number_of_tronc_queteur if s else 0}
+        hidden = rows[0].rq_display_queteur_ranking == "NON"
+        want = [] if hidden else sorted((x.position, x.queteur_id) for x in ranking if x.ul_id == ul_id)
+        assert sorted((r.position, r.queteur_id) for r in rows) == (want or [(None, None)]) if want else len(rows) == 1
+        longest = max(longest, len(want))
+    assert longest > 10  # whole leaderboards, not their top

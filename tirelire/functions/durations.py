@@ -14,15 +14,21 @@ from tirelire.sources.schemas import HOURS
 def minutes_between(start: str, end: str) -> Column:
     """Whole minutes, truncated toward zero; a return before departure is negative.
 
-    ``timestampdiff`` on zone-less timestamps ignores the session time zone, so
-    a daylight-saving change never shifts the result.
+    Subtracting zone-less timestamps gives their wall-clock distance, whatever
+    the session time zone and its daylight-saving changes (``timestampdiff``
+    would convert both through that zone).
     """
-    return F.expr(f"timestampdiff(MINUTE, `{start}`, `{end}`)")
+    return F.expr(f"CAST(CAST(`{end}` - `{start}` AS INTERVAL MINUTE) AS BIGINT)")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds, truncated toward zero, in wall-clock time."""
+    return (end - start).cast("interval second").cast("bigint")
 
 
 def hours_between(start: str, end: str) -> Column:
     """Whole seconds divided by 3600, rounded half up to 4 decimals."""
-    seconds = F.expr(f"timestampdiff(SECOND, `{start}`, `{end}`)").cast("decimal(20,0)")
+    seconds = seconds_between(F.col(start), F.col(end)).cast("decimal(20,0)")
     return F.round(seconds / F.lit(Decimal(3600)), 4).cast(HOURS)
 
 

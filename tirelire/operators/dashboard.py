@@ -1,5 +1,5 @@
-"""One dashboard row per unit: this year's totals against the goal, the top of
-the leaderboard, and the preferences that govern what its volunteers see."""
+"""Unit dashboards: this year's totals against the goal, the leaderboard, and the
+preferences that govern what the unit's volunteers see."""
 
 from __future__ import annotations
 
@@ -12,9 +12,6 @@ from tirelire.functions.text import loose_id
 from tirelire.operators import statistics as A
 from tirelire.operators.lookups import DEFAULT_PREFERENCES
 
-# Number of volunteers shown on a unit's leaderboard.
-LEADERBOARD_SIZE = 10
-
 
 def unit_preference_documents(ul_prefs: DataFrame) -> DataFrame:
     """Per unit id, its preferences when it has exactly one document, else the defaults."""
@@ -30,35 +27,33 @@ def unit_preference_documents(ul_prefs: DataFrame) -> DataFrame:
 
 def unit_dashboard(
     ul: DataFrame, ul_prefs: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame,
-    yearly_goal: DataFrame, as_of: dt.datetime, top: int = LEADERBOARD_SIZE,
+    yearly_goal: DataFrame, as_of: dt.datetime,
 ) -> DataFrame:
-    """Per unit: totals of the year, goal and progress, leaderboard and preferences.
+    """Per unit and volunteer on its leaderboard: the unit's totals, goal and preferences, and the place.
 
-    The leaderboard lists the ``top`` active volunteers of the year by amount
-    and is NULL when the unit does not show rankings to its volunteers
-    (``rq_display_queteur_ranking`` is ``NON``). A unit with zero or several
-    preference documents gets the defaults, as the app does.
+    The leaderboard has all active volunteers of the year by amount. A unit that
+    does not show rankings to its volunteers (``rq_display_queteur_ranking`` is
+    ``NON``), or has nobody to rank, has one row without a volunteer. A unit with
+    zero or several preference documents gets the defaults, as the app does.
     """
     stats = A.unit_stats_current_year(tq, pq, yearly_goal, as_of).select(
         "ul_id", "amount", "amount_year_objective", "number_of_tronc_queteur",
         "number_of_point_quete", "number_of_calendar_days",
     )
-    leaders = A.ranking_current_year(tq, q, as_of).filter(F.col("position") <= top)
-    boards = leaders.groupBy("ul_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "queteur_id", "first_name", "last_name", "amount")))
-        .alias("_board")
+    leaders = A.ranking_current_year(tq, q, as_of).select(
+        F.col("ul_id").alias("_board"), "position", "queteur_id", "first_name", "last_name",
+        F.col("amount").alias("volunteer_amount"),
     )
     prefs = unit_preference_documents(ul_prefs)
     units = ul.select(F.col("id").alias("ul_id"), "name", F.col("date_demarrage_rcq").isNotNull().alias("enabled"))
     joined = (
         units.join(stats, on="ul_id", how="left")
-        .join(boards, on="ul_id", how="left")
         .join(prefs, on="ul_id", how="left")
     )
     own = F.coalesce(F.col("_own"), F.lit(False))
     pref = {f: F.when(own, F.col(f)).otherwise(F.lit(v)) for f, v in DEFAULT_PREFERENCES.items()}
     shows_ranking = F.coalesce(pref["rq_display_queteur_ranking"] != F.lit("NON"), F.lit(True))
-    return joined.select(
+    return joined.join(leaders, (F.col("ul_id") == F.col("_board")) & shows_ranking, "left").select(
         "ul_id", "name", "enabled",
         F.lit(as_of.year).alias("year"),
         F.coalesce(F.col("number_of_tronc_queteur"), F.lit(0)).cast("bigint").alias("number_of_tronc_queteur"),
@@ -68,7 +63,5 @@ def unit_dashboard(
         F.coalesce(F.col("number_of_point_quete"), F.lit(0)).cast("bigint").alias("number_of_point_quete"),
         F.coalesce(F.col("number_of_calendar_days"), F.lit(0)).cast("bigint").alias("number_of_calendar_days"),
         *[pref[f].alias(f) for f in DEFAULT_PREFERENCES],
-        F.when(shows_ranking, F.coalesce(F.col("_board"), F.array().cast(
-            "array<struct<position:int,queteur_id:bigint,first_name:string,last_name:string,amount:decimal(18,2)>>"
-        ))).alias("leaderboard"),
+        "position", "queteur_id", "first_name", "last_name", "volunteer_amount",
     )

@@ -47,9 +47,12 @@ def _detail(status_ok, value):
 
 
 def resolve_identities(requests: DataFrame, queteurs: DataFrame) -> DataFrame:
-    """Each request's caller ``uid`` mapped to unit and volunteer ids through the profiles."""
+    """Each request's caller ``uid`` mapped to unit and volunteer ids through the profiles.
+
+    A request without a ``uid`` has no profile either.
+    """
     ids = identity_columns(queteurs).withColumn("_found", F.lit(True))
-    joined = requests.filter(F.col("uid").isNotNull()).join(ids, on="uid", how="left")
+    joined = requests.join(ids, on="uid", how="left")
     return joined.select(
         "request_id", "uid",
         F.when(F.col("_found"), F.lit("ok")).otherwise(F.lit("no_profile")).alias("status"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tirelire.functions.durations import wall_clock
+from tirelire.functions.durations import seconds_between, wall_clock
 from tirelire.functions.text import iso_utc_to_wall_clock, loose_id
 
 # A cached history is served without a refresh while it is at most this many
@@ -49,10 +49,10 @@ def history_freshness(updated: Column, size: Column, as_of: dt.datetime) -> tupl
     Fresh needs both a time and an array, and an age of at most 300 seconds,
     or 60 for an empty array; a time in the future is fresh. Never NULL.
     """
-    age = F.timestamp_diff("SECOND", updated, wall_clock(as_of))
+    age = seconds_between(updated, wall_clock(as_of))
     limit = F.when(size > 0, F.lit(FRESH_SECONDS_NON_EMPTY)).otherwise(F.lit(FRESH_SECONDS_EMPTY))
     fresh = F.coalesce(updated.isNotNull() & size.isNotNull() & (age <= limit), F.lit(False))
-    return age.cast("bigint"), fresh
+    return age, fresh
 
 
 def history_staleness(queteurs: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tirelire.context import written_copy
 
 
-def referent_chain_roots(q: DataFrame, max_rounds: int = 64) -> DataFrame:
+def referent_chain_roots(q: DataFrame) -> DataFrame:
     """Per volunteer: the root of its referent chain, the chain length, and whether it cycles.
 
     A link to a NULL or to an id that is no volunteer ends the chain; a chain
@@ -45,7 +45,8 @@ def referent_chain_roots(q: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = written_copy(state, "referent-chains")
     finished_before = state.filter("done").count()
-    for _ in range(max_rounds):
+    # Each round doubles the hops taken; once nobody reaches a root any more, the rest run in cycles.
+    while True:
         target = state.select(
             F.col("id").alias("_t"), F.col("ptr").alias("_tptr"),
             F.col("hops").alias("_thops"), F.col("done").alias("_tdone"),

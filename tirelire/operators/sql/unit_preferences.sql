@@ -3,7 +3,7 @@ WITH ident AS (
   SELECT r.request_id, p.uid AS puid,
     TRY_CAST(NULLIF(regexp_extract(p.ul_id, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS pul
   FROM lookup_requests r LEFT JOIN queteurs p ON p.uid = r.uid
-  WHERE r.endpoint = 'unit_prefs' AND r.uid IS NOT NULL
+  WHERE r.endpoint = 'unit_prefs'
 ),
 d AS (
   SELECT TRY_CAST(NULLIF(regexp_extract(ul_id, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS pul,

@@ -4,7 +4,7 @@ WITH ident AS (
     TRY_CAST(NULLIF(regexp_extract(p.ul_id, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS pul,
     TRY_CAST(NULLIF(regexp_extract(p.queteur_id, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS pq
   FROM lookup_requests r LEFT JOIN queteurs p ON p.uid = r.uid
-  WHERE r.endpoint = 'volunteer_details' AND r.uid IS NOT NULL
+  WHERE r.endpoint = 'volunteer_details'
 ),
 cand AS (
   SELECT q.*, u.name AS ul_name, u.latitude AS ul_latitude, u.longitude AS ul_longitude,

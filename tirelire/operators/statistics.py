@@ -91,7 +91,8 @@ def volunteer_stats_per_year(
     year) and the join with the volunteers then need no further shuffle.
     """
     used = sessions.is_counted()
-    per_point = tq.groupBy(
+    # Sessions of no volunteer have no row here, and their common NULL key would meet in one task.
+    per_point = tq.filter(F.col("queteur_id").isNotNull()).groupBy(
         "queteur_id", F.year("depart").alias("year"), "ul_id", "point_quete_id"
     ).agg(
         F.sum(F.when(used, money.amount_cents())).alias("_cents"),
@@ -144,9 +145,8 @@ def unit_stats_current_year(
     """
     year = as_of.year
     this_year = tq.filter(sessions.departs_in_year(year))
-    # One row per (unit, point, departure date) of the used sessions, then all of
-    # a unit's rows in one partition: the distinct points and dates are counted
-    # without another shuffle.
+    # One row per (unit, point, departure date) of the used sessions. Distinct points
+    # and dates are then counted by partial sums, never with a unit's rows in one task.
     per_point_day = this_year.filter(sessions.is_counted()).groupBy(
         "ul_id", "point_quete_id", F.to_date("depart").alias("_date")
     ).agg(
@@ -157,23 +157,16 @@ def unit_stats_current_year(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(F.struct("id", "queteur_id"), "id").alias("_first"),
     )
-    by_unit = per_point_day.repartition("ul_id")
-    # Each row is one distinct (point, date) of its unit: marking the first row of
-    # every point and of every date counts distinct values without a shuffle.
-    first_of_point = F.row_number().over(Window.partitionBy("ul_id", "point_quete_id").orderBy("_date")) == 1
-    first_of_date = F.row_number().over(Window.partitionBy("ul_id", "_date").orderBy("point_quete_id")) == 1
-    marked = by_unit.select("*", first_of_point.alias("_new_point"), first_of_date.alias("_new_date"))
     units_rows = (
-        marked.groupBy("ul_id")
+        per_point_day.groupBy("ul_id")
         .agg(
             money.from_hundredths(F.sum("_cents")).alias("amount"),
             money.from_hundredths(F.sum("_card_cents")).alias("amount_cb"),
             money.from_hundredths(F.sum("_centigrams")).alias("weight"),
             F.sum("_minutes").cast("bigint").alias("time_spent_in_minutes"),
             F.sum("_n").cast("bigint").alias("number_of_tronc_queteur"),
-            F.count_if(F.col("_new_point") & F.col("point_quete_id").isNotNull()).cast("bigint")
-            .alias("number_of_point_quete"),
-            F.count_if(F.col("_new_date")).cast("bigint").alias("number_of_calendar_days"),
+            F.count_distinct("point_quete_id").cast("bigint").alias("number_of_point_quete"),
+            F.count_distinct("_date").cast("bigint").alias("number_of_calendar_days"),
             F.min_by(F.col("_first.queteur_id"), F.col("_first.id")).alias("_day_volunteer"),
         )
         .withColumn("year", F.lit(year).cast("int"))

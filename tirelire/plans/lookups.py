@@ -27,9 +27,9 @@ def history_staleness(spark: SparkSession, location: str) -> DataFrame:
 
 
 def resolve_identities(spark: SparkSession, location: str) -> DataFrame:
-    """Every request's caller mapped to unit and volunteer ids."""
+    """The caller of every request that names one, mapped to unit and volunteer ids."""
     t = TableFolder(spark, location)
-    return J.resolve_identities(t.lookup_requests, t.queteurs)
+    return J.resolve_identities(t.lookup_requests.filter("uid IS NOT NULL"), t.queteurs)
 
 
 def volunteer_details(spark: SparkSession, location: str) -> DataFrame:

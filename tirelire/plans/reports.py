@@ -8,6 +8,7 @@ from tirelire.context import as_of, new_folder
 from tirelire.operators import checks as C
 from tirelire.operators.dashboard import unit_dashboard as dashboard
 from tirelire.operators import reports as Rp
+from tirelire.operators.duplicates import duplicate_volunteers as duplicates
 from tirelire.operators.referents import referent_chain_roots as chain_roots
 from tirelire.sources.tables import TableFolder
 
@@ -134,3 +135,8 @@ def unit_dashboard(spark: SparkSession, location: str) -> DataFrame:
     """One dashboard per unit: this year's totals against goal, leaderboard and preferences."""
     t = TableFolder(spark, location)
     return dashboard(t.ul, t.ul_prefs, t.tronc_queteur, t.queteur, t.point_quete, t.yearly_goal, as_of(spark))
+
+
+def duplicate_volunteers(spark: SparkSession, location: str) -> DataFrame:
+    """Volunteer records that belong to one person, across units."""
+    return duplicates(TableFolder(spark, location).queteur)

@@ -53,8 +53,12 @@ def decode_approvals(messages: DataFrame) -> DataFrame:
     ``queteur_id`` field is ignored. ``ul_id`` may be a number or text.
     """
     distinct = messages.dropDuplicates(["seq"])
-    body = F.try_to_binary(F.col("data"), F.lit("base64")).cast("string")
-    payload = F.try_parse_json(body)
+    body = F.try_validate_utf8(F.try_to_binary(F.col("data"), F.lit("base64")).cast("string"))
+    # Parsed as the only element of an array, so that nothing may follow the object.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    payload = F.when(
+        F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant")
+    )
     decoded = distinct.select("seq", payload.alias("_p"))
     fields = {}
     for name in ["id", "ul_id", "secteur", "registration_approved", "reject_reason", "queteur_registration_token"]:

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -242,59 +242,12 @@ class UnitTotalsStream:
 
 # ------------------------------------------------------------ read requests
 
-# Serving views get about this many rows per hash bucket, within these bounds.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    """The hash bucket, 0 to ``buckets - 1``, of a key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
-class ServingView:
-    """A table written once, partitioned by a hash bucket of ``key``.
-
-    The number of buckets follows the table's size (about ``ROWS_PER_BUCKET``
-    rows each). ``for_keys`` reads only the partitions of the buckets that given
-    keys fall in, so answering a small batch of requests touches a small part of
-    a large table. The bucket list sent to the driver has at most
-    ``MAX_BUCKETS`` integers.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, df: DataFrame, key: str):
-        rows = df.count()
-        self.buckets = min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET)))
-        # Range partitioning by (bucket, key) splits a large bucket over several
-        # tasks and keeps the number of files near tasks + buckets.
-        (
-            df.withColumn("_bucket", bucket_of(F.col(key), self.buckets))
-            .repartitionByRange("_bucket", key)
-            .write.partitionBy("_bucket")
-            .parquet(path)
-        )
-        self.df = spark.read.parquet(path)
-
-    def for_keys(self, keys: Column, source: DataFrame) -> DataFrame:
-        """The rows of the buckets the ``keys`` of ``source`` fall in."""
-        if self.buckets == 1:
-            return self.df.drop("_bucket")
-        wanted = source.select(bucket_of(keys, self.buckets).alias("b")).distinct().collect()
-        return self.df.filter(F.col("_bucket").isin([r[0] for r in wanted])).drop("_bucket")
-
 
 class LookupResponseStream:
     """Answers the app's read requests as they arrive: one JSON response per request.
 
-    With ``serving_views`` (the default, for a long-running stream of small
-    batches), the large inputs of the answers (profiles, volunteers, this
-    year's session history rows, open sessions) are written once as views
-    partitioned by a hash of their lookup key; each batch then reads only the
-    buckets its callers fall in instead of scanning whole tables. The views
-    show the tables as they were at the start; ``refresh`` rebuilds them.
-    Without them, each batch joins the current tables directly, which is the
-    better plan when few large batches drain a backlog. Unit-level tables are
-    always read as they are.
+    Every batch joins the tables as they are then, so changes show at once; only
+    the units' statistics are those given at the start.
 
     Each batch is split by endpoint and answered by the batch lookups; list
     answers (session history, prepared sessions) are gathered per request in
@@ -302,58 +255,19 @@ class LookupResponseStream:
     """
 
     def __init__(self, spark: SparkSession, root: str, tables, as_of: dt.datetime,
-                 unit_stats: DataFrame, serving_views: bool = True):
+                 unit_stats: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
         self.t = tables
         self.as_of = as_of
         self.unit_stats = unit_stats
-        self.serving_views = serving_views
-        self.views: dict[str, ServingView] | None = None
-        self._stats_stored = False
-
-    def refresh(self) -> None:
-        """Writes the serving views from the current tables."""
-        self._store_unit_stats()
-        t = self.t
-        base = f"{self.root}/_views/{M.uuid_text()}"
-        self.views = {
-            "profiles": ServingView(self.spark, f"{base}/profiles",
-                                    t.queteurs.select("uid", "ul_id", "queteur_id"), "uid"),
-            "volunteers": ServingView(self.spark, f"{base}/volunteers", t.queteur, "id"),
-            "history": ServingView(self.spark, f"{base}/history",
-                                   J.history_rows(t.tronc_queteur, t.queteur, t.point_quete, self.as_of),
-                                   "queteur_id"),
-            "prepared": ServingView(self.spark, f"{base}/prepared",
-                                    J.prepared_rows(t.tronc_queteur, t.queteur, t.point_quete), "queteur_id"),
-        }
-
-    def _store_unit_stats(self) -> None:
-        # One row per unit, written once rather than recomputed by every batch of
-        # a long-running stream; a one-pass drain computes it once anyway.
-        if self.serving_views and not self._stats_stored:
-            self.unit_stats = written_copy(self.unit_stats, "unit-stats")
-            self._stats_stored = True
 
     def answer(self, batch: DataFrame) -> DataFrame:
         """One response row per request of ``batch``: endpoint, status and JSON answer."""
         t = self.t
-        self._store_unit_stats()
-        if self.serving_views:
-            if self.views is None:
-                self.refresh()
-            views = self.views
-            profiles = views["profiles"].for_keys(F.col("uid"), batch.filter(F.col("uid").isNotNull()))
-            callers = J.resolve_identities(batch, profiles)
-            volunteer_ids = callers.filter(F.col("queteur_id").isNotNull())
-            volunteers = views["volunteers"].for_keys(F.col("queteur_id"), volunteer_ids)
-            history_rows = views["history"].for_keys(F.col("queteur_id"), volunteer_ids)
-            prepared_rows = views["prepared"].for_keys(F.col("queteur_id"), volunteer_ids)
-        else:
-            profiles = t.queteurs
-            volunteers = t.queteur
-            history_rows = J.history_rows(t.tronc_queteur, t.queteur, t.point_quete, self.as_of)
-            prepared_rows = J.prepared_rows(t.tronc_queteur, t.queteur, t.point_quete)
+        profiles, volunteers = t.queteurs, t.queteur
+        history_rows = J.history_rows(t.tronc_queteur, t.queteur, t.point_quete, self.as_of)
+        prepared_rows = J.prepared_rows(t.tronc_queteur, t.queteur, t.point_quete)
 
         def ident(endpoint: str) -> DataFrame:
             return J.resolve_identities(J.requests_for(batch, endpoint), profiles)
@@ -398,17 +312,10 @@ class LookupResponseStream:
         answered = parts[0]
         for p in parts[1:]:
             answered = answered.unionByName(p)
-        # Each branch answers every request of its endpoint that has a caller (the
-        # token lookup needs none); the rest are unknown endpoints or no caller.
         known = ["volunteer_details", "unit_by_token", "unit_prefs", "unit_stats", "session_history",
                  "prepared_sessions"]
-        unanswered = ~F.col("endpoint").isin(known) | (
-            F.col("uid").isNull() & (F.col("endpoint") != F.lit("unit_by_token"))
-        )
-        rest = batch.filter(F.coalesce(unanswered, F.lit(True))).select(
-            "request_id", "endpoint",
-            F.when(F.col("uid").isNull() & (F.col("endpoint") != "unit_by_token"), F.lit("no_profile"))
-            .otherwise(F.lit("unknown_endpoint")).alias("status"),
+        rest = batch.filter(F.coalesce(~F.col("endpoint").isin(known), F.lit(True))).select(
+            "request_id", "endpoint", F.lit("unknown_endpoint").alias("status"),
             F.lit(None).cast("string").alias("response"),
         )
         return answered.unionByName(rest)
@@ -420,8 +327,6 @@ class LookupResponseStream:
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
         """Starts the stream over ``source``, recording progress in ``checkpoint``."""
-        if self.serving_views and self.views is None:
-            self.refresh()
         stream = read_stream(self.spark, source, "lookup_requests", max_files)
         return _start(stream, self.handle, checkpoint, available_now)
 
