@@ -21,9 +21,9 @@ from tirelire.llm.words import rolling, word_hashes
 WINDOW_WORDS = 20
 
 # Text whose windows are sorted together before they are sent on.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Text per bucket, so that a bucket's hashes fit a worker's memory with room to spare.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 NO_ID = np.iinfo(np.int64).min
 
