@@ -128,7 +128,7 @@ def test_referent_chains_match_brute_force(spark):
 
 def test_quarantine_and_clean_cover_counted_sessions_once(spark, sf001):
     t = TableFolder(spark, sf001)
-    clean, quarantine = C.split_counted_sessions(t.tronc_queteur, t.point_quete)
+    clean, quarantine = C.split_counted_sessions(C.checked_sessions(t.tronc_queteur, t.point_quete))
     counted = t.tronc_queteur.filter((F.col("deleted") == F.lit(False)) & F.col("comptage").isNotNull())
     ids = clean.select("id").unionByName(quarantine.select("id"))
     assert ids.count() == counted.count() == ids.distinct().count()

@@ -7,7 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tirelire.sources.stores import SnapshotStore, patch_rows, replace_unit_rows
+from tirelire.context import STORES_SETTING
+from tirelire.plans import changes, lookups
+from tirelire.sources.schemas import QUETEUR_REGISTRATION
+from tirelire.sources.stores import SnapshotStore, patch_rows, read_if_stored, replace_unit_rows
 
 
 def test_failed_publish_keeps_the_previous_snapshot(spark):
@@ -37,3 +40,32 @@ def test_patches_may_set_null_and_never_insert(spark):
     patches = spark.createDataFrame([(1, None), (9, "z")], "id BIGINT, _new STRING").withColumn("_patched", F.lit(True))
     got = sorted(tuple(r) for r in patch_rows(target, patches, "id", {"v": F.col("_new")}).collect())
     assert got == [(1, None, "x"), (2, "b", "y")]
+
+
+def test_named_stores_last_between_runs(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="stores-")
+    spark.conf.set(STORES_SETTING, root)
+    try:
+        one = changes.register_volunteers(spark, sf0001).count()
+        assert changes.register_volunteers(spark, sf0001).count() == one
+        table = spark.read.schema(QUETEUR_REGISTRATION).parquet(f"{root}/registrations")
+        assert table.count() == 2 * one
+        store = SnapshotStore(spark, f"{root}/statistics/ul_stats_current_year")
+        changes.recompute_unit_statistics(spark, sf0001)
+        # A unit that is not enabled keeps its row, and lookups serve what is stored.
+        old = store.read().limit(1).withColumn("ul_id", F.lit(-1).cast("bigint"))
+        store.publish(store.read().withColumn("number_of_tronc_queteur", F.lit(77).cast("bigint")).unionByName(old))
+        answers = lookups.unit_stats_lookup(spark, sf0001).filter("status = 'ok'")
+        assert [r[0] for r in answers.select("number_of_tronc_queteur").distinct().collect()] == [77]
+        changes.recompute_unit_statistics(spark, sf0001)
+        assert store.read().filter("ul_id = -1").count() == 1
+        assert store.read().filter("number_of_tronc_queteur = 77 AND ul_id != -1").count() == 0
+    finally:
+        spark.conf.unset(STORES_SETTING)
+
+
+def test_only_a_missing_table_counts_as_not_stored(spark):
+    folder = tempfile.mkdtemp(prefix="unreadable-")
+    assert read_if_stored(spark, f"{folder}/none") is None
+    with pytest.raises(Exception):
+        read_if_stored(spark, f"nosuchscheme://{folder}")

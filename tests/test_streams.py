@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tirelire.context import DEFAULT_AS_OF
 from tirelire.operators import changes as M
 from tirelire.sources.messages import decode_approvals
+from tirelire.sources.stores import SnapshotStore
 from tirelire.sources.tables import TableFolder
 from tirelire.streaming import streams as T
 
@@ -41,13 +42,13 @@ def test_approval_stream_with_restart_equals_batch(spark, sf001):
     t = TableFolder(spark, sf001)
     work = tempfile.mkdtemp(prefix="approvals-")
     parts = _parts(t.approval_messages, "seq", 4)
-    stream = T.ApprovalStream(spark, f"{work}/store", t.queteurs)
+    stream = T.ApprovalStream(spark, f"{work}/store", t)
     _feed(parts, f"{work}/in", 0, 2)
     stream.start(f"{work}/in/part-*", f"{work}/ck", max_files=1).awaitTermination()
     _feed(parts, f"{work}/in", 2, 4)
     # a redelivered batch of old messages arrives again after the restart
     parts[0].write.parquet(f"{work}/in/part-900")
-    T.ApprovalStream(spark, f"{work}/store", t.queteurs).start(
+    T.ApprovalStream(spark, f"{work}/store", t).start(
         f"{work}/in/part-*", f"{work}/ck", max_files=1).awaitTermination()
     cols = M.APPROVED_PROFILE_COLUMNS
     batch = M.apply_approvals(t.queteurs, decode_approvals(t.approval_messages)).select(cols)
@@ -60,11 +61,11 @@ def test_departure_stream_with_restart_equals_batch(spark, sf001):
     t = TableFolder(spark, sf001)
     work = tempfile.mkdtemp(prefix="departures-")
     parts = _parts(t.tronc_updates, "seq", 5)
-    stream = T.DepartureStream(spark, f"{work}/store", t.tronc_queteur, t.queteurs)
+    stream = T.DepartureStream(spark, f"{work}/store", t)
     _feed(parts, f"{work}/in", 0, 3)
     stream.start(f"{work}/in/part-*", f"{work}/ck", max_files=2).awaitTermination()
     _feed(parts, f"{work}/in", 3, 5)
-    T.DepartureStream(spark, f"{work}/store", t.tronc_queteur, t.queteurs).start(
+    T.DepartureStream(spark, f"{work}/store", t).start(
         f"{work}/in/part-*", f"{work}/ck", max_files=2).awaitTermination()
     batch, _ = M.apply_departures_and_returns(t.tronc_queteur, t.tronc_updates, t.queteurs)
     _same(stream.sessions().select("id", "depart", "retour"), batch.select("id", "depart", "retour"))
@@ -113,8 +114,10 @@ def test_lookup_stream_answers_match_the_batch_lookups(spark, sf001):
     work = tempfile.mkdtemp(prefix="lookups-")
     parts = _parts(t.lookup_requests, "request_id", 3)
     stats = A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, DEFAULT_AS_OF)
+    store = SnapshotStore(spark, f"{work}/stats")
+    store.publish(stats)
     _feed(parts, f"{work}/in", 0, 3)
-    stream = T.LookupResponseStream(spark, f"{work}/out", t, DEFAULT_AS_OF, stats)
+    stream = T.LookupResponseStream(spark, f"{work}/out", t, DEFAULT_AS_OF, store)
     stream.start(f"{work}/in/part-*", f"{work}/ck", max_files=1).awaitTermination()
     responses = {r.request_id: r for r in stream.responses().collect()}
     assert len(responses) == t.lookup_requests.count()
@@ -183,3 +186,33 @@ def test_unit_totals_stream_with_a_processing_time_trigger(spark, sf001):
     finally:
         query.stop()
     _same(stream.current(), T.UnitTotalsStream.aggregate(t.tronc_queteur))
+
+
+def test_a_profile_added_while_the_stream_runs_gets_its_approval(spark, sf001):
+    t = TableFolder(spark, sf001)
+    work = tempfile.mkdtemp(prefix="late-profiles-")
+    decisions = M.apply_approvals(t.queteurs, decode_approvals(t.approval_messages))
+    late = F.pmod(F.xxhash64("uid"), F.lit(2)) == 0
+    t.queteurs.filter(~late).write.parquet(f"{work}/tables/queteurs.parquet")
+    parts = _parts(t.approval_messages, "seq", 2)
+    stream = T.ApprovalStream(spark, f"{work}/store", TableFolder(spark, f"{work}/tables"))
+    _feed(parts, f"{work}/in", 0, 1)
+    stream.start(f"{work}/in/part-*", f"{work}/ck").awaitTermination()
+    t.queteurs.filter(late).write.mode("append").parquet(f"{work}/tables/queteurs.parquet")
+    _feed(parts, f"{work}/in", 1, 2)
+    parts[0].write.parquet(f"{work}/in/part-900")  # the first messages delivered again
+    stream.start(f"{work}/in/part-*", f"{work}/ck").awaitTermination()
+    cols = M.APPROVED_PROFILE_COLUMNS
+    _same(stream.current_profiles().select(cols), decisions.select(cols))
+
+
+def test_a_new_checkpoint_on_the_same_store_loses_no_command(spark, sf001):
+    t = TableFolder(spark, sf001)
+    work = tempfile.mkdtemp(prefix="second-checkpoint-")
+    parts = _parts(t.tronc_updates, "seq", 2)
+    stream = T.DepartureStream(spark, f"{work}/store", t)
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{work}/in-{i}/part-0")
+        stream.start(f"{work}/in-{i}/part-*", f"{work}/ck-{i}").awaitTermination()
+    batch, _ = M.apply_departures_and_returns(t.tronc_queteur, t.tronc_updates, t.queteurs)
+    _same(stream.sessions().select("id", "depart", "retour"), batch.select("id", "depart", "retour"))

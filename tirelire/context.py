@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 AS_OF_SETTING = "spark.tirelire.asOf"
+STORES_SETTING = "spark.tirelire.stores"
 
 
 def as_of(spark: SparkSession, value: dt.datetime | None = None) -> dt.datetime:
@@ -50,6 +51,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_area(spark)}/tirelire/{name}-{uuid.uuid4().hex}"
 
 
+def store_folder(spark: SparkSession, name: str) -> str:
+    """Where the lasting table ``name`` is kept, the same folder in every run.
+
+    It lies below the folder that the ``spark.tirelire.stores`` setting names.
+    Without that setting each call gets a new folder, so a job starts afresh.
+    """
+    root = spark.conf.get(STORES_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else new_folder(spark, name)
+
+
 def written_copy(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the work area and read back.
 

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from tirelire.context import written_copy
 from tirelire.functions.durations import wall_clock
 from tirelire.functions.text import iso_utc_to_wall_clock, loose_id
-from tirelire.operators.joins import small
-from tirelire.operators.lookups import history_rows
+from tirelire.operators.lookups import eligible_volunteers, history_rows
 from tirelire.operators.profiles import history_freshness, history_size, identity_columns
 from tirelire.sources.schemas import HISTORY_ENTRY, QUETEUR_REGISTRATION
 from tirelire.sources.stores import patch_rows
@@ -76,13 +75,14 @@ def resolve_commands(commands: DataFrame, queteurs: DataFrame, tq: DataFrame) ->
     session table: their id range filters the scan, then a semi join on the ids.
     """
     callers = identity_columns(queteurs).withColumn("_profile", F.lit(True))
-    named = commands.select(F.col("tqId").alias("id")).distinct()
+    # Stored, so that Spark knows how small the list is and joins accordingly.
+    named = written_copy(commands.select(F.col("tqId").alias("id")).distinct(), "command-sessions")
     # The range of the named ids (two numbers) is pushed to the session scan:
     # session ids grow over time, so Parquet row-group statistics skip most of
     # the table when the commands name recent sessions.
     low, high = named.agg(F.min("id"), F.max("id")).first()
     in_range = F.col("id").between(low, high) if low is not None else F.lit(False)
-    owners = tq.filter(in_range).join(small(named), on="id", how="left_semi").select(
+    owners = tq.filter(in_range).join(named, on="id", how="left_semi").select(
         F.col("id").alias("tqId"), F.col("ul_id").alias("_s_ul"),
         F.col("queteur_id").alias("_s_q"), F.col("deleted").alias("_s_deleted"),
     )
@@ -125,7 +125,7 @@ def session_patches(winners: DataFrame) -> DataFrame:
 def apply_session_patches(tq: DataFrame, patches: DataFrame) -> DataFrame:
     """Sets ``depart`` and ``retour`` of the patched sessions; a NULL date clears the field."""
     return patch_rows(
-        tq, small(patches), "id",
+        tq, patches, "id",
         {
             "depart": F.when(F.col("_dseq").isNotNull(), F.col("_depart")).otherwise(F.col("depart")),
             "retour": F.when(F.col("_rseq").isNotNull(), F.col("_retour")).otherwise(F.col("retour")),
@@ -276,17 +276,6 @@ def approved_profile_view(queteurs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- id resync
 
 
-def syncable(q: DataFrame) -> DataFrame:
-    """Volunteers whose id may be copied into a profile: uid set, id above 0, a
-    membership number of at least one byte, and active."""
-    return q.filter(
-        F.col("firebase_uid").isNotNull()
-        & (F.col("id") > 0)
-        & (F.octet_length("nivol") >= 1)
-        & (F.col("active") == F.lit(True))
-    )
-
-
 def resync_volunteer_ids(queteurs: DataFrame, q: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Copies each eligible volunteer's id into the profile of its login uid.
 
@@ -294,7 +283,7 @@ def resync_volunteer_ids(queteurs: DataFrame, q: DataFrame) -> tuple[DataFrame,
     order wins, a NULL unit sorting first. No profile is created: eligible
     volunteers whose uid has no profile are reported as ``no_profile``.
     """
-    eligible = syncable(q)
+    eligible = eligible_volunteers(q)
     winners = eligible.groupBy(F.col("firebase_uid").alias("uid")).agg(
         F.max_by("id", F.struct("ul_id", "id")).alias("_id")
     ).withColumn("_patched", F.lit(True))
@@ -319,27 +308,26 @@ def refresh_history_snapshots(
     """
     updated = F.col("_updated")
     ids = queteurs.select(
-        "uid", loose_id(F.col("ul_id")).alias("_ul"), loose_id(F.col("queteur_id")).alias("_q"),
+        "uid", loose_id(F.col("ul_id")).alias("_ulid"), loose_id(F.col("queteur_id")).alias("_qid"),
         iso_utc_to_wall_clock(F.col("historiqueTQLastUpdate")).alias("_updated"),
         history_size().alias("_size"),
     )
     _, fresh = history_freshness(updated, F.col("_size"), as_of)
-    stale = ids.filter(~fresh).select("uid", "_ul", "_q")
-    entries = history_rows(tq, q, pq, as_of).select(
-        "queteur_id", "_volunteer_ul",
-        F.struct(*[f.name for f in HISTORY_ENTRY.fields]).alias("_entry"),
-    )
+    stale = ids.filter(~fresh).select("uid", "_ulid", "_qid").distinct()
+    entry = F.struct(*[f.name for f in HISTORY_ENTRY.fields])
     # One volunteer's sessions of one year: a small group per profile.
-    histories = (
-        stale.join(entries, (stale["_q"] == entries["queteur_id"]) & (stale["_ul"] == entries["_volunteer_ul"]), "left")
-        .groupBy("uid")
-        .agg(F.sort_array(F.collect_list("_entry"), asc=False).alias("_history"))
-        .withColumn("_patched", F.lit(True))
+    found = history_rows(stale, tq, q, pq, as_of).groupBy("uid").agg(
+        F.sort_array(F.collect_list(entry), asc=False).alias("_found")
+    )
+    entries = f"array<{HISTORY_ENTRY.simpleString()}>"
+    histories = stale.select("uid").distinct().join(found, on="uid", how="left").select(
+        "uid", F.coalesce(F.col("_found").cast(entries), F.array().cast(entries)).alias("_history"),
+        F.lit(True).alias("_patched"),
     )
     stamp = F.lit(as_of.strftime("%Y-%m-%dT%H:%M:%S.") + f"{as_of.microsecond // 1000:03d}Z")
     return patch_rows(
         queteurs, histories, "uid",
-        {"historiqueTQ": F.col("_history").cast(f"array<{HISTORY_ENTRY.simpleString()}>"),
+        {"historiqueTQ": F.col("_history"),
          "historiqueTQLastUpdate": stamp},
     )
 

@@ -17,30 +17,34 @@ from tirelire.operators.lookups import settings_tokens
 def session_quality_report(tq: DataFrame, q: DataFrame, pq: DataFrame) -> DataFrame:
     """Per unit and kind of problem, the number of live sessions showing it.
 
-    A session may show several problems. Point and volunteer existence come
-    from joins against their id columns (shuffle joins: both tables grow).
+    A session may show several problems. Sessions are first counted per unit,
+    volunteer and point, so that a busy or missing one is a single row in the
+    joins that look for it.
     """
     points = pq.select(F.col("id").alias("point_quete_id"), F.lit(True).alias("_point"))
     owners = q.select(F.col("id").alias("queteur_id"), F.lit(True).alias("_volunteer"),
                       F.col("ul_id").alias("_volunteer_ul"))
-    live = tq.filter(sessions.is_live()).select(
-        "ul_id", "queteur_id", "point_quete_id", "depart", "retour", "comptage",
-        money.amount_cents().alias("_amount"),
-    )
-    checked = live.join(points, on="point_quete_id", how="left").join(owners, on="queteur_id", how="left")
-    issues = {
+    of_session = {
         "counted_without_depart": F.col("comptage").isNotNull() & F.col("depart").isNull(),
         "return_before_depart": F.col("retour") < F.col("depart"),
         "over_12_hours": F.col("retour") > F.col("depart") + F.make_dt_interval(hours=F.lit(12)),
+        "null_amount_when_counted": F.col("comptage").isNotNull() & money.amount_cents().isNull(),
+    }
+    of_links = {
         "missing_point": F.col("_point").isNull(),
         "unknown_volunteer": F.col("_volunteer").isNull(),
         "unit_differs_from_volunteer": F.col("_volunteer").isNotNull()
         & ~F.col("_volunteer_ul").eqNullSafe(F.col("ul_id")),
-        "null_amount_when_counted": F.col("comptage").isNotNull() & F.col("_amount").isNull(),
     }
-    labels = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in issues.items()])
-    exploded = checked.select("ul_id", F.explode(F.array_compact(labels)).alias("issue"))
-    return exploded.groupBy("ul_id", "issue").agg(F.count(F.lit(1)).alias("sessions"))
+    counted = tq.filter(sessions.is_live()).groupBy("ul_id", "queteur_id", "point_quete_id").agg(
+        F.count(F.lit(1)).alias("_all"), *[F.count_if(found).alias(name) for name, found in of_session.items()]
+    )
+    checked = counted.join(points, on="point_quete_id", how="left").join(owners, on="queteur_id", how="left")
+    per_unit = checked.groupBy("ul_id").agg(
+        *[F.sum(name).alias(name) for name in of_session],
+        *[F.sum(F.when(found, F.col("_all")).otherwise(0)).alias(name) for name, found in of_links.items()],
+    )
+    return per_unit.unpivot("ul_id", [*of_session, *of_links], "issue", "sessions").filter("sessions > 0")
 
 
 def quarantine_reason(points_known: str = "_point"):
@@ -53,21 +57,24 @@ def quarantine_reason(points_known: str = "_point"):
     )
 
 
-def split_counted_sessions(tq: DataFrame, pq: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) of the live counted sessions.
+def checked_sessions(tq: DataFrame, pq: DataFrame) -> DataFrame:
+    """The live counted sessions with ``reason``, the first failed rule, NULL for clean ones."""
+    points = pq.select(F.col("id").alias("point_quete_id"), F.lit(True).alias("_point")).distinct()
+    return tq.filter(sessions.is_counted()).join(points, on="point_quete_id", how="left").select(
+        *tq.columns, quarantine_reason().alias("reason")
+    )
+
+
+def split_counted_sessions(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of ``checked_sessions``.
 
     Each checked session lands in exactly one of them: the clean table keeps
     all session columns unchanged, the quarantine gives id, unit and reason.
     """
-    points = pq.select(F.col("id").alias("point_quete_id"), F.lit(True).alias("_point")).distinct()
-    checked = tq.filter(sessions.is_counted()).join(points, on="point_quete_id", how="left").withColumn(
-        "_reason", quarantine_reason()
-    )
-    clean = checked.filter(F.col("_reason").isNull()).select(*tq.columns)
-    quarantine = checked.filter(F.col("_reason").isNotNull()).select(
-        "id", "ul_id", F.col("_reason").alias("reason")
+    return (
+        checked.filter("reason IS NULL").drop("reason"),
+        checked.filter("reason IS NOT NULL").select("id", "ul_id", "reason"),
     )
-    return clean, quarantine
 
 
 def goal_conflicts(yearly_goal: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from tirelire.functions import money
 from tirelire.functions.durations import hours_between
 from tirelire.functions.text import loose_id, token_is_valid
 from tirelire.operators import sessions
-from tirelire.operators.joins import small
 from tirelire.operators.ordering import with_position
 from tirelire.operators.profiles import identity_columns
 
@@ -46,17 +45,18 @@ def _detail(status_ok, value):
     return F.when(status_ok, value)
 
 
-def resolve_identities(requests: DataFrame, queteurs: DataFrame) -> DataFrame:
+def resolve_identities(requests: DataFrame, queteurs: DataFrame, *kept: str) -> DataFrame:
     """Each request's caller ``uid`` mapped to unit and volunteer ids through the profiles.
 
-    A request without a ``uid`` has no profile either.
+    A request without a ``uid`` has no profile either. ``kept`` names further
+    request columns to carry along.
     """
     ids = identity_columns(queteurs).withColumn("_found", F.lit(True))
     joined = requests.join(ids, on="uid", how="left")
     return joined.select(
         "request_id", "uid",
         F.when(F.col("_found"), F.lit("ok")).otherwise(F.lit("no_profile")).alias("status"),
-        "ul_id", "queteur_id",
+        "ul_id", "queteur_id", *kept,
     )
 
 
@@ -156,7 +156,7 @@ def unit_stats_lookup(identities: DataFrame, unit_stats: DataFrame) -> DataFrame
     per_unit = unit_stats.groupBy("ul_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.any_value(F.struct(*stat_cols)).alias("_row")
     )
-    joined = identities.join(small(per_unit), on="ul_id", how="left")
+    joined = identities.join(per_unit, on="ul_id", how="left")
     ok = (F.col("status") == "ok") & (F.col("_rows") == 1)
     status = F.when(F.col("status") != "ok", F.col("status")).when(ok, F.lit("ok")).otherwise(F.lit("not_found"))
     return joined.select(
@@ -166,17 +166,34 @@ def unit_stats_lookup(identities: DataFrame, unit_stats: DataFrame) -> DataFrame
     )
 
 
-def history_rows(tq: DataFrame, q: DataFrame, pq: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """This year's live counted sessions with a known point, their volunteer's unit
-    (``_volunteer_ul``), point name, amount, weight and hours: what a history shows."""
+def _callers(identities: DataFrame) -> DataFrame:
+    return identities.filter(F.col("status") == "ok").select(
+        "request_id", "uid", F.col("queteur_id").alias("_qid"), F.col("ul_id").alias("_ulid")
+    )
+
+
+def history_rows(
+    callers: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame, as_of: dt.datetime
+) -> DataFrame:
+    """What a history shows of the volunteers that ``callers`` names: this year's live
+    counted sessions with a known point, beside the callers' other columns.
+
+    ``callers`` has the volunteer's id in ``_qid`` and unit in ``_ulid``; nothing is
+    found when the volunteer belongs to another unit. The joins start from the
+    callers, so only their sessions meet the points.
+    """
+    owners = q.select(F.col("id").alias("_owner"), F.col("ul_id").alias("_owner_ul"))
+    known = callers.join(
+        owners, (F.col("_qid") == F.col("_owner")) & (F.col("_ulid") == F.col("_owner_ul")), "inner"
+    ).drop("_owner", "_owner_ul", "_ulid")
     counted = tq.filter(sessions.is_counted() & sessions.departs_in_year(as_of.year))
     points = pq.select(F.col("id").alias("point_quete_id"), F.col("name").alias("point_quete"))
-    owners = q.select(F.col("id").alias("queteur_id"), F.col("ul_id").alias("_volunteer_ul"))
     return (
-        counted.join(points, on="point_quete_id", how="inner")
-        .join(owners, on="queteur_id", how="inner")
+        known.join(counted, F.col("_qid") == F.col("queteur_id"), "inner")
+        .join(points, on="point_quete_id", how="inner")
         .select(
-            "id", "queteur_id", "_volunteer_ul", "point_quete_id", "point_quete", "tronc_id",
+            *[c for c in known.columns if c != "_qid"],
+            "id", "point_quete_id", "point_quete", "tronc_id",
             "depart_theorique", "depart", "retour", "comptage",
             money.amount().alias("amount"), money.weight().alias("weight"),
             hours_between("depart", "retour").alias("time_spent_in_hours"),
@@ -185,25 +202,6 @@ def history_rows(tq: DataFrame, q: DataFrame, pq: DataFrame, as_of: dt.datetime)
     )
 
 
-def history_for(identities: DataFrame, rows: DataFrame) -> DataFrame:
-    """The history rows of each caller whose volunteer belongs to the caller's unit,
-    numbered by descending session id."""
-    callers = identities.filter(F.col("status") == "ok").select(
-        "request_id", "uid", F.col("queteur_id").alias("_qid"), F.col("ul_id").alias("_ulid")
-    )
-    joined = callers.join(
-        rows, (callers["_qid"] == rows["queteur_id"]) & (callers["_ulid"] == rows["_volunteer_ul"]), "inner"
-    )
-    # A request's rows are one volunteer's sessions of one year: a small group.
-    newest_first = Window.partitionBy("request_id").orderBy(F.col("id").desc())
-    return joined.select(
-        "request_id", "uid", "id", "point_quete_id", "point_quete", "tronc_id",
-        "depart_theorique", "depart", "retour", "comptage", "amount", "weight",
-        "time_spent_in_hours", "don_creditcard", "don_cheque",
-        F.row_number().over(newest_first).cast("int").alias("position"),
-    )
-
-
 def session_history(
     identities: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
@@ -212,49 +210,39 @@ def session_history(
     The volunteer's unit must be the caller's unit (the session's own unit does
     not matter); sessions whose point is unknown are dropped.
     """
-    return history_for(identities, history_rows(tq, q, pq, as_of))
+    # A request's rows are one volunteer's sessions of one year: a small group.
+    newest_first = Window.partitionBy("request_id").orderBy(F.col("id").desc())
+    return history_rows(_callers(identities), tq, q, pq, as_of).withColumn(
+        "position", F.row_number().over(newest_first).cast("int")
+    )
 
 
 PREPARED_POINT_COLUMNS = ["name", "latitude", "longitude", "address", "postal_code", "city", "advice", "localization"]
 
 
-def prepared_rows(tq: DataFrame, q: DataFrame, pq: DataFrame) -> DataFrame:
-    """Open sessions of active volunteers with their point's details."""
-    active = q.filter(F.col("active") == F.lit(True)).select(F.col("id").alias("queteur_id"))
+def prepared_sessions(identities: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame) -> DataFrame:
+    """Each caller's planned sessions not yet both departed and returned, with point details.
+
+    The session's own unit must be the caller's, and the volunteer must be active.
+    Only the callers' sessions meet the points, whose advice texts are long.
+    """
+    active = q.filter(F.col("active") == F.lit(True)).select(F.col("id").alias("_qid"))
+    callers = _callers(identities).join(active, on="_qid", how="left_semi")
+    planned = tq.filter(sessions.is_open()).select(
+        F.col("id").alias("tronc_queteur_id"), "ul_id", "queteur_id", "point_quete_id", "tronc_id",
+        "depart_theorique", "depart",
+    )
     points = pq.select(F.col("id").alias("point_quete_id"), *PREPARED_POINT_COLUMNS)
     return (
-        tq.filter(sessions.is_open())
-        .join(active, on="queteur_id", how="left_semi")
+        callers.join(planned, (F.col("_qid") == F.col("queteur_id")) & (F.col("_ulid") == F.col("ul_id")), "inner")
         .join(points, on="point_quete_id", how="inner")
         .select(
-            F.col("id").alias("tronc_queteur_id"), "ul_id", "queteur_id", "point_quete_id", "tronc_id",
+            "request_id", "uid", "tronc_queteur_id", "queteur_id", "point_quete_id", "tronc_id",
             "depart_theorique", "depart", *PREPARED_POINT_COLUMNS,
         )
     )
 
 
-def prepared_for(identities: DataFrame, rows: DataFrame) -> DataFrame:
-    """The open sessions of each caller's own unit and volunteer id."""
-    callers = identities.filter(F.col("status") == "ok").select(
-        "request_id", "uid", F.col("queteur_id").alias("_qid"), F.col("ul_id").alias("_ulid")
-    )
-    joined = callers.join(
-        rows, (callers["_qid"] == rows["queteur_id"]) & (callers["_ulid"] == rows["ul_id"]), "inner"
-    )
-    return joined.select(
-        "request_id", "uid", "tronc_queteur_id", "queteur_id", "point_quete_id", "tronc_id",
-        "depart_theorique", "depart", *PREPARED_POINT_COLUMNS,
-    )
-
-
-def prepared_sessions(identities: DataFrame, tq: DataFrame, q: DataFrame, pq: DataFrame) -> DataFrame:
-    """Each caller's planned sessions not yet both departed and returned, with point details.
-
-    The session's own unit must be the caller's, and the volunteer must be active.
-    """
-    return prepared_for(identities, prepared_rows(tq, q, pq))
-
-
 UL_COLUMNS = [
     "id", "name", "phone", "address", "postal_code", "city", "email", "latitude", "longitude",
     "external_id", "id_structure_rattachement", "date_demarrage_activite", "date_demarrage_rcq",
@@ -274,18 +262,20 @@ def enabled_units(ul: DataFrame) -> DataFrame:
     return enabled.withColumn("position", F.row_number().over(oldest_first).cast("int"))
 
 
-def syncable_volunteers(q: DataFrame) -> DataFrame:
-    """Volunteers whose id may be copied into their app profile, by unit then id.
-
-    Eligible: a login uid, an id above 0, a membership number of at least one
-    byte (a single space counts) and active.
-    """
-    eligible = q.filter(
+def eligible_volunteers(q: DataFrame) -> DataFrame:
+    """Volunteers whose id may be copied into their app profile: a login uid, an id above
+    0, a membership number of at least one byte (a single space counts) and active."""
+    return q.filter(
         F.col("firebase_uid").isNotNull()
         & (F.col("id") > 0)
         & (F.octet_length("nivol") >= 1)
         & (F.col("active") == F.lit(True))
-    ).select("id", "ul_id", "nivol", "firebase_uid")
+    )
+
+
+def syncable_volunteers(q: DataFrame) -> DataFrame:
+    """The eligible volunteers, numbered by unit then id."""
     return with_position(
-        eligible, [], [F.col("ul_id").asc_nulls_first(), F.col("id").asc()], dtype="bigint"
+        eligible_volunteers(q).select("id", "ul_id", "nivol", "firebase_uid"),
+        [], [F.col("ul_id").asc_nulls_first(), F.col("id").asc()], dtype="bigint",
     )

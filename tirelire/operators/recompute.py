@@ -21,6 +21,10 @@ VOLUNTEER_KIND = "queteurStats"
 UNIT_KIND = "ULStats"
 KINDS = (VOLUNTEER_KIND, UNIT_KIND)
 
+# Names of the stored tables.
+VOLUNTEER_STORE = "ul_queteur_stats_per_year"
+UNIT_STORE = "ul_stats_current_year"
+
 
 def enabled_unit_ids(ul: DataFrame) -> DataFrame:
     """Ids of the units with a start date; a date in the future counts."""
@@ -55,11 +59,3 @@ def recompute_statistics(
         new = rows if current is None else replace_unit_rows(current, rows, units)
         versions[kind] = store.publish(new)
     return versions
-
-
-def stats_document(stats: DataFrame) -> DataFrame:
-    """Each statistics row with its JSON document; NULL fields are kept as JSON null."""
-    return stats.select(
-        "ul_id", "queteur_id", "year",
-        F.to_json(F.struct(*stats.columns), {"ignoreNullFields": "false"}).alias("document"),
-    )

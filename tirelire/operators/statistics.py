@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tirelire.context import written_copy
 from tirelire.functions import durations, money
 from tirelire.operators import sessions
-from tirelire.operators.joins import small
 from tirelire.operators.ordering import with_position
 from tirelire.sources.schemas import TOTAL
 
@@ -59,7 +59,8 @@ def with_year_objective(stats: DataFrame, yearly_goal: DataFrame) -> DataFrame:
 
 def with_total_points(stats: DataFrame, pq: DataFrame) -> DataFrame:
     """Adds ``total_number_of_point_quete``: all the unit's points, used or not; 0 if none."""
-    counts = small(pq.groupBy("ul_id").agg(F.count(F.lit(1)).alias("_points")))
+    # Stored, so that Spark sizes one row per unit and not the whole point table.
+    counts = written_copy(pq.groupBy("ul_id").agg(F.count(F.lit(1)).alias("_points")), "unit-points")
     return stats.join(counts, on="ul_id", how="left").withColumn(
         "total_number_of_point_quete", F.coalesce(F.col("_points"), F.lit(0)).cast("bigint")
     ).drop("_points")

@@ -1,8 +1,9 @@
 """Jobs that change tables: approvals, registrations, departures and returns,
 id resync, history refresh and the scheduled statistics rebuild.
 
-Each job writes its new tables to fresh folders under the session's work area
-(``spark.checkpoint.dir``) and returns what was stored, read back.
+Each job stores its new tables and returns what was stored, read back. The tables
+have fixed names below the folder that ``spark.tirelire.stores`` names, where the
+next run continues from them; without that setting every run starts from new ones.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tirelire.context import as_of, new_folder, written_copy
+from tirelire.context import as_of, new_folder, store_folder, written_copy
 from tirelire.operators import changes as M
 from tirelire.operators import recompute as R
 from tirelire.operators import statistics as A
 from tirelire.operators.profiles import read_profiles
 from tirelire.sources.messages import decode_approvals, decoded_once
 from tirelire.sources.schemas import QUETEURS, TRONC_QUETEUR
-from tirelire.sources.stores import SnapshotStore, export_documents
+from tirelire.sources.stores import SnapshotStore, append_rows, export_documents
 from tirelire.sources.tables import TableFolder
 
 
@@ -39,25 +40,25 @@ def apply_registration_approvals(spark: SparkSession, location: str) -> DataFram
     t = TableFolder(spark, location)
     decisions = decoded_once(t.approval_messages)
     matches = written_copy(M.token_matches(t.queteurs, decisions), "token-matches")
-    store = SnapshotStore(spark, new_folder(spark, "profiles"), QUETEURS)
+    store = SnapshotStore(spark, store_folder(spark, "profiles"), QUETEURS)
     store.publish(M.apply_approvals(t.queteurs, decisions, matches))
-    M.approval_outcomes(decisions, t.queteurs, matches).write.parquet(new_folder(spark, "approval-outcomes"))
+    append_rows(M.approval_outcomes(decisions, t.queteurs, matches), store_folder(spark, "approval-outcomes"))
     return M.approved_profile_view(store.read())
 
 
 def register_volunteers(spark: SparkSession, location: str) -> DataFrame:
     """Registration requests stored with new tokens, returned as stored."""
     rows = M.registration_rows(TableFolder(spark, location).registration_requests, as_of(spark))
-    return M.store_registrations(rows, new_folder(spark, "registrations"), uuid.uuid4().hex)
+    return M.store_registrations(rows, store_folder(spark, "registrations"), uuid.uuid4().hex)
 
 
 def apply_departures_and_returns(spark: SparkSession, location: str) -> DataFrame:
     """Sessions after the app's departure and return commands; table and outcomes stored."""
     t = TableFolder(spark, location)
     updated, outcomes = M.apply_departures_and_returns(t.tronc_queteur, t.tronc_updates, t.queteurs)
-    store = SnapshotStore(spark, new_folder(spark, "sessions"), TRONC_QUETEUR)
+    store = SnapshotStore(spark, store_folder(spark, "sessions"), TRONC_QUETEUR)
     store.publish(updated)
-    outcomes.write.parquet(new_folder(spark, "command-outcomes"))
+    append_rows(outcomes, store_folder(spark, "command-outcomes"))
     return store.read()
 
 
@@ -71,9 +72,9 @@ def resync_volunteer_ids(spark: SparkSession, location: str) -> DataFrame:
     """Profiles after copying eligible volunteers' ids; table and no-profile report stored."""
     t = TableFolder(spark, location)
     patched, missing = M.resync_volunteer_ids(t.queteurs, t.queteur)
-    store = SnapshotStore(spark, new_folder(spark, "profiles"), QUETEURS)
+    store = SnapshotStore(spark, store_folder(spark, "profiles"), QUETEURS)
     store.publish(patched)
-    missing.write.parquet(new_folder(spark, "resync-no-profile"))
+    append_rows(missing, store_folder(spark, "resync-no-profile"))
     return read_profiles(store.read()).select("uid", "ul_id", "queteur_id")
 
 
@@ -81,21 +82,21 @@ def refresh_history_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """Profiles after rebuilding the stale cached histories; the table is stored."""
     t = TableFolder(spark, location)
     refreshed = M.refresh_history_snapshots(t.queteurs, t.tronc_queteur, t.queteur, t.point_quete, as_of(spark))
-    store = SnapshotStore(spark, new_folder(spark, "profiles"), QUETEURS)
+    store = SnapshotStore(spark, store_folder(spark, "profiles"), QUETEURS)
     store.publish(refreshed)
     return read_profiles(store.read()).select("uid", "history_size", "history_updated")
 
 
 def recompute_unit_statistics(spark: SparkSession, location: str) -> DataFrame:
-    """Scheduled rebuild of both statistics stores for the enabled units, from empty stores.
+    """Scheduled rebuild of both statistics stores for the enabled units.
 
-    Returns the volunteer-year store after the run.
+    Other units keep the rows they had in the stores. Returns the volunteer-year store after the run.
     """
     t = TableFolder(spark, location)
-    root = new_folder(spark, "statistics")
+    root = store_folder(spark, "statistics")
     stores = {
-        R.VOLUNTEER_KIND: SnapshotStore(spark, f"{root}/ul_queteur_stats_per_year"),
-        R.UNIT_KIND: SnapshotStore(spark, f"{root}/ul_stats_current_year"),
+        R.VOLUNTEER_KIND: SnapshotStore(spark, f"{root}/{R.VOLUNTEER_STORE}"),
+        R.UNIT_KIND: SnapshotStore(spark, f"{root}/{R.UNIT_STORE}"),
     }
     R.recompute_statistics(t.tronc_queteur, t.queteur, t.point_quete, t.yearly_goal, t.ul, stores, as_of(spark))
     return stores[R.VOLUNTEER_KIND].read()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tirelire.context import as_of, written_copy
+from tirelire.context import as_of, store_folder, written_copy
 from tirelire.operators import lookups as J
 from tirelire.operators import profiles as Pr
 from tirelire.operators import sessions as S
 from tirelire.operators import statistics as A
+from tirelire.operators.recompute import UNIT_STORE
+from tirelire.sources.stores import SnapshotStore
 from tirelire.sources.tables import TableFolder
 
 
@@ -57,11 +59,18 @@ def unit_preferences(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unit_stats_lookup(spark: SparkSession, location: str) -> DataFrame:
-    """Each caller's unit row of the current-year statistics."""
+    """Each caller's unit row of the current-year statistics.
+
+    They are those that the scheduled rebuild stored; only when there are none
+    are they computed here.
+    """
     t = TableFolder(spark, location)
-    # The statistics are served from a stored copy (one row per unit), written once.
-    stats = A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, as_of(spark))
-    return J.unit_stats_lookup(_identities(t, "unit_stats"), written_copy(stats, "unit-stats"))
+    stats = SnapshotStore(spark, f"{store_folder(spark, 'statistics')}/{UNIT_STORE}").read()
+    if stats is None:
+        stats = written_copy(
+            A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, as_of(spark)), "unit-stats"
+        )
+    return J.unit_stats_lookup(_identities(t, "unit_stats"), stats)
 
 
 def session_history(spark: SparkSession, location: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tirelire.context import as_of, new_folder
+from tirelire.context import as_of, store_folder
 from tirelire.operators import checks as C
 from tirelire.operators.dashboard import unit_dashboard as dashboard
 from tirelire.operators import reports as Rp
 from tirelire.operators.duplicates import duplicate_volunteers as duplicates
 from tirelire.operators.referents import referent_chain_roots as chain_roots
+from tirelire.sources.stores import SnapshotStore
 from tirelire.sources.tables import TableFolder
 
 
@@ -83,14 +84,12 @@ def session_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_invalid_sessions(spark: SparkSession, location: str) -> DataFrame:
-    """Counted sessions split into clean and quarantined ones; both are stored and the
-    quarantine is returned."""
+    """Counted sessions that fail a check, with the reason. All checked sessions are stored
+    in one table, ``checked-sessions``, where clean ones have no reason."""
     t = TableFolder(spark, location)
-    clean, quarantine = C.split_counted_sessions(t.tronc_queteur, t.point_quete)
-    root = new_folder(spark, "counted-sessions")
-    clean.write.parquet(f"{root}/clean")
-    quarantine.write.parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    store = SnapshotStore(spark, store_folder(spark, "checked-sessions"))
+    store.publish(C.checked_sessions(t.tronc_queteur, t.point_quete))
+    return C.split_counted_sessions(store.read())[1]
 
 
 def goal_conflicts(spark: SparkSession, location: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tirelire.context import as_of, new_folder
 from tirelire.operators import changes as M
 from tirelire.operators import statistics as A
+from tirelire.sources.stores import SnapshotStore
 from tirelire.sources.tables import TableFolder, table_path
 from tirelire.streaming import streams as T
 
@@ -27,7 +28,7 @@ def stream_registration_approvals(spark: SparkSession, location: str) -> DataFra
     """Profiles after streaming every approval message through the approval job."""
     t = TableFolder(spark, location)
     root = new_folder(spark, "approval-stream")
-    stream = T.ApprovalStream(spark, root, t.queteurs)
+    stream = T.ApprovalStream(spark, root, t)
     stream.start(_source(location, "approval_messages"), f"{root}/checkpoint").awaitTermination()
     return M.approved_profile_view(stream.current_profiles())
 
@@ -44,7 +45,7 @@ def stream_departures_and_returns(spark: SparkSession, location: str) -> DataFra
     """Departure and return times of every session after streaming the app's commands."""
     t = TableFolder(spark, location)
     root = new_folder(spark, "departure-stream")
-    stream = T.DepartureStream(spark, root, t.tronc_queteur, t.queteurs)
+    stream = T.DepartureStream(spark, root, t)
     stream.start(_source(location, "tronc_updates"), f"{root}/checkpoint").awaitTermination()
     return stream.sessions().select("id", "depart", "retour")
 
@@ -61,7 +62,8 @@ def stream_lookup_responses(spark: SparkSession, location: str) -> DataFrame:
     """One JSON response per read request, answered as the requests stream in."""
     t = TableFolder(spark, location)
     root = new_folder(spark, "lookup-stream")
-    stats = A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, as_of(spark))
+    stats = SnapshotStore(spark, f"{root}/unit-stats")
+    stats.publish(A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, as_of(spark)))
     stream = T.LookupResponseStream(spark, f"{root}/responses", t, as_of(spark), stats)
     stream.start(_source(location, "lookup_requests"), f"{root}/checkpoint").awaitTermination()
     return stream.responses()

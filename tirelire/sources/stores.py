@@ -16,9 +16,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+POINTER_SCHEMA = "version BIGINT, path STRING, tag STRING"
 
 
-POINTER_SCHEMA = "version BIGINT, path STRING, tag STRING"
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was stored there yet.
+
+    Any other failure to read it is raised: a table that cannot be read now
+    must not be taken for an empty one and replaced.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class SnapshotStore:
@@ -34,10 +47,7 @@ class SnapshotStore:
         return f"{self.root}/_versions"
 
     def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(POINTER_SCHEMA).parquet(self._pointer)
-        except AnalysisException:
-            return None
+        return read_if_stored(self.spark, self._pointer, POINTER_SCHEMA)
 
     def latest(self) -> tuple[int, str] | None:
         """(version, folder) of the newest published snapshot, if any."""

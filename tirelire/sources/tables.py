@@ -48,7 +48,7 @@ def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a document collection exported as JSON lines.
 
     Fields absent from a document come back NULL; loosely typed ids stay text
-    until ``tirelire.functions.ids.loose_id`` converts them.
+    until ``tirelire.functions.text.loose_id`` converts them.
     """
     return spark.read.schema(TABLES[name]).json(path)
 

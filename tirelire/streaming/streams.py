@@ -2,9 +2,10 @@
 the app's read requests.
 
 ``foreachBatch`` runs on the driver but only builds DataFrame plans; the rows
-stay on the executors. A micro-batch may be replayed after a failure, so every
-batch either records its batch id with what it published and is skipped when
-seen again, or overwrites a folder of its own with the same content.
+stay on the executors. Every batch reads the other tables as they are then. A
+batch may be replayed after a failure, and a stream may start over with a new
+checkpoint, so batches only append, and readers merge what was appended by key:
+a row that was stored twice changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,9 +25,10 @@ from tirelire.operators import lookups as J
 from tirelire.operators import sessions
 from tirelire.sources.messages import decoded_once
 from tirelire.sources.schemas import QUETEUR_REGISTRATION, TABLES
-from tirelire.sources.stores import SnapshotStore
+from tirelire.sources.stores import SnapshotStore, append_rows, read_if_stored
+from tirelire.sources.tables import TableFolder
 
-WINNERS_SCHEMA = "tqId BIGINT, field STRING, seq BIGINT, date TIMESTAMP_NTZ"
+COMMAND_SCHEMA = "seq BIGINT, tqId BIGINT, date TIMESTAMP_NTZ, field STRING, status STRING"
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -47,14 +48,9 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+def _stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    stored = read_if_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 # ----------------------------------------------------------------- approvals
@@ -64,38 +60,30 @@ DECISION_SCHEMA = (
     "uid STRING, seq BIGINT, registration_approved BOOLEAN, reject_reason STRING, "
     "queteur_id BIGINT, ul_id BIGINT, secteur INT"
 )
+OUTCOME_SCHEMA = "seq BIGINT, status STRING, matched_uids ARRAY<STRING>"
 
 
 class ApprovalStream:
     """Applies approval messages to the profiles as they arrive.
 
-    The profile table is the base profiles overlaid with a table of winning
-    decisions per profile. Each batch matches its decisions against the base
-    tokens (approvals never change tokens), merges them into the winners (the
-    higher ``seq`` stays) and publishes the winners tagged with the batch id;
-    outcomes go to a folder per batch. A batch costs work in proportion to its
-    messages, not to the number of profiles.
+    Each batch matches its messages against the profiles as they are then and
+    appends its outcomes and winning decisions under ``root``. The profile
+    table is the current profiles overlaid with the decision of the highest
+    ``seq`` per profile. A batch writes in proportion to its messages.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, tables: TableFolder):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base = base
-        self.winners = SnapshotStore(spark, f"{self.root}/winners", DECISION_SCHEMA)
+        self.tables = tables
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
-        if self.winners.has_tag(str(batch_id)):
-            return
+        """Processes one micro-batch; safe to run again."""
+        profiles = self.tables.queteurs
         decisions = decoded_once(batch)
-        matches = written_copy(M.token_matches(self.base, decisions), "token-matches")
-        M.approval_outcomes(decisions, self.base, matches).write.mode("overwrite").parquet(
-            f"{self.root}/outcomes/batch={batch_id}"
-        )
-        fresh = M.winning_decisions(self.base, decisions, matches)
-        current = self.winners.read()
-        merged = fresh if current is None else M.merge_decisions(current.unionByName(fresh))
-        self.winners.publish(merged, tag=str(batch_id))
+        matches = written_copy(M.token_matches(profiles, decisions), "token-matches")
+        append_rows(M.approval_outcomes(decisions, profiles, matches), f"{self.root}/outcomes")
+        append_rows(M.winning_decisions(profiles, decisions, matches), f"{self.root}/decisions")
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -104,13 +92,16 @@ class ApprovalStream:
         return _start(stream, self.handle, checkpoint, available_now)
 
     def current_profiles(self) -> DataFrame:
-        """The profiles with every winning decision published so far applied."""
-        return M.apply_decisions(self.base, self.winners.read_or_empty())
+        """The profiles as they are now with every winning decision so far applied."""
+        decisions = _stored_rows(self.spark, f"{self.root}/decisions", DECISION_SCHEMA)
+        return M.apply_decisions(self.tables.queteurs, M.merge_decisions(decisions))
 
-    def outcomes(self) -> DataFrame | None:
-        """One outcome per message seq; a redelivered copy has the same outcome."""
-        found = _read_or_none(self.spark, f"{self.root}/outcomes")
-        return None if found is None else found.drop("batch").dropDuplicates(["seq"])
+    def outcomes(self) -> DataFrame:
+        """One outcome per message seq: ``applied`` if any delivery of the message was."""
+        stored = _stored_rows(self.spark, f"{self.root}/outcomes", OUTCOME_SCHEMA)
+        # In alphabetical order "applied" comes first.
+        best = stored.groupBy("seq").agg(F.min(F.struct("status", "matched_uids")).alias("_best"))
+        return best.select("seq", "_best.status", "_best.matched_uids")
 
 
 # ------------------------------------------------------------- registrations
@@ -119,8 +110,9 @@ class ApprovalStream:
 class RegistrationStream:
     """Appends registration requests to a registration table, each request once.
 
-    A batch stores only the requests whose id the table does not hold yet, in
-    a folder of its own, so a replayed batch adds nothing.
+    A batch appends only the requests whose id the table does not hold yet, so
+    a replayed batch or a double delivery adds nothing. Request ids grow over
+    time: the range of the batch's ids lets the scan skip most of the table.
     """
 
     def __init__(self, spark: SparkSession, table: str, as_of: dt.datetime):
@@ -130,17 +122,18 @@ class RegistrationStream:
 
     def stored(self) -> DataFrame | None:
         """The registration table as stored so far."""
-        found = _read_or_none(self.spark, self.table, QUETEUR_REGISTRATION)
-        return None if found is None else found.select(*[f.name for f in QUETEUR_REGISTRATION.fields])
+        return read_if_stored(self.spark, self.table, QUETEUR_REGISTRATION)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
+        """Processes one micro-batch; safe to run again."""
         rows = M.registration_rows(batch.dropDuplicates(["request_id"]), self.as_of)
         existing = self.stored()
         if existing is not None:
-            rows = rows.join(existing.select("request_id"), on="request_id", how="left_anti")
-        attempt = M.uuid_text()
-        rows.write.mode("errorifexists").parquet(f"{self.table}/batch={batch_id}-{attempt}")
+            low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
+            known = existing.filter(F.col("request_id").between(F.lit(low), F.lit(high))).select("request_id")
+            again = known.join(batch.select("request_id"), on="request_id", how="left_semi")
+            rows = rows.join(again, on="request_id", how="left_anti")
+        append_rows(rows, self.table)
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -155,35 +148,21 @@ class RegistrationStream:
 class DepartureStream:
     """Applies departure and return commands to a session table.
 
-    The session table is the base sessions overlaid with a table of winning
-    commands per (session, field); each batch merges its winners into that
-    table (the higher ``seq`` stays) and publishes it tagged with the batch id,
-    so the table a batch rewrites grows with the commands, not the sessions.
-    To check ownership, a batch reads the unit, volunteer and deletion flag of
-    the sessions its commands name (an id-range filtered scan and a semi join).
+    Each batch checks its commands against the profiles and sessions as they
+    are then (only the sessions that the commands name are read) and appends
+    them with their status under ``root``. The session table is the current
+    sessions overlaid with the applied command of the highest ``seq`` per
+    session and field. A batch writes its own commands only.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tq: DataFrame, queteurs: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, tables: TableFolder):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.tq = tq
-        self.queteurs = queteurs
-        self.winners = SnapshotStore(spark, f"{self.root}/winners", WINNERS_SCHEMA)
+        self.commands = f"{root.rstrip('/')}/commands"
+        self.tables = tables
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
-        if self.winners.has_tag(str(batch_id)):
-            return
-        folder = f"{self.root}/commands/batch={batch_id}"
-        M.resolve_commands(batch, self.queteurs, self.tq).write.mode("overwrite").parquet(folder)
-        resolved = self.spark.read.parquet(folder)
-        fresh = M.winning_commands(resolved).select("tqId", "field", "seq", "date")
-        current = self.winners.read()
-        merged = fresh if current is None else current.unionByName(fresh)
-        merged = merged.groupBy("tqId", "field").agg(
-            F.max("seq").alias("seq"), F.max_by("date", "seq").alias("date")
-        )
-        self.winners.publish(merged, tag=str(batch_id))
+        """Processes one micro-batch; safe to run again."""
+        append_rows(M.resolve_commands(batch, self.tables.queteurs, self.tables.tronc_queteur), self.commands)
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -192,8 +171,9 @@ class DepartureStream:
         return _start(stream, self.handle, checkpoint, available_now)
 
     def sessions(self) -> DataFrame:
-        """The session table as of the last published batch."""
-        return M.apply_session_patches(self.tq, M.session_patches(self.winners.read_or_empty()))
+        """The sessions as they are now with every applied command so far."""
+        winners = M.winning_commands(_stored_rows(self.spark, self.commands, COMMAND_SCHEMA))
+        return M.apply_session_patches(self.tables.tronc_queteur, M.session_patches(winners))
 
 
 # ----------------------------------------------------------------- unit totals
@@ -219,10 +199,8 @@ class UnitTotalsStream:
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
-        if self.totals.has_tag(str(batch_id)):
-            return
-        self.totals.publish(batch, tag=str(batch_id))
+        """Publishes the totals as of one micro-batch; safe to run again."""
+        self.totals.publish(batch)
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -246,16 +224,16 @@ class UnitTotalsStream:
 class LookupResponseStream:
     """Answers the app's read requests as they arrive: one JSON response per request.
 
-    Every batch joins the tables as they are then, so changes show at once; only
-    the units' statistics are those given at the start.
+    Every batch joins the tables as they are then, and the newest snapshot of the
+    units' statistics, so changes show at once.
 
     Each batch is split by endpoint and answered by the batch lookups; list
     answers (session history, prepared sessions) are gathered per request in
-    their order. Responses go to a folder per batch.
+    their order. Batches append their responses under ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables, as_of: dt.datetime,
-                 unit_stats: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, tables: TableFolder, as_of: dt.datetime,
+                 unit_stats: SnapshotStore):
         self.spark = spark
         self.root = root.rstrip("/")
         self.t = tables
@@ -265,12 +243,10 @@ class LookupResponseStream:
     def answer(self, batch: DataFrame) -> DataFrame:
         """One response row per request of ``batch``: endpoint, status and JSON answer."""
         t = self.t
-        profiles, volunteers = t.queteurs, t.queteur
-        history_rows = J.history_rows(t.tronc_queteur, t.queteur, t.point_quete, self.as_of)
-        prepared_rows = J.prepared_rows(t.tronc_queteur, t.queteur, t.point_quete)
+        callers = written_copy(J.resolve_identities(batch, t.queteurs, "endpoint"), "callers")
 
         def ident(endpoint: str) -> DataFrame:
-            return J.resolve_identities(J.requests_for(batch, endpoint), profiles)
+            return J.requests_for(callers, endpoint).drop("endpoint")
 
         def as_response(df: DataFrame, endpoint: str) -> DataFrame:
             details = [c for c in df.columns if c not in ("request_id", "status")]
@@ -300,14 +276,15 @@ class LookupResponseStream:
         history_ids = ident("session_history")
         prepared_ids = ident("prepared_sessions")
         parts = [
-            as_response(J.volunteer_details(ident("volunteer_details"), volunteers, t.ul), "volunteer_details"),
+            as_response(J.volunteer_details(ident("volunteer_details"), t.queteur, t.ul), "volunteer_details"),
             as_response(J.units_by_token(J.requests_for(batch, "unit_by_token"), t.ul_settings, t.ul),
                         "unit_by_token"),
             as_response(J.unit_preferences(ident("unit_prefs"), t.ul_prefs), "unit_prefs"),
-            as_response(J.unit_stats_lookup(ident("unit_stats"), self.unit_stats), "unit_stats"),
-            as_list(J.history_for(history_ids, history_rows), history_ids, "session_history", "position"),
-            as_list(J.prepared_for(prepared_ids, prepared_rows), prepared_ids, "prepared_sessions",
-                    "tronc_queteur_id"),
+            as_response(J.unit_stats_lookup(ident("unit_stats"), self.unit_stats.read()), "unit_stats"),
+            as_list(J.session_history(history_ids, t.tronc_queteur, t.queteur, t.point_quete, self.as_of),
+                    history_ids, "session_history", "position"),
+            as_list(J.prepared_sessions(prepared_ids, t.tronc_queteur, t.queteur, t.point_quete),
+                    prepared_ids, "prepared_sessions", "tronc_queteur_id"),
         ]
         answered = parts[0]
         for p in parts[1:]:
@@ -321,8 +298,8 @@ class LookupResponseStream:
         return answered.unionByName(rest)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Processes one micro-batch; safe to run again for the same ``batch_id``."""
-        self.answer(batch).write.mode("overwrite").parquet(f"{self.root}/responses/batch={batch_id}")
+        """Processes one micro-batch; safe to run again."""
+        append_rows(self.answer(batch), f"{self.root}/responses")
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -332,5 +309,5 @@ class LookupResponseStream:
 
     def responses(self) -> DataFrame | None:
         """All responses written so far, one per request id."""
-        found = _read_or_none(self.spark, f"{self.root}/responses")
-        return None if found is None else found.drop("batch").dropDuplicates(["request_id"])
+        stored = read_if_stored(self.spark, f"{self.root}/responses")
+        return None if stored is None else stored.dropDuplicates(["request_id"])
