@@ -33,6 +33,9 @@ CASES = [
     ("unit_registration_funnel", ["ul_id"]),
     ("profile_link_check", ["uid"]),
     ("referent_chain_roots", ["queteur_id"]),
+    ("parent_unit_totals", ["ul_id", "year"]),
+    ("peak_boxes_out", ["ul_id", "year"]),
+    ("point_hour_yield", ["point_quete_id", "hour"]),
 ]
 
 

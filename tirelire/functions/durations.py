@@ -49,3 +49,12 @@ def days_in_mask(mask: Column) -> Column:
 def wall_clock(moment: dt.datetime) -> Column:
     """A zone-less timestamp literal; built from text, so no time zone shifts it."""
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def micros_of_day(ts: Column) -> Column:
+    """Microseconds since midnight on the wall clock."""
+    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("bigint")
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")

@@ -14,8 +14,3 @@ _FOLDER = Path(__file__).with_name("sql")
 def duckdb_statement(name: str) -> str:
     """The DuckDB statement stating what job ``name`` returns."""
     return (_FOLDER / f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    """Names of the jobs that have a DuckDB statement."""
-    return sorted(p.stem for p in _FOLDER.glob("*.sql"))

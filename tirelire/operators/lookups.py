@@ -128,14 +128,18 @@ def units_by_token(requests: DataFrame, ul_settings: DataFrame, ul: DataFrame) -
     )
 
 
-def unit_preferences(identities: DataFrame, ul_prefs: DataFrame) -> DataFrame:
-    """The caller's unit preference document when it has exactly one, else the defaults."""
+def _preference_documents(ul_prefs: DataFrame) -> DataFrame:
+    """Per unit, how many preference documents it has and one of them."""
     fields = list(DEFAULT_PREFERENCES)
     docs = ul_prefs.select(loose_id(F.col("ul_id")).alias("ul_id"), *fields).filter(F.col("ul_id").isNotNull())
-    per_unit = docs.groupBy("ul_id").agg(
+    return docs.groupBy("ul_id").agg(
         F.count(F.lit(1)).alias("_docs"), F.any_value(F.struct(*fields)).alias("_doc")
     )
-    joined = identities.join(per_unit, on="ul_id", how="left")
+
+
+def unit_preferences(identities: DataFrame, ul_prefs: DataFrame) -> DataFrame:
+    """The caller's unit preference document when it has exactly one, else the defaults."""
+    joined = identities.join(_preference_documents(ul_prefs), on="ul_id", how="left")
     no_profile = F.col("status") != "ok"
     one = F.col("_docs") == 1
     status = F.when(no_profile, F.col("status")).when(one, F.lit("ok")).otherwise(F.lit("default"))
@@ -150,6 +154,40 @@ def unit_preferences(identities: DataFrame, ul_prefs: DataFrame) -> DataFrame:
     )
 
 
+def caller_standing(
+    identities: DataFrame, ul_prefs: DataFrame, this_year: DataFrame, all_time: DataFrame
+) -> DataFrame:
+    """The caller's own place in the two leaderboards of their unit.
+
+    ``hidden`` where the unit's preferences, or the defaults, hide rankings;
+    ``not_ranked`` where the all-time leaderboard lacks the caller.
+    """
+    joined = identities.join(_preference_documents(ul_prefs), on="ul_id", how="left")
+    for name, ranking in (("year", this_year), ("all_time", all_time)):
+        places = ranking.select(
+            "ul_id", "queteur_id", F.col("position").alias(f"{name}_position"), F.col("amount").alias(f"{name}_amount")
+        )
+        sizes = ranking.groupBy("ul_id").agg(F.count("*").alias(f"{name}_volunteers"))
+        joined = joined.join(places, on=["ul_id", "queteur_id"], how="left").join(sizes, on="ul_id", how="left")
+    display = F.when(F.col("_docs") == 1, F.col("_doc.rq_display_queteur_ranking")).otherwise(
+        DEFAULT_PREFERENCES["rq_display_queteur_ranking"]
+    )
+    status = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(display == "NON", "hidden")
+        .when(F.col("all_time_position").isNull(), "not_ranked")
+        .otherwise("ok")
+    )
+    ok = status == "ok"
+    return joined.select(
+        "request_id", status.alias("status"),
+        _detail(ok, F.col("year_position")).alias("year_position"),
+        _detail(ok, F.col("year_amount")).alias("year_amount"),
+        _detail(ok, F.coalesce("year_volunteers", F.lit(0))).alias("year_volunteers"),
+        *[_detail(ok, F.col(c)).alias(c) for c in ("all_time_position", "all_time_amount", "all_time_volunteers")],
+    )
+
+
 def unit_stats_lookup(identities: DataFrame, unit_stats: DataFrame) -> DataFrame:
     """The caller's unit row of the stored current-year statistics."""
     stat_cols = [c for c in unit_stats.columns if c != "ul_id"]

@@ -87,21 +87,49 @@ def refresh_history_snapshots(spark: SparkSession, location: str) -> DataFrame:
     return read_profiles(store.read()).select("uid", "history_size", "history_updated")
 
 
+def _statistics_stores(spark: SparkSession) -> dict[str, SnapshotStore]:
+    root = store_folder(spark, "statistics")
+    return {
+        R.VOLUNTEER_KIND: SnapshotStore(spark, f"{root}/{R.VOLUNTEER_STORE}"),
+        R.UNIT_KIND: SnapshotStore(spark, f"{root}/{R.UNIT_STORE}"),
+    }
+
+
 def recompute_unit_statistics(spark: SparkSession, location: str) -> DataFrame:
     """Scheduled rebuild of both statistics stores for the enabled units.
 
     Other units keep the rows they had in the stores. Returns the volunteer-year store after the run.
     """
     t = TableFolder(spark, location)
-    root = store_folder(spark, "statistics")
-    stores = {
-        R.VOLUNTEER_KIND: SnapshotStore(spark, f"{root}/{R.VOLUNTEER_STORE}"),
-        R.UNIT_KIND: SnapshotStore(spark, f"{root}/{R.UNIT_STORE}"),
-    }
+    stores = _statistics_stores(spark)
     R.recompute_statistics(t.tronc_queteur, t.queteur, t.point_quete, t.yearly_goal, t.ul, stores, as_of(spark))
     return stores[R.VOLUNTEER_KIND].read()
 
 
+def update_stored_statistics(spark: SparkSession, location: str) -> DataFrame:
+    """Nightly run: departures and returns first, then the enabled units' statistics.
+
+    Empty statistics stores are first filled for every unit from the sessions as
+    given. Then the commands change the sessions, which are stored, and the
+    statistics of the enabled units are rebuilt from them; other units keep their
+    stored rows. A failed run leaves every store as it was last published, and
+    a repeated one changes nothing. Returns the volunteer-year store.
+    """
+    t = TableFolder(spark, location)
+    stores = _statistics_stores(spark)
+    if stores[R.VOLUNTEER_KIND].latest() is None:
+        stores[R.VOLUNTEER_KIND].publish(
+            A.volunteer_stats_per_year(t.tronc_queteur, t.queteur, t.point_quete, t.yearly_goal)
+        )
+    if stores[R.UNIT_KIND].latest() is None:
+        stores[R.UNIT_KIND].publish(
+            A.unit_stats_current_year(t.tronc_queteur, t.point_quete, t.yearly_goal, as_of(spark))
+        )
+    sessions = apply_departures_and_returns(spark, location)
+    R.recompute_statistics(sessions, t.queteur, t.point_quete, t.yearly_goal, t.ul, stores, as_of(spark))
+    return stores[R.VOLUNTEER_KIND].read()
+
+
 def export_volunteer_stats_documents(spark: SparkSession, location: str) -> DataFrame:
     """Volunteer-year statistics written as JSON documents, returned as read back."""
     t = TableFolder(spark, location)

@@ -73,6 +73,16 @@ def unit_stats_lookup(spark: SparkSession, location: str) -> DataFrame:
     return J.unit_stats_lookup(_identities(t, "unit_stats"), stats)
 
 
+def caller_standing(spark: SparkSession, location: str) -> DataFrame:
+    """Each caller's own place in their unit's leaderboards, unless the unit hides rankings."""
+    t = TableFolder(spark, location)
+    return J.caller_standing(
+        _identities(t, "unit_stats"), t.ul_prefs,
+        A.ranking_current_year(t.tronc_queteur, t.queteur, as_of(spark)),
+        A.ranking_by_amount(t.tronc_queteur, t.queteur),
+    )
+
+
 def session_history(spark: SparkSession, location: str) -> DataFrame:
     """Each caller's counted sessions of this year, newest first."""
     t = TableFolder(spark, location)

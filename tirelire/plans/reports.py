@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tirelire.context import as_of, store_folder
+from tirelire.operators import changes as M
 from tirelire.operators import checks as C
+from tirelire.operators import outings
 from tirelire.operators.dashboard import unit_dashboard as dashboard
 from tirelire.operators import reports as Rp
 from tirelire.operators.duplicates import duplicate_volunteers as duplicates
+from tirelire.operators.follow_up import registration_follow_up as follow_up
 from tirelire.operators.referents import referent_chain_roots as chain_roots
+from tirelire.operators.unit_groups import parent_unit_totals as group_totals
+from tirelire.sources.messages import decoded_once
 from tirelire.sources.stores import SnapshotStore
 from tirelire.sources.tables import TableFolder
 
@@ -139,3 +144,27 @@ def unit_dashboard(spark: SparkSession, location: str) -> DataFrame:
 def duplicate_volunteers(spark: SparkSession, location: str) -> DataFrame:
     """Volunteer records that belong to one person, across units."""
     return duplicates(TableFolder(spark, location).queteur)
+
+
+def parent_unit_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Per unit and year, what the unit and all units below it collected together."""
+    t = TableFolder(spark, location)
+    return group_totals(t.ul, t.tronc_queteur)
+
+
+def peak_boxes_out(spark: SparkSession, location: str) -> DataFrame:
+    """Per unit and year, the most boxes out at the same time, to size the unit's stock."""
+    return outings.peak_boxes_out(TableFolder(spark, location).tronc_queteur)
+
+
+def point_hour_yield(spark: SparkSession, location: str) -> DataFrame:
+    """Per collection point and hour of the day, what an hour of collecting brings."""
+    t = TableFolder(spark, location)
+    return outings.point_hour_yield(t.tronc_queteur, t.point_quete)
+
+
+def registration_follow_up(spark: SparkSession, location: str) -> DataFrame:
+    """Where each person who registered stands after all approvals, and which unit has to act."""
+    t = TableFolder(spark, location)
+    profiles = M.apply_approvals(t.queteurs, decoded_once(t.approval_messages))
+    return follow_up(t.registration_requests, t.ul_settings, profiles)
