@@ -33,6 +33,8 @@ INDEX_MEMBER = "indexes/index.cdxj"
 PACKAGE_BYTES = 16 << 20
 # Neighbouring records are read together up to this size.
 READ_BYTES = 4 << 20
+# About this much of the packages is read by one task.
+TASK_BYTES = 32 << 20
 
 # Capture time of pages whose table has none.
 CAPTURED = "2000-01-01T00:00:00Z"
@@ -203,6 +205,10 @@ def _open(path: str):
     return system.open_input_file(name)
 
 
+def _package_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder).select("path", "length")
+
+
 def record_index(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, start, length)``: where each record of the packages in ``folder`` lies."""
 
@@ -223,8 +229,7 @@ def record_index(spark: SparkSession, folder: str) -> DataFrame:
                     ["path", "start", "length"],
                 )
 
-    files = spark.read.format("binaryFile").load(folder).select("path", "length")
-    return files.mapInArrow(read, "path string, start long, length long")
+    return _package_files(spark, folder).mapInArrow(read, "path string, start long, length long")
 
 
 def read_packages(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +251,10 @@ def read_packages(spark: SparkSession, folder: str) -> DataFrame:
             if group:
                 yield _records(group)
 
-    index = record_index(spark, folder).repartitionByRange("path", "start").sortWithinPartitions("path", "start")
+    # Ranges are short rows for long records, so the tasks are counted by what they will read.
+    size = _package_files(spark, folder).agg(F.sum("length")).first()[0] or 0
+    index = record_index(spark, folder).repartitionByRange(1 + size // TASK_BYTES, "path", "start")
+    index = index.sortWithinPartitions("path", "start")
     return index.mapInArrow(
         read,
         "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary",
