@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,20 +12,20 @@ from tirelire.llm import lines
 
 
 def plain_removal(rows, least: int) -> dict[int, str | None]:
-    seen, out = {}, {}
-    for i, text in rows:
-        if text is None:
-            out[i] = None
-            continue
-        split, gone = text.split("\n"), set()
-        for a in range(len(split)):
-            size, b = 0, a
-            while size < least and b < len(split):
-                size, b = size + len(split[b].encode()), b + 1
-            if size >= least and seen.setdefault(tuple(split[a:b]), (i, a)) != (i, a):
-                gone |= set(range(a, b))
-        out[i] = "\n".join(x for k, x in enumerate(split) if k not in gone)
-    return out
+    """Cuts, from every line on, the longest run that also starts earlier, if it has ``least`` bytes."""
+    texts = {i: text.split("\n") for i, text in rows if text is not None}
+    # One place more per text: its end, which equals no other.
+    places = [(i, k) for i, split in texts.items() for k in range(len(split) + 1)]
+    known: dict = {}
+    ids = np.array([known.setdefault(texts[i][k] if k < len(texts[i]) else (i, k), len(known)) for i, k in places])
+    shared, gone = np.zeros(len(places) + 1, int), set()
+    for at in reversed(range(len(places))):
+        shared[:-1] = (ids == ids[at]) * (shared[1:] + 1)
+        (i, k), longest = places[at], shared[:at].max(initial=0)
+        if sum(len(x.encode()) for x in texts[i][k : k + longest]) >= least:
+            gone |= {(i, x) for x in range(k, k + longest)}
+    left = {i: "\n".join(x for k, x in enumerate(split) if (i, k) not in gone) for i, split in texts.items()}
+    return {i: left.get(i) for i, _ in rows}
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,10 @@ def test_equal_rows_are_treated_alike(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     found = lines.without_repeated_lines(docs).orderBy("doc_id").select(F.length("text")).collect()
     assert [r[0] for r in found] == [len(text), len(text), 0]
+
+
+def test_short_last_lines_go_with_their_passage(spark):
+    passage = "a line that is long enough to be removed by itself, surely\nSo.\n\nYes."
+    docs = spark.createDataFrame([(1, passage), (2, passage), (3, f"{passage}\nNo."), (4, "So.\n\nYes.")], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(docs).collect()}
+    assert found == {1: passage, 2: "", 3: "No.", 4: "So.\n\nYes."}

@@ -5,6 +5,10 @@ the order by the first 2k lines follows from the order by the first k, at a
 line and k lines further on. Suffixes that share a prefix form an interval of
 that order; those alone in theirs cannot start a repeated run and drop out. Of
 each repeated run the first copy in the corpus stays, the later ones go.
+
+A long repeated run is the union of short ones that just reach the size at which
+runs go: those that no longer do without their last line, or without their first.
+Comparing these finds every line of the longest repeated runs.
 """
 
 from __future__ import annotations
@@ -27,9 +31,10 @@ MIN_RUN_BYTES = 50
 
 
 def _line_table(docs: DataFrame, min_run_bytes: int) -> DataFrame:
-    """``(document, doc_id, line, line_id, run)`` per line of every text.
+    """``(document, doc_id, line, line_id, run, longest)`` per line of every text.
 
-    ``run`` is how many lines from this one on hold ``min_run_bytes`` bytes;
+    ``run`` is how many lines from this one on hold ``min_run_bytes`` bytes, and
+    ``longest`` how many do so only together with this one, at least ``run``;
     lines too near the end of their text for that have 0.
     """
 
@@ -40,35 +45,40 @@ def _line_table(docs: DataFrame, min_run_bytes: int) -> DataFrame:
                 upto = np.concatenate([[0], np.cumsum([len(x) for x in lines])])
                 end = np.searchsorted(upto, upto[:-1] + min_run_bytes)
                 n = len(lines)
+                # From the end of the next line's own run on, this line is not needed to reach the size.
+                last = np.maximum(end, np.append(end[1:], n + 1) - 1)
                 yield pa.record_batch(
                     [
                         pa.array(np.full(n, document.as_py())), pa.array([doc_id.as_py()] * n, pa.int64()),
                         pa.array(np.arange(n)),
                         pa.array(np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, n).view(np.int64)),
                         pa.array(np.where(end <= n, end - np.arange(n), 0)),
+                        pa.array(np.where(end <= n, last - np.arange(n), 0)),
                     ],
-                    ["document", "doc_id", "line", "line_id", "run"],
+                    ["document", "doc_id", "line", "line_id", "run", "longest"],
                 )
 
     texts = docs.filter("text IS NOT NULL").select(
         F.xxhash64("doc_id", "text").alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("binary").alias("text"),
     )
-    return texts.mapInArrow(split, "document long, doc_id long, line long, line_id long, run long")
+    return texts.mapInArrow(split, "document long, doc_id long, line long, line_id long, run long, longest long")
 
 
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """``suffixes`` that share their ``keys`` with another one, with ``rank``: the order of these keys."""
     shared = suffixes.groupBy(*keys).agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     ranks = with_position(shared, [], [F.col(k) for k in keys], "place", "long")
-    return suffixes.join(ranks, keys).select("document", "doc_id", "line", "run", F.col("place").alias("rank"))
+    return suffixes.join(ranks, keys).select(
+        "document", "doc_id", "line", "run", "longest", F.col("place").alias("rank")
+    )
 
 
 def repeated_runs(docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES) -> DataFrame:
-    """``(document, line, run)``: runs of lines that also start earlier in the corpus.
+    """``(document, line, run)``: runs of lines that together are all lines of repeated runs.
 
     ``document`` is the hash of a document's id and text. Doubling stops when no
-    run is longer than the depth reached, which depends on line lengths only.
+    run to compare is longer than the depth reached, which depends on line lengths only.
     """
     lines = stored(_line_table(docs, min_run_bytes), "lines")
     depth, later = 1, []
@@ -77,16 +87,22 @@ def repeated_runs(docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES) -> DataFr
     while True:
         # A run of up to twice the depth is known by the ranks of its first and last lines at this depth.
         after = suffixes.select("document", F.col("line").alias("at"), F.col("rank").alias("then"))
-        now = suffixes.filter(f"run >= {depth} AND run < {2 * depth}")
-        known = now.withColumn("at", F.col("line") + F.col("run") - depth).join(after, ["document", "at"])
+        now = suffixes.filter(f"longest >= {depth} AND run < {2 * depth}").withColumn("size", F.explode(
+            F.sequence(F.greatest("run", F.lit(depth)), F.least("longest", F.lit(2 * depth - 1)))
+        ))
+        known = now.withColumn("at", F.col("line") + F.col("size") - depth).join(after, ["document", "at"])
         place = F.struct("doc_id", "document", "line")
         # Stored: Spark splits a hot run's rows in the join only if the sums have a shuffle of their own.
-        first = stored(known.groupBy("rank", "then", "run").agg(F.min(place).alias("first")), "first-copies")
+        first = stored(known.groupBy("rank", "then", "size").agg(F.min(place).alias("first")), "first-copies")
         later.append(stored(
-            known.join(first, ["rank", "then", "run"]).filter(place != F.col("first")).select("document", "line", "run"),
-            "repeated-runs",
+            known.join(first, ["rank", "then", "size"]).filter(place != F.col("first")).select(
+                "document",
+                # A longer run adds its last line only: the shorter ones from the same line repeat with it.
+                F.when(F.col("size") == F.col("run"), F.col("line")).otherwise(F.col("line") + F.col("size") - 1).alias("line"),
+                F.when(F.col("size") == F.col("run"), F.col("run")).otherwise(1).alias("run"),
+            ), "repeated-runs",
         ))
-        if suffixes.filter(f"run >= {2 * depth}").isEmpty():
+        if suffixes.filter(f"longest >= {2 * depth}").isEmpty():
             break
         further = suffixes.withColumn("at", F.col("line") + depth).join(after, ["document", "at"])
         suffixes = stored(_ranked(further, ["rank", "then"]), "suffixes")
