@@ -48,5 +48,14 @@ def test_ranks_match_dense_iteration(spark):
     assert [found.get(n, 0.0) for n in names] == pytest.approx(exact, abs=urls.TOLERANCE / (1 - urls.DAMPING))
 
 
+def test_far_hosts_are_ranked_however_many_seeds_there_are(spark):
+    chain = ["s0", "c1", "c2", "c3", "c4"]
+    edges = spark.createDataFrame([("trust", a, b, 1.0) for a, b in zip(chain, chain[1:])], "graph string, src string, dst string, share double")
+    seeds = spark.createDataFrame([("trust", f"s{i}") for i in range(1000)], "graph string, host string")
+    found = {r["host"]: r["rank"] for r in urls.personalised_ranks(edges, seeds).collect()}
+    exact = [(1 - urls.DAMPING) * urls.DAMPING**i for i in range(5)]
+    assert [found.get(host, 0.0) for host in chain] == pytest.approx(exact, rel=urls.TOLERANCE)
+
+
 def test_no_pages(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -22,8 +22,8 @@ RULES = {
     "org/fr/": "allow",
 }
 
-# Share of a host's score that it passes on along its links, and the change at
-# which spreading stops: after about log(TOLERANCE) / log(DAMPING) steps at most.
+# Share of a host's score that it passes on along its links, and the part of its
+# score that a step may still add to any host when spreading stops.
 DAMPING = 0.7
 TOLERANCE = 1e-2
 # A host is blocked if its distrust is more than this many times its trust.
@@ -94,26 +94,23 @@ def personalised_ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``edges`` has ``(graph, src, dst, share)`` and ``seeds`` ``(graph, host)``:
     several graphs are ranked in one go. Hosts that no seed reaches are absent.
+    Every seed starts with 1, so a score does not depend on seeds elsewhere.
     """
-    count = seeds.groupBy("graph").agg(F.count("*").alias("n"))
-    start = stored(seeds.join(count, "graph").select("graph", "host", (1 / F.col("n")).alias("seed")), "host-seeds")
-    ranks = start.withColumnRenamed("seed", "rank")
-    while True:
+    start = seeds.withColumn("rank", F.lit(1 - DAMPING))
+    ranks = stored(start.select("graph", "host", "rank", F.col("rank").alias("added")), "host-seeds")
+    # Each step passes on what the one before it added. To a host reached for the first time it
+    # adds the whole score, so spreading goes on while there are such hosts.
+    while not ranks.filter(F.col("added") > TOLERANCE * F.col("rank")).isEmpty():
         passed = ranks.join(edges, (ranks["host"] == edges["src"]) & (ranks["graph"] == edges["graph"])).select(
-            edges["graph"], F.col("dst").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"),
-            F.lit(0.0).alias("old"),
+            edges["graph"], F.col("dst").alias("host"), (F.col("added") * F.col("share") * DAMPING).alias("added")
         )
-        restarts = start.select("graph", "host", (F.col("seed") * (1 - DAMPING)).alias("rank"), F.lit(0.0).alias("old"))
-        before = ranks.select("graph", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("old"))
-        new = stored(
-            passed.unionByName(restarts).unionByName(before).groupBy("graph", "host").agg(
-                F.sum("rank").alias("rank"), F.sum("old").alias("old")
+        before = ranks.select("graph", "host", "rank", F.lit(0.0).alias("added"))
+        ranks = stored(
+            passed.withColumn("rank", F.col("added")).unionByName(before).groupBy("graph", "host").agg(
+                F.sum("rank").alias("rank"), F.sum("added").alias("added")
             ), "host-ranks",
         )
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change")).first()["change"] or 0.0
-        ranks = new.select("graph", "host", "rank")
-        if change <= TOLERANCE:
-            return ranks
+    return ranks.select("graph", "host", "rank")
 
 
 def host_standing(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
