@@ -39,7 +39,7 @@ def test_parts_rules_and_verdicts(judged):
 def test_ranks_match_dense_iteration(spark):
     links = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "c", 1.0), ("c", "a", 1.0), ("d", "a", 1.0)]
     edges = spark.createDataFrame([("trust", *e) for e in links], "graph string, src string, dst string, share double")
-    seeds = spark.createDataFrame([("trust", "b")], "graph string, host string")
+    seeds = spark.createDataFrame([("trust", "b", 1.0)], "graph string, host string, weight double")
     found = {r["host"]: r["rank"] for r in urls.personalised_ranks(edges, seeds).collect()}
     names, flow = "abcd", np.zeros((4, 4))
     for src, dst, share in links:
@@ -51,11 +51,21 @@ def test_ranks_match_dense_iteration(spark):
 def test_far_hosts_are_ranked_however_many_seeds_there_are(spark):
     chain = ["s0", "c1", "c2", "c3", "c4"]
     edges = spark.createDataFrame([("trust", a, b, 1.0) for a, b in zip(chain, chain[1:])], "graph string, src string, dst string, share double")
-    seeds = spark.createDataFrame([("trust", f"s{i}") for i in range(1000)], "graph string, host string")
+    seeds = spark.createDataFrame([("trust", f"s{i}", 1.0) for i in range(1000)], "graph string, host string, weight double")
     found = {r["host"]: r["rank"] for r in urls.personalised_ranks(edges, seeds).collect()}
     exact = [(1 - urls.DAMPING) * urls.DAMPING**i for i in range(5)]
     assert [found.get(host, 0.0) for host in chain] == pytest.approx(exact, rel=urls.TOLERANCE)
 
 
+def test_hosts_stand_where_most_of_their_pages_do(spark):
+    # Made-up pages: of one host the rules block most, of the other they allow most.
+    pages = [("http://a.example.net/de/1", ""), ("http://a.example.net/de/2", ""), ("http://a.example.net/en/1", ""),
+             ("http://b.example.net/de/1", ""), ("http://b.example.net/en/1", ""), ("http://b.example.net/en/2", ""),
+             ("http://one.com/", "<a href='http://a.example.net/de/1'>"), ("http://two.com/", "<a href='http://b.example.net/en/1'>")]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {r["host"]: r["verdict"] for r in urls.judge_urls(table).filter("rule IS NULL").collect()}
+    assert found == {"one.com": "block", "two.com": "allow"}
+
+
 def test_no_pages(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

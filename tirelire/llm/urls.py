@@ -59,6 +59,14 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _ruling(rule: Column, rules: dict[str, str]) -> Column:
+    """What ``rule`` says, NULL if it is NULL."""
+    verdict = F.lit(None).cast("string")
+    for known, given in rules.items():
+        verdict = F.when(rule == known, given).otherwise(verdict)
+    return verdict
+
+
 def host_edges(pages: DataFrame) -> DataFrame:
     """``(src, dst, share)``: links between different hosts, as shares of all links that leave ``src``.
 
@@ -92,11 +100,11 @@ def _reversed(edges: DataFrame) -> DataFrame:
 def personalised_ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(graph, host, rank)``: PageRank that restarts at the seeds only.
 
-    ``edges`` has ``(graph, src, dst, share)`` and ``seeds`` ``(graph, host)``:
+    ``edges`` has ``(graph, src, dst, share)`` and ``seeds`` ``(graph, host, weight)``:
     several graphs are ranked in one go. Hosts that no seed reaches are absent.
-    Every seed starts with 1, so a score does not depend on seeds elsewhere.
+    Weights are taken as they are, so a score does not depend on seeds elsewhere.
     """
-    start = seeds.withColumn("rank", F.lit(1 - DAMPING))
+    start = seeds.withColumn("rank", (1 - DAMPING) * F.col("weight"))
     ranks = stored(start.select("graph", "host", "rank", F.col("rank").alias("added")), "host-seeds")
     # Each step passes on what the one before it added. To a host reached for the first time it
     # adds the whole score, so spreading goes on while there are such hosts.
@@ -116,17 +124,19 @@ def personalised_ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def host_standing(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``(host, trust, distrust)`` for hosts that the seeds reach.
 
-    Hosts with an allowed section are trusted seeds, hosts blocked as a whole
-    are blocked seeds; where both fit, the longer rule counts.
+    A host is a trusted seed if the rules allow more of its pages than they
+    block, a blocked seed if they block more; the difference, as a share of all
+    its pages, is its weight. So a link to a host with few blocked pages does
+    not make the linking host suspect.
     """
     edges = stored(host_edges(pages), "host-edges")
     both = edges.withColumn("graph", F.lit("trust")).unionByName(_reversed(edges).withColumn("graph", F.lit("distrust")))
-    whole = {r: v for r, v in rules.items() if v == "allow" or r.endswith("/") and r.count("/") == 1}
-    hosts = with_url_parts(pages.select("page_id", "url")).select("host").distinct()
-    graph = F.lit(None).cast("string")
-    for rule in sorted(whole, key=len):
-        graph = F.when(_within(F.col("host"), rule.partition("/")[0]), "trust" if whole[rule] == "allow" else "distrust").otherwise(graph)
-    seeds = hosts.select(graph.alias("graph"), "host").filter("graph IS NOT NULL")
+    parts = with_url_parts(pages.select("page_id", "url"))
+    ruling = _ruling(fitting_rule(F.col("host"), F.col("path"), rules), rules)
+    leaning = parts.select("host", F.when(ruling == "allow", 1).when(ruling == "block", -1).otherwise(0).alias("leaning"))
+    seeds = leaning.groupBy("host").agg(F.avg("leaning").alias("leaning")).filter("leaning != 0").select(
+        F.when(F.col("leaning") > 0, "trust").otherwise("distrust").alias("graph"), "host", F.abs("leaning").alias("weight")
+    )
     ranks = personalised_ranks(both, seeds)
     return ranks.groupBy("host").agg(
         F.sum(F.when(F.col("graph") == "trust", F.col("rank")).otherwise(0.0)).alias("trust"),
@@ -144,9 +154,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """
     parts = with_url_parts(pages).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     standing = host_standing(pages, rules)
-    verdict = F.lit(None).cast("string")
-    for rule, given in rules.items():
-        verdict = F.when(F.col("rule") == rule, given).otherwise(verdict)
+    verdict = _ruling(F.col("rule"), rules)
     suspect = F.coalesce(F.col("distrust") > DISTRUST_RATIO * F.col("trust"), F.lit(False))
     return parts.join(standing, "host", "left").select(
         "page_id", "host", "path", "rule",
