@@ -65,3 +65,12 @@ def test_one_document_of_each_group_stays(docs, no_docs, rows):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(low.values()))
     assert simhash.near_duplicate_groups(no_docs).count() == 0
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    one, two, three = "one text about the sea", "quite another text on hills", "a third text with trees in it"
+    table = [(1, one), (2, one), (2, two), (3, three), (3, three), (4, three), (5, two)]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (2, two), (3, three)]

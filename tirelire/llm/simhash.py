@@ -65,18 +65,24 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _row_hash(docs: DataFrame) -> Column:
+    """The same for rows of ``docs`` that are equal in id and text."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fp)`` per row of ``docs``; ``fp`` is the fingerprint as a signed long."""
+    """``(doc_id, fp, row)`` per row of ``docs``: the fingerprint as a signed long, and the hash of id and text."""
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = [text_fingerprint(t.as_py() or b"", shingle_words) for t in batch.column(1)]
             yield pa.record_batch(
-                [batch.column(0), pa.array(np.array(fps, np.uint64).view(np.int64))], ["doc_id", "fp"]
+                [batch.column(0), pa.array(np.array(fps, np.uint64).view(np.int64)), batch.column(2)],
+                ["doc_id", "fp", "row"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(of_batches, "doc_id long, fp long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), _row_hash(docs).alias("row"))
+    return texts.mapInArrow(of_batches, "doc_id long, fp long, row long")
 
 
 def _tile_offsets(max_bits: int) -> list[int]:
@@ -171,6 +177,18 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return pairs.select("fps", "visiting").mapInArrow(compare, "u long, v long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``fingerprints`` of ``docs`` with ``root``, unique per group, and ``component_id``, its smallest id."""
+    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    linked = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
+    labelled = distinct.join(linked, distinct["fp"] == linked["node"], "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("root")
+    )
+    smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return marked.join(labelled.join(smallest, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -183,15 +201,7 @@ def near_duplicate_groups(
     rows without a ``doc_id`` are linked but never name a group. Other columns
     of ``docs`` are ignored.
     """
-    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    linked = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
-    labelled = distinct.join(linked, distinct["fp"] == linked["node"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("root")
-    )
-    smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(smallest, "root").select("fp", "component_id")
-    return marked.join(groups, "fp").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -199,13 +209,26 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, its smallest ``doc_id``.
+    """``docs`` with one row of each group of near duplicates, one with its smallest ``doc_id``.
 
+    If several texts of a group have that id, the smallest fingerprint decides.
     Rows without a ``doc_id`` cannot be told apart and stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    place = F.struct("doc_id", "fp", "row")
+    grouped = stored(_grouped(docs, shingle_words, max_bits).filter("doc_id IS NOT NULL"), "grouped-documents")
+    # Stored: Spark splits a large group's rows in the join only if the sums have a shuffle of their own.
+    first = stored(grouped.groupBy("root").agg(F.min(place).alias("first")), "first-documents")
+    copies = grouped.join(first, "root").filter(place != F.col("first")).select(F.col("row").alias("_row")).distinct()
+    repeated = stored(
+        grouped.groupBy("row").agg(F.count("*").alias("n")).filter("n > 1").join(
+            first.select("first.row"), "row", "left_semi"
+        ).select(F.col("row").alias("_row")), "repeated-documents",
+    )
+    if repeated.isEmpty():
+        return docs.join(copies, _row_hash(docs) == copies["_row"], "left_anti")
+    others = copies.unionByName(repeated)
+    once = docs.join(repeated, _row_hash(docs) == repeated["_row"]).dropDuplicates(["_row"]).select(*docs.columns)
+    return docs.join(others, _row_hash(docs) == others["_row"], "left_anti").unionByName(once)
 
 
 def document_groups(spark: SparkSession, location: str) -> DataFrame:
