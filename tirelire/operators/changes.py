@@ -11,7 +11,6 @@ result does not depend on how the input was split into batches.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +44,6 @@ def registration_rows(requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in QUETEUR_REGISTRATION.fields])
 
 
-def uuid_text() -> str:
-    """A random id for a folder written by one attempt of a job."""
-    return uuid.uuid4().hex
-
-
 def store_registrations(rows: DataFrame, table: str, run: str) -> DataFrame:
     """Appends ``rows`` to the registration table as run ``run`` and reads them back.
 
@@ -133,6 +127,23 @@ def apply_session_patches(tq: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
+def sessions_and_outcomes(tq: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The session table after the ``resolved`` commands, and one outcome per command."""
+    winners = winning_commands(resolved)
+    finals = winners.select("seq", F.lit(True).alias("_final"))
+    outcomes = resolved.join(finals, on="seq", how="left").select(
+        "seq", "status", "field", F.coalesce(F.col("_final"), F.lit(False)).alias("final")
+    )
+    return apply_session_patches(tq, session_patches(winners)), outcomes
+
+
+def changed_sessions(tq: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sessions that the ``resolved`` commands set, as they were and as they become."""
+    patches = written_copy(session_patches(winning_commands(resolved)), "session-patches")
+    before = written_copy(tq.join(patches.select("id"), on="id", how="left_semi"), "sessions-before")
+    return before, apply_session_patches(before, patches)
+
+
 def apply_departures_and_returns(
     tq: DataFrame, commands: DataFrame, queteurs: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -147,14 +158,7 @@ def apply_departures_and_returns(
     shared work area, so the new table and the outcomes both start from them
     instead of matching the commands against the sessions again.
     """
-    resolved = written_copy(resolve_commands(commands, queteurs, tq), "resolved-commands")
-    winners = winning_commands(resolved)
-    updated = apply_session_patches(tq, session_patches(winners))
-    finals = winners.select("seq", F.lit(True).alias("_final"))
-    outcomes = resolved.join(finals, on="seq", how="left").select(
-        "seq", "status", "field", F.coalesce(F.col("_final"), F.lit(False)).alias("final")
-    )
-    return updated, outcomes
+    return sessions_and_outcomes(tq, written_copy(resolve_commands(commands, queteurs, tq), "resolved-commands"))
 
 
 # -------------------------------------------------------------------- approvals

@@ -1,11 +1,12 @@
-"""What sessions do while their box is out: boxes out together, money per hour."""
+"""What sessions do while their box is out: boxes out together, clashes, money per hour."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tirelire.functions import money
+from tirelire.context import written_copy
+from tirelire.functions import durations, money
 from tirelire.functions.durations import HOUR_MICROS, micros_of_day
 from tirelire.operators import sessions
 
@@ -46,6 +47,53 @@ def peak_boxes_out(tq: DataFrame) -> DataFrame:
     )
 
 
+# Slots in which overlaps are looked for: 6 hours, and each next length 8 times the one before.
+SLOT_SECONDS, SLOT_GROWTH = 6 * 3600, 8
+
+
+def overlapping_outings(tq: DataFrame) -> DataFrame:
+    """Pairs of live sessions in which one volunteer, or one box of a unit, was out twice at once.
+
+    ``(kind, first_id, second_id, overlap_from, overlap_until)``, each pair once
+    per kind. A session touches at most two slots of the shortest length that is
+    not below its own, so a box that was out for months costs no more than one
+    that was out for an hour. Of two sessions, the one that leaves later leaves
+    in a slot that the other touches; only such pairs are compared.
+    """
+    seconds = [durations.seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c)) for c in ("depart", "retour")]
+    out = tq.filter(sessions.is_live() & _returned_later()).select(
+        "id", "depart", "retour", seconds[0].alias("left"), seconds[1].alias("back"),
+        F.explode(F.array(
+            F.struct(F.lit("volunteer").alias("kind"), F.col("queteur_id").alias("owner"), F.lit(0).cast("bigint").alias("number")),
+            F.struct(F.lit("box").alias("kind"), F.col("ul_id").alias("owner"), F.col("tronc_id").alias("number")),
+        )).alias("k"),
+    ).select("id", "depart", "retour", "left", "back", "k.*").filter("owner IS NOT NULL AND number IS NOT NULL")
+    length = F.greatest(F.col("back") - F.col("left") + 1, F.lit(SLOT_SECONDS)) / SLOT_SECONDS
+    sized = written_copy(
+        out.withColumn("slot_size", F.ceil(F.round(F.log(float(SLOT_GROWTH), length), 9)).cast("int")), "outings"
+    )
+    # A handful of lengths, as each is 8 times the one before.
+    sizes = [row[0] for row in sized.select("slot_size").distinct().collect()]
+
+    def slot(second: str, size: Column) -> Column:
+        return F.floor(F.col(second) / (F.pow(F.lit(SLOT_GROWTH), size) * SLOT_SECONDS)).cast("bigint")
+
+    own = F.col("slot_size")
+    earlier = sized.withColumn("slot", F.explode(F.sequence(slot("left", own), slot("back", own))))
+    later = sized.select(
+        "kind", "owner", "number", F.col("id").alias("other_id"), F.col("depart").alias("other_depart"),
+        F.col("retour").alias("other_retour"), "left", F.explode(F.lit(sizes).cast("array<int>")).alias("slot_size"),
+    ).withColumn("slot", slot("left", own)).drop("left")
+    pairs = earlier.join(later, ["kind", "owner", "number", "slot_size", "slot"]).filter(
+        (F.col("other_depart") < F.col("retour"))
+        & ((F.col("other_depart") > F.col("depart")) | ((F.col("other_depart") == F.col("depart")) & (F.col("other_id") > F.col("id"))))
+    )
+    return pairs.select(
+        "kind", F.least("id", "other_id").alias("first_id"), F.greatest("id", "other_id").alias("second_id"),
+        F.col("other_depart").alias("overlap_from"), F.least("retour", "other_retour").alias("overlap_until"),
+    )
+
+
 def point_hour_yield(tq: DataFrame, pq: DataFrame) -> DataFrame:
     """Per collection point and hour of the day: hours spent, amount, and amount per hour.
 

@@ -3,8 +3,8 @@
 One plan per kind of statistics replaces the per-unit tasks of a scheduler:
 the statistics are computed for all enabled units at once, then every stored
 row of those units is replaced (even by nothing, when a unit has no sessions
-left) and other units keep theirs. Each store is published as a complete new
-snapshot, so a failure leaves the previous one.
+left) and other units keep theirs. Each store gets a new version, so a failure
+leaves the previous one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tirelire.operators import statistics as A
-from tirelire.sources.stores import SnapshotStore, replace_unit_rows
+from tirelire.sources.stores import SnapshotStore
 
 VOLUNTEER_KIND = "queteurStats"
 UNIT_KIND = "ULStats"
@@ -53,9 +53,5 @@ def recompute_statistics(
     }
     versions = {}
     for kind in kinds:
-        store = stores[kind]
-        rows = fresh[kind]()
-        current = store.read()
-        new = rows if current is None else replace_unit_rows(current, rows, units)
-        versions[kind] = store.publish(new)
+        versions[kind] = stores[kind].replace_units(fresh[kind](), units)
     return versions

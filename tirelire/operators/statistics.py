@@ -86,10 +86,7 @@ def volunteer_stats_per_year(
 
     The sessions are reduced once, with map-side partial aggregation, to one
     row per (unit, volunteer, year, point) carrying the measures of its used
-    sessions and a bit mask of all departure days. Those rows are hash
-    partitioned by volunteer; the per-(unit, volunteer, year) totals (where
-    each row is one distinct point), the OR of the day masks per (volunteer,
-    year) and the join with the volunteers then need no further shuffle.
+    sessions and a bit mask of all departure days.
     """
     used = sessions.is_counted()
     # Sessions of no volunteer have no row here, and their common NULL key would meet in one task.
@@ -103,6 +100,20 @@ def volunteer_stats_per_year(
         F.count_if(used).alias("_used"),
         F.bit_or(durations.day_bit(F.col("depart"))).alias("_days"),
     )
+    return stats_of_points(per_point, q, pq, yearly_goal, units)
+
+
+def stats_of_points(
+    per_point: DataFrame, q: DataFrame, pq: DataFrame, yearly_goal: DataFrame,
+    units: DataFrame | None = None,
+) -> DataFrame:
+    """The volunteer statistics from one row per (unit, volunteer, year, point).
+
+    The rows are hash partitioned by volunteer; the per-(unit, volunteer, year)
+    totals (where each row is one distinct point), the OR of the day masks per
+    (volunteer, year) and the join with the volunteers then need no further
+    shuffle.
+    """
     groups = (
         per_point.repartition("queteur_id")
         .groupBy("queteur_id", "year", "ul_id")
@@ -218,8 +229,8 @@ def sessions_per_year(tq: DataFrame) -> DataFrame:
     )
 
 
-def _ranking(tq: DataFrame, q: DataFrame) -> DataFrame:
-    totals = tq.groupBy("ul_id", "queteur_id").agg(money.total_amount().alias("amount"))
+def _ranking(tq: DataFrame, q: DataFrame, units: DataFrame | None) -> DataFrame:
+    totals = restrict_to_units(tq, units).groupBy("ul_id", "queteur_id").agg(money.total_amount().alias("amount"))
     active = q.filter(F.col("active") == F.lit(True)).select(
         F.col("id").alias("queteur_id"), "first_name", "last_name"
     )
@@ -231,14 +242,19 @@ def _ranking(tq: DataFrame, q: DataFrame) -> DataFrame:
     )
 
 
-def ranking_by_amount(tq: DataFrame, q: DataFrame) -> DataFrame:
-    """All-time leaderboard of active volunteers per unit: largest amount first, NULL last."""
-    return _ranking(tq.filter(sessions.is_live()), q)
+def ranking_by_amount(tq: DataFrame, q: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """All-time leaderboard of active volunteers per unit: largest amount first, NULL last.
+
+    ``units`` (``ul_id``) limits it to some units, before anything is summed or sorted.
+    """
+    return _ranking(tq.filter(sessions.is_live()), q, units)
 
 
-def ranking_current_year(tq: DataFrame, q: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """This year's leaderboard of active volunteers per unit."""
-    return _ranking(tq.filter(sessions.is_live() & sessions.departs_in_year(as_of.year)), q)
+def ranking_current_year(
+    tq: DataFrame, q: DataFrame, as_of: dt.datetime, units: DataFrame | None = None
+) -> DataFrame:
+    """This year's leaderboard of active volunteers per unit, or of ``units`` only."""
+    return _ranking(tq.filter(sessions.is_live() & sessions.departs_in_year(as_of.year)), q, units)
 
 
 def table_counts(tq: DataFrame, profiles: DataFrame) -> DataFrame:

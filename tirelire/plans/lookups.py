@@ -76,10 +76,12 @@ def unit_stats_lookup(spark: SparkSession, location: str) -> DataFrame:
 def caller_standing(spark: SparkSession, location: str) -> DataFrame:
     """Each caller's own place in their unit's leaderboards, unless the unit hides rankings."""
     t = TableFolder(spark, location)
+    callers = written_copy(_identities(t, "unit_stats"), "callers")
+    units = callers.select("ul_id").filter("ul_id IS NOT NULL").distinct()
     return J.caller_standing(
-        _identities(t, "unit_stats"), t.ul_prefs,
-        A.ranking_current_year(t.tronc_queteur, t.queteur, as_of(spark)),
-        A.ranking_by_amount(t.tronc_queteur, t.queteur),
+        callers, t.ul_prefs,
+        A.ranking_current_year(t.tronc_queteur, t.queteur, as_of(spark), units),
+        A.ranking_by_amount(t.tronc_queteur, t.queteur, units),
     )
 
 

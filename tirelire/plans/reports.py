@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tirelire.context import as_of, store_folder
+from tirelire.context import as_of, store_folder, written_copy
 from tirelire.operators import changes as M
 from tirelire.operators import checks as C
 from tirelire.operators import outings
 from tirelire.operators.dashboard import unit_dashboard as dashboard
 from tirelire.operators import reports as Rp
 from tirelire.operators.duplicates import duplicate_volunteers as duplicates
+from tirelire.operators import forecast, neighbours, typing_errors
 from tirelire.operators.follow_up import registration_follow_up as follow_up
 from tirelire.operators.referents import referent_chain_roots as chain_roots
 from tirelire.operators.unit_groups import parent_unit_totals as group_totals
@@ -89,12 +90,16 @@ def session_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_invalid_sessions(spark: SparkSession, location: str) -> DataFrame:
-    """Counted sessions that fail a check, with the reason. All checked sessions are stored
-    in one table, ``checked-sessions``, where clean ones have no reason."""
+    """Counted sessions that fail a check, with the reason. They are stored as
+    ``quarantined-sessions``, and all other counted sessions as ``clean-sessions``."""
     t = TableFolder(spark, location)
-    store = SnapshotStore(spark, store_folder(spark, "checked-sessions"))
-    store.publish(C.checked_sessions(t.tronc_queteur, t.point_quete))
-    return C.split_counted_sessions(store.read())[1]
+    clean, quarantine = C.split_counted_sessions(
+        written_copy(C.checked_sessions(t.tronc_queteur, t.point_quete), "checked-sessions")
+    )
+    SnapshotStore(spark, store_folder(spark, "clean-sessions")).publish(clean)
+    store = SnapshotStore(spark, store_folder(spark, "quarantined-sessions"))
+    store.publish(quarantine)
+    return store.read()
 
 
 def goal_conflicts(spark: SparkSession, location: str) -> DataFrame:
@@ -168,3 +173,29 @@ def registration_follow_up(spark: SparkSession, location: str) -> DataFrame:
     t = TableFolder(spark, location)
     profiles = M.apply_approvals(t.queteurs, decoded_once(t.approval_messages))
     return follow_up(t.registration_requests, t.ul_settings, profiles)
+
+
+def implausible_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Coin and note counts that are probably typing errors, to be recounted."""
+    return typing_errors.implausible_counts(TableFolder(spark, location).tronc_queteur)
+
+
+def overlapping_outings(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of sessions in which one volunteer, or one box, was out twice at the same time."""
+    return outings.overlapping_outings(TableFolder(spark, location).tronc_queteur)
+
+
+def nearby_points(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest other points of each collection point."""
+    return neighbours.nearby_points(TableFolder(spark, location).point_quete)
+
+
+def mistyped_unit_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """For registrations whose unit token belongs to no unit, the unit that was probably meant."""
+    t = TableFolder(spark, location)
+    return typing_errors.mistyped_unit_tokens(t.registration_requests, t.ul_settings)
+
+
+def returning_volunteers_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each of this year's volunteers is to collect again next year, with a back test."""
+    return forecast.returning_volunteers_forecast(TableFolder(spark, location).tronc_queteur, as_of(spark))

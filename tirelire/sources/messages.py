@@ -1,9 +1,10 @@
 """Decoding of the approval messages into typed registration decisions.
 
-A message body is standard base64 of a UTF-8 JSON object. It is parsed into a
-variant, so each field's JSON type can be checked: a field of the wrong type
-is NULL, and a message that does not decode, is not an object, or lacks a
-token, an id or an approval is ``malformed``.
+A message body is standard base64 of a UTF-8 JSON object. The fields of a
+decision are parsed into variants, so each one's JSON type can be checked: a
+field of the wrong type is NULL, and a message that does not decode, is not an
+object, or lacks a token, an id or an approval is ``malformed``. Other fields
+may hold anything that is valid JSON.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ DECISION_COLUMNS = [
     "queteur_registration_token",
 ]
 
+PAYLOAD_FIELDS = ["id", "ul_id", "secteur", "registration_approved", "reject_reason", "queteur_registration_token"]
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _kind(value: Column) -> Column:
     """The JSON type of a variant value: OBJECT<...>, STRING, BIGINT, DECIMAL(..), BOOLEAN, ..."""
@@ -55,15 +59,10 @@ def decode_approvals(messages: DataFrame) -> DataFrame:
     distinct = messages.dropDuplicates(["seq"])
     body = F.try_validate_utf8(F.try_to_binary(F.col("data"), F.lit("base64")).cast("string"))
     # Parsed as the only element of an array, so that nothing may follow the object.
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    payload = F.when(
-        F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant")
-    )
-    decoded = distinct.select("seq", payload.alias("_p"))
-    fields = {}
-    for name in ["id", "ul_id", "secteur", "registration_approved", "reject_reason", "queteur_registration_token"]:
-        v = F.try_variant_get(F.col("_p"), f"$.{name}", "variant")
-        fields[name] = (v, _kind(v))
+    payload = f"array<struct<{', '.join(f'{name} variant' for name in PAYLOAD_FIELDS)}>>"
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), payload, STRICT_JSON)
+    decoded = distinct.select("seq", F.when(F.size(listed) == 1, F.get(listed, F.lit(0))).alias("_p"))
+    fields = {name: (F.col(f"_p.{name}"), _kind(F.col(f"_p.{name}"))) for name in PAYLOAD_FIELDS}
     v, k = fields["id"]
     id_text = _text(v, k, numbers_too=True)
     v, k = fields["ul_id"]
@@ -76,15 +75,14 @@ def decode_approvals(messages: DataFrame) -> DataFrame:
     reason = _text(v, k, numbers_too=False)
     v, k = fields["queteur_registration_token"]
     token = _text(v, k, numbers_too=False)
-    is_object = F.coalesce(_kind(F.col("_p")).startswith("OBJECT"), F.lit(False))
     typed = decoded.select(
-        "seq", is_object.alias("_object"), id_text.alias("id"), loose_id(id_text).alias("queteur_id"),
+        "seq", id_text.alias("id"), loose_id(id_text).alias("queteur_id"),
         loose_id(ul_text).alias("ul_id"), secteur.alias("secteur"),
         approved.alias("registration_approved"), reason.alias("reject_reason"),
         token.alias("queteur_registration_token"),
     )
     ok = (
-        F.col("_object") & F.col("id").isNotNull() & F.col("registration_approved").isNotNull()
+        F.col("id").isNotNull() & F.col("registration_approved").isNotNull()
         & F.col("queteur_registration_token").isNotNull()
     )
     return typed.select(

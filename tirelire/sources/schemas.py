@@ -131,6 +131,16 @@ QUETEUR_REGISTRATION = _schema(
     ("created", TimestampNTZType()), ("queteur_registration_token", StringType()),
 )
 
+# Stored statistics per unit, volunteer and year.
+VOLUNTEER_STATS = _schema(
+    ("ul_id", LongType()), ("queteur_id", LongType()), ("year", IntegerType()),
+    ("first_name", StringType()), ("last_name", StringType()),
+    ("amount", TOTAL), ("amount_cb", TOTAL), ("amount_year_objective", TOTAL), ("weight", TOTAL),
+    ("time_spent_in_minutes", LongType()), ("number_of_tronc_queteur", LongType()),
+    ("number_of_point_quete", LongType()), ("total_number_of_point_quete", LongType()),
+    ("number_of_days_quete", LongType()),
+)
+
 TABLES: dict[str, StructType] = {
     "tronc_queteur": TRONC_QUETEUR,
     "queteur": QUETEUR,

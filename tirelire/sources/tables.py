@@ -22,11 +22,6 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(location, name))
 
 
-def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
-    """Several tables of ``location``, in the order named."""
-    return [read_table(spark, location, n) for n in names]
-
-
 def read_jdbc_table(
     spark: SparkSession, url: str, name: str, lower_bound: int, upper_bound: int,
     num_partitions: int, properties: dict[str, str] | None = None, id_column: str = "id",
