@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tirelire.context import DEFAULT_AS_OF
 from tirelire.operators import changes as M
 from tirelire.sources.messages import decode_approvals
-from tirelire.sources.stores import SnapshotStore
+from tirelire.sources.stores import KeyedLog, SnapshotStore
 from tirelire.sources.tables import TableFolder
 from tirelire.streaming import streams as T
 
@@ -216,3 +216,34 @@ def test_a_new_checkpoint_on_the_same_store_loses_no_command(spark, sf001):
         stream.start(f"{work}/in-{i}/part-*", f"{work}/ck-{i}").awaitTermination()
     batch, _ = M.apply_departures_and_returns(t.tronc_queteur, t.tronc_updates, t.queteurs)
     _same(stream.sessions().select("id", "depart", "retour"), batch.select("id", "depart", "retour"))
+
+
+def test_registrations_of_a_second_checkpoint_and_of_a_replayed_batch(spark, sf0001):
+    requests = TableFolder(spark, sf0001).registration_requests
+    work = tempfile.mkdtemp(prefix="registrations-again-")
+    parts = _parts(requests, "request_id", 2)
+    stream = T.RegistrationStream(spark, f"{work}/table", DEFAULT_AS_OF)
+    _feed(parts, f"{work}/in", 0, 1)
+    stream.start(f"{work}/in/part-*", f"{work}/ck").awaitTermination()
+    tokens = {r[0] for r in stream.stored().select("queteur_registration_token").collect()}
+    _feed(parts, f"{work}/in", 1, 2)
+    stream.start(f"{work}/in/part-*", f"{work}/ck-2").awaitTermination()
+    name = spark.read.parquet(f"{work}/table").filter(F.col("request_id") == requests.agg(F.min("request_id")).first()[0])
+    run = name.select("run").first()[0]
+    stream.handle(parts[1], int(run.split("-")[1]), run.split("-")[0])  # the batch of the second stream once more
+    ids = [r[0] for r in stream.stored().select("request_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in requests.select("request_id").collect())
+    assert tokens <= {r[0] for r in stream.stored().select("queteur_registration_token").collect()}
+
+
+def test_a_log_is_merged_once_it_outgrows_what_counts(spark):
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max("seq").alias("seq"))
+
+    log = KeyedLog(spark, tempfile.mkdtemp(prefix="log-") + "/l", "k BIGINT, seq BIGINT", newest, least=6)
+    assert log.read().count() == 0
+    for batch in range(12):
+        log.append(spark.range(4).selectExpr("id AS k", f"id + {batch} AS seq"))
+        assert sorted(map(tuple, log.read().collect())) == [(k, k + batch) for k in range(4)]
+    version = log.table.latest()[0]
+    assert 3 <= version < 12 and log.table.read().count() == 4

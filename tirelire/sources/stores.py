@@ -207,6 +207,48 @@ class UnitStore(SnapshotStore):
         return self.publish(fresh, after=found[0], units=ids)
 
 
+class KeyedLog:
+    """A growing log of which only some rows count, such as the newest per key.
+
+    Rows are appended at the cost of the new rows. ``merged`` keeps what counts;
+    once the log holds more rows than the last merged table, and more than
+    ``least``, it is merged into a new one and starts over. So readers read
+    little more than twice what counts, and all merging together costs a few
+    times the rows appended. ``merged`` must not mind rows that were appended twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str,
+                 merged: Callable[[DataFrame], DataFrame], least: int = 100_000):
+        self.spark = spark
+        self.schema = schema
+        self.merged = merged
+        self.least = least
+        self.root = root.rstrip("/")
+        self.table = SnapshotStore(spark, f"{self.root}/merged", schema)
+
+    def _log(self, version: int) -> str:
+        return f"{self.root}/after-{version:08d}"
+
+    def append(self, rows: DataFrame) -> None:
+        """Adds ``rows``; one job at a time may do so."""
+        found = self.table.latest()
+        version = 0 if found is None else found[0]
+        append_rows(rows, self._log(version))
+        added = self.spark.read.schema(self.schema).parquet(self._log(version)).count()
+        if added > self.least and (found is None or added > self.table.read(version).count()):
+            self.table.publish(self.read(), after=version)
+
+    def read(self) -> DataFrame:
+        """The rows that count so far."""
+        found = self.table.latest()
+        version = 0 if found is None else found[0]
+        parts = [self.table.read(version), read_if_stored(self.spark, self._log(version), self.schema)]
+        rows = self.spark.createDataFrame([], self.schema)
+        for part in parts:
+            rows = rows if part is None else rows.unionByName(part)
+        return self.merged(rows)
+
+
 def with_new_rows(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """``stored`` and the rows of ``source`` whose ``key`` it lacks."""
     return stored.unionByName(source.join(stored.select(key), on=key, how="left_anti").select(*stored.columns))

@@ -4,13 +4,16 @@ the app's read requests.
 ``foreachBatch`` runs on the driver but only builds DataFrame plans; the rows
 stay on the executors. Every batch reads the other tables as they are then. A
 batch may be replayed after a failure, and a stream may start over with a new
-checkpoint, so batches only append, and readers merge what was appended by key:
-a row that was stored twice changes nothing.
+checkpoint, so what batches append is merged by key: a row that was stored twice
+changes nothing. Registrations have no newest row, so their ids are kept in
+Spark's own stream state and each batch is stored under its number.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +28,12 @@ from tirelire.operators import lookups as J
 from tirelire.operators import sessions
 from tirelire.sources.messages import decoded_once
 from tirelire.sources.schemas import QUETEUR_REGISTRATION, TABLES
-from tirelire.sources.stores import SnapshotStore, append_rows, read_if_stored
+from tirelire.sources.stores import (
+    KeyedLog, SnapshotStore, StoreConflict, append_rows, read_if_stored, rename_new,
+)
 from tirelire.sources.tables import TableFolder
 
-COMMAND_SCHEMA = "seq BIGINT, tqId BIGINT, date TIMESTAMP_NTZ, field STRING, status STRING"
+WINNER_SCHEMA = "tqId BIGINT, field STRING, seq BIGINT, date TIMESTAMP_NTZ"
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -48,11 +53,6 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    stored = read_if_stored(spark, path, schema)
-    return spark.createDataFrame([], schema) if stored is None else stored
-
-
 # ----------------------------------------------------------------- approvals
 
 
@@ -63,27 +63,36 @@ DECISION_SCHEMA = (
 OUTCOME_SCHEMA = "seq BIGINT, status STRING, matched_uids ARRAY<STRING>"
 
 
+def best_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One outcome per message seq: ``applied`` if any delivery of the message was."""
+    # In alphabetical order "applied" comes first.
+    best = outcomes.groupBy("seq").agg(F.min(F.struct("status", "matched_uids")).alias("_best"))
+    return best.select("seq", "_best.status", "_best.matched_uids")
+
+
 class ApprovalStream:
     """Applies approval messages to the profiles as they arrive.
 
     Each batch matches its messages against the profiles as they are then and
     appends its outcomes and winning decisions under ``root``. The profile
     table is the current profiles overlaid with the decision of the highest
-    ``seq`` per profile. A batch writes in proportion to its messages.
+    ``seq`` per profile. A batch writes in proportion to its messages, and only
+    the newest decision of a profile is kept for long.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: TableFolder):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.tables = tables
+        self.decisions = KeyedLog(spark, f"{root.rstrip('/')}/decisions", DECISION_SCHEMA, M.merge_decisions)
+        self.answers = KeyedLog(spark, f"{root.rstrip('/')}/outcomes", OUTCOME_SCHEMA, best_outcomes)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Processes one micro-batch; safe to run again."""
         profiles = self.tables.queteurs
         decisions = decoded_once(batch)
         matches = written_copy(M.token_matches(profiles, decisions), "token-matches")
-        append_rows(M.approval_outcomes(decisions, profiles, matches), f"{self.root}/outcomes")
-        append_rows(M.winning_decisions(profiles, decisions, matches), f"{self.root}/decisions")
+        self.answers.append(M.approval_outcomes(decisions, profiles, matches))
+        self.decisions.append(M.winning_decisions(profiles, decisions, matches))
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -93,15 +102,11 @@ class ApprovalStream:
 
     def current_profiles(self) -> DataFrame:
         """The profiles as they are now with every winning decision so far applied."""
-        decisions = _stored_rows(self.spark, f"{self.root}/decisions", DECISION_SCHEMA)
-        return M.apply_decisions(self.tables.queteurs, M.merge_decisions(decisions))
+        return M.apply_decisions(self.tables.queteurs, self.decisions.read())
 
     def outcomes(self) -> DataFrame:
         """One outcome per message seq: ``applied`` if any delivery of the message was."""
-        stored = _stored_rows(self.spark, f"{self.root}/outcomes", OUTCOME_SCHEMA)
-        # In alphabetical order "applied" comes first.
-        best = stored.groupBy("seq").agg(F.min(F.struct("status", "matched_uids")).alias("_best"))
-        return best.select("seq", "_best.status", "_best.matched_uids")
+        return self.answers.read()
 
 
 # ------------------------------------------------------------- registrations
@@ -110,9 +115,11 @@ class ApprovalStream:
 class RegistrationStream:
     """Appends registration requests to a registration table, each request once.
 
-    A batch appends only the requests whose id the table does not hold yet, so
-    a replayed batch or a double delivery adds nothing. Request ids grow over
-    time: the range of the batch's ids lets the scan skip most of the table.
+    Spark's stream state holds the request ids seen so far and survives
+    restarts, so a request that is delivered again is dropped without a look at
+    the table. Each batch becomes one folder that is put in place in one step,
+    so a replayed batch stores nothing twice. Only rows that another stream,
+    with a checkpoint of its own, put into the table are looked up there.
     """
 
     def __init__(self, spark: SparkSession, table: str, as_of: dt.datetime):
@@ -122,24 +129,30 @@ class RegistrationStream:
 
     def stored(self) -> DataFrame | None:
         """The registration table as stored so far."""
-        return read_if_stored(self.spark, self.table, QUETEUR_REGISTRATION)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Processes one micro-batch; safe to run again."""
-        rows = M.registration_rows(batch.dropDuplicates(["request_id"]), self.as_of)
-        existing = self.stored()
-        if existing is not None:
-            low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
-            known = existing.filter(F.col("request_id").between(F.lit(low), F.lit(high))).select("request_id")
-            again = known.join(batch.select("request_id"), on="request_id", how="left_semi")
-            rows = rows.join(again, on="request_id", how="left_anti")
-        append_rows(rows, self.table)
+        found = read_if_stored(self.spark, self.table, QUETEUR_REGISTRATION)
+        return None if found is None else found.select(QUETEUR_REGISTRATION.names)
+
+    def handle(self, batch: DataFrame, batch_id: int, stream: str) -> None:
+        """Stores one micro-batch of the stream named ``stream``; safe to run again."""
+        rows = M.registration_rows(batch, self.as_of)
+        table = read_if_stored(self.spark, self.table, QUETEUR_REGISTRATION)
+        if table is not None:
+            others = table.filter(~F.col("run").cast("string").startswith(stream)).select("request_id")
+            rows = rows.join(others, on="request_id", how="left_anti").select(QUETEUR_REGISTRATION.names)
+        # Readers skip folders whose names start with an underscore.
+        written = f"{self.table}/_new-{uuid.uuid4().hex}"
+        rows.write.parquet(written)
+        try:
+            rename_new(self.spark, written, f"{self.table}/run={stream}-{batch_id:09d}")
+        except StoreConflict:
+            return  # stored by an earlier attempt
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
         """Starts the stream over ``source``, recording progress in ``checkpoint``."""
-        stream = read_stream(self.spark, source, "registration_requests", max_files)
-        return _start(stream, self.handle, checkpoint, available_now)
+        new = read_stream(self.spark, source, "registration_requests", max_files).dropDuplicates(["request_id"])
+        stream = "s" + hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+        return _start(new, lambda batch, batch_id: self.handle(batch, batch_id, stream), checkpoint, available_now)
 
 
 # ------------------------------------------------------- departures, returns
@@ -152,17 +165,26 @@ class DepartureStream:
     are then (only the sessions that the commands name are read) and appends
     them with their status under ``root``. The session table is the current
     sessions overlaid with the applied command of the highest ``seq`` per
-    session and field. A batch writes its own commands only.
+    session and field; only these are kept to be read again. A batch writes its
+    own commands only.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: TableFolder):
         self.spark = spark
         self.commands = f"{root.rstrip('/')}/commands"
+        self.winners = KeyedLog(
+            spark, f"{root.rstrip('/')}/winners", WINNER_SCHEMA,
+            lambda rows: M.winning_commands(rows.withColumn("status", F.lit("applied"))),
+        )
         self.tables = tables
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Processes one micro-batch; safe to run again."""
-        append_rows(M.resolve_commands(batch, self.tables.queteurs, self.tables.tronc_queteur), self.commands)
+        resolved = written_copy(
+            M.resolve_commands(batch, self.tables.queteurs, self.tables.tronc_queteur), "resolved-commands"
+        )
+        append_rows(resolved, self.commands)
+        self.winners.append(M.winning_commands(resolved))
 
     def start(self, source: str, checkpoint: str, max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
@@ -172,8 +194,7 @@ class DepartureStream:
 
     def sessions(self) -> DataFrame:
         """The sessions as they are now with every applied command so far."""
-        winners = M.winning_commands(_stored_rows(self.spark, self.commands, COMMAND_SCHEMA))
-        return M.apply_session_patches(self.tables.tronc_queteur, M.session_patches(winners))
+        return M.apply_session_patches(self.tables.tronc_queteur, M.session_patches(self.winners.read()))
 
 
 # ----------------------------------------------------------------- unit totals
