@@ -67,5 +67,16 @@ def test_hosts_stand_where_most_of_their_pages_do(spark):
     assert found == {"one.com": "block", "two.com": "allow"}
 
 
+def test_a_blocked_page_does_not_block_its_host(spark):
+    # Made-up pages: a large host with one blocked page, and hosts that link to it or to a blocked host.
+    bad = "<a href='http://bad.net/1'>"
+    pages = [(f"http://example.com/en/{i}", "") for i in range(999)] + [("http://example.com/de/1", "")]
+    pages += [("http://bad.net/1", ""), ("http://fan.com/", "<a href='http://example.com/de/1'>"), ("http://ring.com/" + "x" * 90_000, bad),
+              ("http://mostly.com/", bad * 2 + "<a href='http://other.com/'>"), ("http://once.com/", bad + "<a href='http://other.com/'>" * 3)]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {(r["host"], r["verdict"]) for r in urls.judge_urls(table).filter("rule IS NULL").collect()}
+    assert found == {("example.com", "allow"), ("fan.com", "allow"), ("ring.com", "block"), ("mostly.com", "block"), ("once.com", "allow")}
+
+
 def test_no_pages(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -2,9 +2,9 @@
 
 Rules decide the URLs they fit. For the rest, trust spreads from trusted hosts
 along links, and distrust from blocked hosts against them: a host is good if
-good hosts link to it, and suspect if it links to blocked ones. Both are
-personalised PageRanks over host edges; a host with more distrust than trust
-is blocked.
+good hosts link to it, and suspect if much of what it links to is blocked. Both
+are personalised PageRanks over host edges. A host is blocked if its distrust is
+large, and larger than its trust.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ RULES = {
     "org/fr/": "allow",
 }
 
-# Share of a host's score that it passes on along its links, and the part of its
-# score that a step may still add to any host when spreading stops.
+# Share of a host's score that it passes on along its links, and the part of a
+# seed's score that a step may still add to any host when spreading stops.
 DAMPING = 0.7
-TOLERANCE = 1e-2
-# A host is blocked if its distrust is more than this many times its trust.
-DISTRUST_RATIO = 1.0
+TOLERANCE = 2e-3
+# A host is a seed if the rules decide at least this share of its pages one way.
+SEED_SHARE = 0.5
+# Distrust from here on is large. A host of which all pages are blocked has 1 - DAMPING,
+# one that links only to such hosts has DAMPING times that.
+SUSPECT = 0.3 * (1 - DAMPING)
 
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 ABSOLUTE_LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -85,18 +88,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
     edges = links.unionByName(parents).unionByName(back).filter("src != dst AND src != '' AND dst != ''").groupBy(
         "src", "dst"
     ).agg(F.sum("links").alias("links"))
-    # Sums per host are aggregated and joined back, so a host with very many links is never gathered.
-    leaving = edges.groupBy("src").agg(F.sum("links").alias("all_links"))
+    # Both sides are stored, so Spark can split the links of a host that has very many.
+    edges = stored(edges, "host-links")
+    leaving = stored(edges.groupBy("src").agg(F.sum("links").alias("all_links")), "links-per-host")
     return edges.join(leaving, "src").select("src", "dst", (F.col("links") / F.col("all_links")).alias("share"))
 
 
-def _reversed(edges: DataFrame) -> DataFrame:
-    arriving = edges.groupBy("dst").agg(F.sum("share").alias("all_shares"))
-    return edges.join(arriving, "dst").select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), (F.col("share") / F.col("all_shares")).alias("share")
-    )
-
-
 def personalised_ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(graph, host, rank)``: PageRank that restarts at the seeds only.
 
@@ -106,9 +103,8 @@ def personalised_ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     start = seeds.withColumn("rank", (1 - DAMPING) * F.col("weight"))
     ranks = stored(start.select("graph", "host", "rank", F.col("rank").alias("added")), "host-seeds")
-    # Each step passes on what the one before it added. To a host reached for the first time it
-    # adds the whole score, so spreading goes on while there are such hosts.
-    while not ranks.filter(F.col("added") > TOLERANCE * F.col("rank")).isEmpty():
+    # Each step passes on what the one before it added, and that shrinks with every link passed.
+    while not ranks.filter(F.col("added") > TOLERANCE).isEmpty():
         passed = ranks.join(edges, (ranks["host"] == edges["src"]) & (ranks["graph"] == edges["graph"])).select(
             edges["graph"], F.col("dst").alias("host"), (F.col("added") * F.col("share") * DAMPING).alias("added")
         )
@@ -124,19 +120,21 @@ def personalised_ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def host_standing(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``(host, trust, distrust)`` for hosts that the seeds reach.
 
-    A host is a trusted seed if the rules allow more of its pages than they
-    block, a blocked seed if they block more; the difference, as a share of all
-    its pages, is its weight. So a link to a host with few blocked pages does
-    not make the linking host suspect.
+    A host is a trusted seed if the rules allow at least half of its pages, a
+    blocked seed if they block at least half; that share is its weight. So a
+    few blocked pages say nothing about the rest of a host, nor about hosts that
+    link to it. Distrust runs against the links in the shares of the linking
+    host: it tells how much of what a host links to is blocked.
     """
-    edges = stored(host_edges(pages), "host-edges")
-    both = edges.withColumn("graph", F.lit("trust")).unionByName(_reversed(edges).withColumn("graph", F.lit("distrust")))
+    edges = host_edges(pages)
+    against = edges.select(F.lit("distrust").alias("graph"), F.col("dst").alias("src"), F.col("src").alias("dst"), "share")
+    both = stored(edges.select(F.lit("trust").alias("graph"), "src", "dst", "share").unionByName(against), "host-edges")
     parts = with_url_parts(pages.select("page_id", "url"))
     ruling = _ruling(fitting_rule(F.col("host"), F.col("path"), rules), rules)
-    leaning = parts.select("host", F.when(ruling == "allow", 1).when(ruling == "block", -1).otherwise(0).alias("leaning"))
-    seeds = leaning.groupBy("host").agg(F.avg("leaning").alias("leaning")).filter("leaning != 0").select(
-        F.when(F.col("leaning") > 0, "trust").otherwise("distrust").alias("graph"), "host", F.abs("leaning").alias("weight")
-    )
+    shares = parts.select("host", ruling.alias("ruling")).groupBy("host").agg(*[
+        (F.count_if(F.col("ruling") == given) / F.count("*")).alias(graph) for given, graph in (("allow", "trust"), ("block", "distrust"))
+    ])
+    seeds = shares.unpivot("host", ["trust", "distrust"], "graph", "weight").filter(F.col("weight") >= SEED_SHARE)
     ranks = personalised_ranks(both, seeds)
     return ranks.groupBy("host").agg(
         F.sum(F.when(F.col("graph") == "trust", F.col("rank")).otherwise(0.0)).alias("trust"),
@@ -148,14 +146,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` per row of ``pages``.
 
     ``verdict`` is that of the longest fitting rule. Without one, a host is
-    blocked if its distrust is more than ``DISTRUST_RATIO`` times its trust;
-    hosts that no seed reaches, and urls without a host, are allowed. Rows that
-    repeat are judged alike; other columns are ignored.
+    blocked if its distrust is above ``SUSPECT`` and above its trust; hosts that
+    no seed reaches, and urls without a host, are allowed. Urls may be of any
+    length. Rows that repeat are judged alike; other columns are ignored.
     """
     parts = with_url_parts(pages).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    standing = host_standing(pages, rules)
+    # Stored, so that Spark can split the pages of a host that has very many.
+    standing = stored(host_standing(pages, rules), "host-standing")
     verdict = _ruling(F.col("rule"), rules)
-    suspect = F.coalesce(F.col("distrust") > DISTRUST_RATIO * F.col("trust"), F.lit(False))
+    suspect = F.coalesce(F.col("distrust") > F.greatest(F.lit(SUSPECT), "trust"), F.lit(False))
     return parts.join(standing, "host", "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce(verdict, F.when(suspect, "block").otherwise("allow")).alias("verdict"), "trust", "distrust",
