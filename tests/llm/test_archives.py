@@ -8,6 +8,7 @@ import hashlib
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tirelire.context import new_folder
@@ -63,6 +64,37 @@ def test_directories_of_foreign_files(monkeypatch):
         assert {n: content[s : s + length].decode() for n, (s, length) in found.items()} == {n: n * 30 for n in ("a", "é", "c")}
 
 
+def foreign_record(number: int, kind: str = "response", size: int = 10) -> bytes:
+    """A made-up record as other programs write them."""
+    body = f"HTTP/1.1 200 OK\r\nX: y\r\n\r\n{'p' * size}{number}".encode()
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:0-{number}>\r\nwarc-target-uri: http://h/{number}\r\n"
+    return f"{head}Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+
+
+def test_packages_of_other_programs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "SCAN_BYTES", 400)
+    records = [foreign_record(i, "request" if i % 4 == 3 else "response", i * 300) for i in range(12)]
+    packed = [gzip.compress(r) for r in records]
+    line = lambda name, at, of: f'h 2020 {{"url": "u", "filename": "{name}", "offset": "{at}", "length": "{len(of)}"}}\n'
+    one, two, three, plain = packed[:3], packed[3:6], packed[6:9], records[9:]
+    indexes = ["".join(line(name, sum(map(len, of[:i])), r) for i, r in enumerate(of)) for name, of in (("1.warc.gz", one), ("2.warc.gz", two))]
+    files = {"archive/1.warc.gz": b"".join(one), "archive/2.warc.gz": b"".join(two), "archive/3.warc.gz": b"".join(three),
+             "archive/4.warc": b"".join(plain), "indexes/a.cdxj": indexes[0], "indexes/b.cdx.gz": gzip.compress(indexes[1].encode())}
+    with zipfile.ZipFile(f"{tmp_path}/a.wacz", "w") as file:
+        for name, content in files.items():
+            file.writestr(name, content)
+    found = {r["url"]: (r["record_type"], r["payload_bytes"], bytes(r["payload"])) for r in archives.read_packages(spark, str(tmp_path)).collect()}
+    assert found == {f"http://h/{i}": ("response", 300 * i + len(str(i)), b"p" * 300 * i + str(i).encode()) for i in range(12) if i % 4 != 3}
+
+
+def test_a_package_without_an_archive_is_an_error():
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as file:
+        file.writestr("indexes/index.cdxj", "")
+    with pytest.raises(ValueError, match="no archive"):
+        list(archives.package_records(data, len(data.getvalue())))
+
+
 def test_no_pages(spark):
     folder = new_folder(spark, "test-archive")
     archives.write_packages(spark.createDataFrame([], "page_id long, url string, html string"), folder)

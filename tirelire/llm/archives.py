@@ -1,9 +1,10 @@
 """Web archives packaged as ZIP files: writing them, and reading single records.
 
-A package holds a WARC file, one gzip member per record, and an index of the
-records. Both are stored without further compression, so a reader finds them
+A package holds WARC files, one gzip member per record, and indexes of the
+records. All are stored without further compression, so a reader finds them
 through the ZIP directories at the end of the file and then reads any record by
-its byte range; nothing is ever extracted.
+its byte range; nothing is ever extracted. Packages of other programs may hold
+several archives and indexes, and archives that no index covers are scanned.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import json
 import re
 import struct
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tirelire.context import new_folder
-from tirelire.llm.tables import SHUFFLE_CLEANUP, corpus_table
+from tirelire.llm.tables import SHUFFLE_CLEANUP, corpus_table, stored
 
 WARC_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.cdxj"
@@ -33,6 +35,8 @@ INDEX_MEMBER = "indexes/index.cdxj"
 PACKAGE_BYTES = 16 << 20
 # Neighbouring records are read together up to this size.
 READ_BYTES = 4 << 20
+# Archives without an index are read through in steps of this size.
+SCAN_BYTES = 1 << 16
 # About this much of the packages is read by one task.
 TASK_BYTES = 32 << 20
 
@@ -40,6 +44,7 @@ TASK_BYTES = 32 << 20
 CAPTURED = "2000-01-01T00:00:00Z"
 RECORD_ID = "<urn:x-page:{}>"
 
+GZIP = b"\x1f\x8b"
 END, END64, LOCATOR64 = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07"
 
 
@@ -96,7 +101,11 @@ def write_packages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     digested = pages.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("n"))
-    kept = digested.filter(F.col("n") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"))
+    kept = digested.filter(F.col("n") >= min_revisit_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("refers_to"), F.count("*").alias("copies")
+    )
+    # Stored, so that Spark can split the pages of a payload that very many share.
+    kept = stored(kept.filter("copies > 1").drop("copies"), "shared-payloads")
     revisits = digested.filter(F.col("n") >= min_revisit_bytes).join(kept, "digest").filter("page_id != refers_to")
     revisits = revisits.select(F.col("page_id").alias("of"), "digest", "refers_to").distinct()
     planned = pages.join(
@@ -175,21 +184,37 @@ def read_directory(file, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
-def parse_record(member: bytes) -> dict:
-    """The fields of one gzipped record; the payload's digest and length are checked or taken from it."""
-    head, _, block = gzip.decompress(member).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-    block = block[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda text: int(found[1]) if (found := re.search(r"(-?\d+)>$", text or "")) else None
-    revisit = fields["WARC-Type"] == "revisit"
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if not revisit and payload_digest(payload) != digest:
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}: its payload does not match its digest")
+def _page_number(record_id: str | None) -> int | None:
+    """The ``page_id`` in a record id that ``warc_record`` made, else None."""
+    found = re.fullmatch(re.escape(RECORD_ID).replace(r"\{\}", r"(-?\d+)"), record_id or "")
+    return int(found[1]) if found else None
+
+
+def parse_record(record: bytes) -> dict | None:
+    """The fields of one record, gzipped or plain; None if it is neither a response nor a revisit.
+
+    A missing digest or length is taken from the payload. A payload that does
+    not match its SHA-1 is an error, unless the record keeps it as it was sent,
+    in chunks.
+    """
+    head, _, block = (gzip.decompress(record) if record.startswith(GZIP) else record).partition(b"\r\n\r\n")
+    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
+    http, _, payload = block[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+    name, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    if kind == "response":
+        found = payload_digest(payload)
+        if name == "sha1" and digest != found and not re.search(rb"(?i)\r\ntransfer-encoding:", http):
+            raise ValueError(f"damaged record {fields.get('warc-record-id')}: its payload does not match its digest")
+        digest = digest or found
     return {
-        "page_id": number(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-        "refers_to": number(fields.get("WARC-Refers-To")), "payload_digest": digest,
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "payload": None if revisit else payload,
+        "page_id": _page_number(fields.get("warc-record-id")), "url": fields.get("warc-target-uri"), "record_type": kind,
+        "refers_to": _page_number(fields.get("warc-refers-to")), "payload_digest": digest or None,
+        "payload_bytes": len(payload) if kind == "response" else int(length[1]) if length else None,
+        "payload": payload if kind == "response" else None,
     }
 
 
@@ -209,6 +234,60 @@ def _package_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("path", "length")
 
 
+def _scanned(file, start: int, length: int) -> Iterator[tuple[int, int]]:
+    """``(start, length)`` of each record of an archive, found by reading through it."""
+    place, end = start, start + length
+    while place < end:
+        file.seek(place)
+        data = file.read(min(SCAN_BYTES, end - place))
+        if data.startswith(GZIP):
+            member, size = zlib.decompressobj(31), 0
+            while data and not member.eof:
+                member.decompress(data)  # dropped, as only the end of the record matters
+                size += len(data) - len(member.unused_data)
+                data = file.read(min(SCAN_BYTES, end - place - size))
+            if not member.eof:
+                raise ValueError("damaged archive: its last record is cut off")
+        else:
+            head = data.partition(b"\r\n\r\n")[0]
+            found = re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)
+            if not found:
+                raise ValueError("damaged archive: a record does not tell its length")
+            size = len(head) + 4 + int(found[1]) + 4
+        yield place, size
+        place += size
+
+
+def package_records(file, size: int) -> Iterator[tuple[int, int]]:
+    """``(start, length)`` of every record of the archives in one package.
+
+    Indexes name the archive of a record by its file name, or leave it out where
+    there is only one. Archives that no index names are scanned. A package
+    without a stored archive is an error.
+    """
+    members = read_directory(file, size)
+    archives = {name.rpartition("/")[2]: place for name, place in members.items() if name.endswith((".warc.gz", ".warc"))}
+    if not archives:
+        raise ValueError("the package has no archive that is stored without compression")
+    indexed: dict[str, set[tuple[int, int]]] = {}
+    for name, (start, length) in members.items():
+        if not name.endswith((".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")):
+            continue
+        file.seek(start)
+        lines = file.read(length)
+        for line in (gzip.decompress(lines) if lines.startswith(GZIP) else lines).splitlines():
+            if b"{" in line and not line.startswith(b"!"):
+                entry = json.loads(line[line.index(b"{") :])
+                archive = entry.get("filename", next(iter(archives)) if len(archives) == 1 else "").rpartition("/")[2]
+                if archive in archives and "offset" in entry and "length" in entry:
+                    indexed.setdefault(archive, set()).add((int(entry["offset"]), int(entry["length"])))
+    for archive, (start, length) in archives.items():
+        if archive in indexed:
+            yield from ((start + offset, n) for offset, n in sorted(indexed[archive]))
+        else:
+            yield from _scanned(file, start, length)
+
+
 def record_index(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, start, length)``: where each record of the packages in ``folder`` lies."""
 
@@ -216,16 +295,10 @@ def record_index(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with _open(path) as file:
-                    members = read_directory(file, size)
-                    warc = next((m for n, m in members.items() if n.endswith(".warc.gz")), None)
-                    start, length = next((m for n, m in members.items() if n.endswith(".cdxj")), (0, 0))
-                    file.seek(start)
-                    entries = [json.loads(line[line.index(b"{") :]) for line in file.read(length).splitlines() if line]
+                    places = list(package_records(file, size))
                 yield pa.record_batch(
-                    [
-                        pa.array([path] * len(entries)), pa.array([warc[0] + e["offset"] for e in entries], pa.int64()),
-                        pa.array([e["length"] for e in entries], pa.int64()),
-                    ],
+                    [pa.array([path] * len(places)), pa.array([p[0] for p in places], pa.int64()),
+                     pa.array([p[1] for p in places], pa.int64())],
                     ["path", "start", "length"],
                 )
 
@@ -233,10 +306,11 @@ def record_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the packages in ``folder``, read by its byte range.
+    """Every response and revisit of the packages in ``folder``, read by its byte range.
 
     Columns: ``page_id, url, record_type, refers_to, payload_digest,
-    payload_bytes, payload``; a revisit has no payload of its own.
+    payload_bytes, payload``; a revisit has no payload of its own, and records of
+    other programs have no ``page_id``.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +342,7 @@ def _records(group: list[tuple[str, int, int]]) -> pa.RecordBatch:
         file.seek(first)
         data = file.read(sum(group[-1][1:]) - first)
     rows = [parse_record(data[start - first : start - first + length]) for _, start, length in group]
-    return pa.RecordBatch.from_pylist(rows, schema=RECORD_SCHEMA)
+    return pa.RecordBatch.from_pylist([row for row in rows if row], schema=RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
