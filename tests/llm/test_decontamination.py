@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tirelire.llm import decontamination as d
 
@@ -67,6 +68,16 @@ def test_spans_are_cut_and_the_rest_is_unchanged(docs, rows, items, benchmark):
             assert r["text"] == texts[r["doc_id"]]
 
 
+def test_a_shuffle_carries_no_words(docs):
+    assert [kind for _, kind in d.window_rows(docs, [10, 2]).dtypes] == ["bigint", "int", "int", "bigint"]
+
+
+def test_rows_that_repeat_are_judged_alike(docs, benchmark):
+    twice = d.contamination(docs.unionByName(docs), benchmark).select("doc_id", "n_words", F.size("hit_words"), F.size("items"))
+    once = d.contamination(docs, benchmark).select("doc_id", "n_words", F.size("hit_words"), F.size("items"))
+    assert sorted(map(tuple, twice.collect())) == sorted(2 * list(map(tuple, once.collect())))
+
+
 def test_empty_tables(docs, no_docs, benchmark):
     assert d.contamination(no_docs, benchmark).count() == 0
     assert d.without_contaminated(docs, benchmark.limit(0)).count() == docs.count()

@@ -2,7 +2,8 @@
 
 The benchmark's word n-grams are few, so they go to every executor as a hash
 table. Each document's windows are hashed and looked up there; hits are then
-verified word by word.
+verified word by word. The n-grams of a very large benchmark are joined by a
+shuffle instead, to which a document sends the hashes of its windows only.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ NGRAM_WORDS = 10
 NOT_LOWER_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Most n-grams sent whole to every executor; more are joined by a shuffle.
+# Most n-grams, and most bytes of them, sent whole to every executor; more are joined by a shuffle.
 BROADCAST_NGRAMS = 1_000_000
+BROADCAST_BYTES = 200_000_000
 
 
 def benchmark_ngrams(benchmark: DataFrame, ngram_words: int = NGRAM_WORDS) -> DataFrame:
@@ -43,6 +45,72 @@ def _document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _fits_broadcast(ngrams: DataFrame) -> bool:
+    size = sum(F.coalesce(F.octet_length(F.array_join(c, " ")), F.lit(0)) for c in ("ngram", "items"))
+    rows, total = ngrams.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= BROADCAST_NGRAMS and total <= BROADCAST_BYTES
+
+
+def _window_hashes(w: Column, lengths: list[int]) -> Column:
+    """Hashes of all windows of ``w``, those of each length after those of the longer ones."""
+    return windows(w, lengths[0]) if len(lengths) == 1 else F.flatten(F.array(*[windows(w, n) for n in lengths]))
+
+
+def _window_start(lengths: list[int], n_words: Column, length: Column) -> Column:
+    """Where the window number ``place`` begins if it has ``length`` words; out of range if it has not."""
+    start, before = F.lit(None).cast("int"), F.lit(0)
+    for n in lengths:
+        start = F.when(length == n, F.col("place") - before).otherwise(start)
+        before = before + F.greatest(F.lit(0), n_words - (n - 1))
+    return start
+
+
+def _is_at(w: Column, start: Column, ngram: Column) -> Column:
+    return (start >= 0) & (F.slice(w, F.greatest(F.lit(0), start) + 1, F.size(ngram)) == ngram)
+
+
+def _hits_by_lookup(docs: DataFrame, ngrams: DataFrame, lengths: list[int]) -> DataFrame:
+    """``(document, start, ngram, items)`` per hit; every executor holds all ``ngrams``."""
+    hashed = let(
+        words(ascii_lower(F.col("text")), NOT_LOWER_WORD),
+        lambda w: F.struct(w.alias("w"), _window_hashes(w, lengths).alias("h")),
+    )
+    split = docs.select(_document_key().alias("document"), hashed.alias("s"))
+    # The outer form spares Spark a filter on the array, for which it would compute all hashes twice.
+    found = split.select("document", F.col("s.w").alias("w"), F.posexplode_outer("s.h").alias("place", "ngram_hash")).join(
+        F.broadcast(ngrams), "ngram_hash"
+    )
+    return found.withColumn("start", _window_start(lengths, F.size("w"), F.size("ngram"))).filter(
+        _is_at(F.col("w"), F.col("start"), F.col("ngram"))
+    ).select("document", "start", "ngram", "items")
+
+
+def window_rows(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """``(document, n, place, ngram_hash)`` per window of a document of ``n`` words."""
+    hashed = let(
+        words(ascii_lower(F.col("text")), NOT_LOWER_WORD),
+        lambda w: F.struct(F.size(w).alias("n"), _window_hashes(w, lengths).alias("h")),
+    )
+    split = docs.select(_document_key().alias("document"), hashed.alias("s"))
+    return split.select("document", "s.n", F.posexplode_outer("s.h").alias("place", "ngram_hash"))
+
+
+def _hits_by_shuffle(docs: DataFrame, ngrams: DataFrame, lengths: list[int]) -> DataFrame:
+    """The same hits, for ``ngrams`` of any number.
+
+    Windows travel as a document key, a place and a hash. Only what they hit is
+    gathered per document and compared with its text.
+    """
+    found = window_rows(docs, lengths).join(ngrams, "ngram_hash")
+    hits = F.struct(_window_start(lengths, F.col("n"), F.size("ngram")).alias("start"), "ngram", "items")
+    per_document = stored(
+        found.groupBy("document").agg(F.collect_set(hits).alias("hits")), "window-hits"
+    )
+    texts = docs.select(_document_key().alias("document"), "text").join(per_document, "document")
+    verified = let(words(ascii_lower(F.col("text")), NOT_LOWER_WORD), lambda w: F.filter("hits", lambda h: _is_at(w, h["start"], h["ngram"])))
+    return texts.select("document", F.explode(verified).alias("hit")).select("document", "hit.*")
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, ngram_words: int = NGRAM_WORDS) -> DataFrame:
     """``(document, hit_words, items)`` per document with a benchmark n-gram.
 
@@ -52,28 +120,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, ngram_words: int = NGR
     ngrams = stored(benchmark_ngrams(benchmark, ngram_words), "benchmark-ngrams")
     # At most ngram_words different lengths exist; all but the first come from short items.
     lengths = sorted((r[0] for r in ngrams.select(F.size("ngram")).distinct().collect()), reverse=True) or [ngram_words]
-    if ngrams.limit(BROADCAST_NGRAMS + 1).count() <= BROADCAST_NGRAMS:
-        ngrams = F.broadcast(ngrams)
-
-    hashed = let(
-        words(ascii_lower(F.col("text")), NOT_LOWER_WORD),
-        lambda w: F.struct(
-            w.alias("w"),
-            (windows(w, lengths[0]) if len(lengths) == 1 else F.flatten(F.array(*[windows(w, n) for n in lengths]))).alias("h"),
-        ),
-    )
-    split = docs.select(_document_key().alias("document"), hashed.alias("s"))
-    found = split.select("document", F.col("s.w").alias("w"), F.posexplode("s.h").alias("place", "ngram_hash")).join(
-        ngrams, "ngram_hash"
-    )
-    # The windows of each length follow those of the longer ones.
-    start, before = F.lit(None).cast("int"), F.lit(0)
-    for n in lengths:
-        start = F.when(F.size("ngram") == n, F.col("place") - before).otherwise(start)
-        before = before + F.greatest(F.lit(0), F.size("w") - (n - 1))
-    verified = found.withColumn("start", start).filter(
-        (F.col("start") >= 0) & (F.slice("w", F.greatest(F.lit(0), F.col("start")) + 1, F.size("ngram")) == F.col("ngram"))
-    )
+    verified = (_hits_by_lookup if _fits_broadcast(ngrams) else _hits_by_shuffle)(docs, ngrams, lengths)
     inside = F.sequence(F.col("start"), F.col("start") + F.size("ngram") - 1)
     return verified.select("document", inside.alias("inside"), "items").groupBy("document").agg(
         F.array_distinct(F.flatten(F.collect_set("inside"))).alias("hit_words"),
@@ -86,7 +133,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, ngram_words: int = NGRA
 
     Texts are compared by lower-cased words. NULL texts and texts without words
     have no hits, nor does anything if the benchmark is empty. Benchmark items
-    without an id mark words but are not listed. Other columns are ignored.
+    without an id mark words but are not listed. Rows that repeat are judged
+    each, with equal results. Other columns are ignored.
     """
     hits = benchmark_hits(docs, benchmark, ngram_words)
     counted = docs.select(
