@@ -42,5 +42,12 @@ def test_rules_that_reject_more_per_second_come_first(docs):
     assert quality.rule_order(measured, rules) == ["everything", "nothing"]
 
 
+def test_a_rule_counts_by_what_earlier_ones_let_pass(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_seconds", lambda measured: 0.0)  # all rules cost the same
+    measured = spark.range(100).selectExpr("id AS n_words", "'text' AS text")
+    rules = {"third": "n_words > 40", "first": "n_words > 50", "second": "n_words < 90", "never": "n_words >= 0"}
+    assert quality.rule_order(measured, rules)[:2] == ["first", "second"]
+
+
 def test_empty_table(no_docs):
     assert quality.judge_quality(no_docs).count() == 0

@@ -2,8 +2,8 @@
 
 Length and repetition are measured for every text. Documents that pass there go
 through a cascade of further rules that stops at the first one that rejects.
-Rules are ordered by how many documents of a sample they reject per second, so
-the costly ones see few documents; the order never changes a verdict.
+Each next rule is the one that rejects most documents per second of those left in
+a sample, so the costly ones see few documents; the order never changes a verdict.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ SYMBOLS = r"[#*$%&|<>]"
 
 # Documents measured to order the rules.
 SAMPLE_ROWS = 2000
+# Times that the cost of a rule is measured.
+TIMINGS = 3
 
 # A document is kept if all of these hold. They may use its text and measures.
 RULES = {
@@ -79,19 +81,37 @@ def with_measures(docs: DataFrame) -> DataFrame:
     return measured.select("doc_id", "text", "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words")
 
 
-def rule_order(measured: DataFrame, rules: dict[str, str]) -> list[str]:
-    """Names of ``rules``, those that reject most rows of ``measured`` per second first."""
-    measured.count()
-    started = time.perf_counter()
-    rows = measured.filter("text IS NOT NULL").count()
-    overhead = time.perf_counter() - started
-    gain = {}
-    for name, rule in rules.items():
+def base_failure() -> Column:
+    """Whether a text is too short or mostly repeats itself."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
+def _seconds(measured: DataFrame) -> float:
+    """The shortest of a few runs, as everything else that a machine does only adds to it."""
+    times = []
+    for _ in range(TIMINGS):
         started = time.perf_counter()
-        rejected = rows - measured.filter(rule).count()
-        cost = max(1e-3, time.perf_counter() - started - overhead)
-        gain[name] = rejected / cost
-    return sorted(rules, key=lambda name: -gain[name])
+        measured.count()
+        times.append(time.perf_counter() - started)
+    return min(times)
+
+
+def rule_order(measured: DataFrame, rules: dict[str, str]) -> list[str]:
+    """Names of ``rules`` in the order of the cascade, for rows like those of ``measured``.
+
+    Next comes the rule that rejects most per second of the rows that all rules before it let pass.
+    """
+    broken = F.array_compact(F.array(*[F.when(~F.coalesce(F.expr(rule), F.lit(False)), name) for name, rule in rules.items()]))
+    # A row per set of rules that are broken together.
+    sets = [(set(names), n) for names, n in measured.groupBy(broken.alias("names")).count().collect()]
+    overhead = _seconds(measured.filter("text IS NOT NULL"))
+    cost = {name: max(1e-3, _seconds(measured.filter(rule)) - overhead) for name, rule in rules.items()}
+    order: list[str] = []
+    while len(order) < len(rules):
+        left = [(names, n) for names, n in sets if not names & set(order)]
+        gain = {name: sum(n for names, n in left if name in names) / cost[name] for name in rules if name not in order}
+        order.append(max(gain, key=gain.get))
+    return order
 
 
 def judge_quality(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -104,12 +124,12 @@ def judge_quality(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: i
     """
     rows = docs.count()
     sample = docs.select("doc_id", "text").sample(min(1.0, sample_rows / max(1, rows)), seed=7)
-    order = rule_order(stored(with_measures(sample), "quality-sample"), rules)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    # Only rows that pass the base rules reach the cascade.
+    order = rule_order(stored(with_measures(sample).filter(~base_failure()), "quality-sample"), rules)
     kept = F.when(F.col("base_failed"), False)
     for name in order:
         kept = kept.when(~F.coalesce(F.expr(rules[name]), F.lit(False)), False)
-    return with_measures(docs).withColumn("base_failed", failed).withColumn("kept", kept.otherwise(True))
+    return with_measures(docs).withColumn("base_failed", base_failure()).withColumn("kept", kept.otherwise(True))
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
