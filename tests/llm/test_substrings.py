@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import functions as F
+import pyarrow as pa
 
 from tirelire.llm import substrings
 
@@ -47,13 +47,32 @@ def test_empty_table(no_docs):
     assert substrings.without_repeated_windows(no_docs).count() == 0
 
 
-def test_hash_of_ids_is_that_of_spark(spark):
-    ids = np.array([0, 1, -5, 2**62, substrings.NO_ID], np.int64)
-    table = spark.createDataFrame([(int(i),) for i in ids], "i long").select("i", F.xxhash64("i").alias("h"))
-    expected = {r["i"]: r["h"] for r in table.collect()}
-    assert dict(zip(ids.tolist(), substrings.spark_xxhash64(ids).tolist())) == expected
+def test_rows_without_an_id_come_first(spark):
+    text = " ".join(map(str, range(30)))
+    docs = spark.createDataFrame([(None, text), (None, text), (-7, text)], "doc_id long, text string")
+    found = substrings.without_repeated_windows(docs)
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in found.collect()) == [(-7, 30), (0, 0), (0, 0)]
+
+
+def test_packets_come_back():
+    values = np.array([5, 2**64 - 1, 0, 7, 7, 1], np.uint64)
+    for starts in ([0], [0, 1, 4], range(6)):
+        packets = substrings.packed(values, np.array(starts))
+        assert len(packets) == len(starts)
+        assert (substrings.unpacked(pa.chunked_array([packets])) == values).all()
+        cut = pa.chunked_array([packets.slice(0, 1), packets.slice(1)])
+        assert (substrings.unpacked(cut) == values).all()
+    assert len(substrings.unpacked(pa.chunked_array([], pa.binary()))) == 0
+
+
+def test_a_chunk_sends_no_more_packets_than_it_has_windows(spark, docs, rows):
+    texts = docs.selectExpr("doc_id", "CAST(text AS BINARY) AS text").coalesce(1)
+    windows = sum(max(0, len((t or "").split()) - 19) for _, t, _ in rows)
+    for buckets in (1, 101, 10**9 + 7):
+        sent = substrings._announced(texts, 20, buckets)
+        assert sent.filter("NOT repeated").count() <= min(buckets, windows)
+        assert sent.filter("repeated").count() <= min(buckets, len(rows))
 
 
-def test_packed_values_come_back():
-    values = np.array([5, 2**64 - 1, 0, 7], np.uint64)
-    assert (substrings.unpacked(substrings.packed(values)) == values).all()
+def test_groups_are_prime():
+    assert [substrings._group_count(n * substrings.BUCKET_BYTES) for n in (0, 1, 3, 7, 13)] == [1, 2, 5, 11, 17]

@@ -9,9 +9,11 @@ repeated window covers, so overlapping windows merge into maximal intervals.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,34 +37,50 @@ def window_hashes(text: bytes | None, window_words: int) -> tuple[int, np.ndarra
     return len(words), rolling(words, starts, starts + window_words)
 
 
-def spark_xxhash64(values: np.ndarray) -> np.ndarray:
-    """Spark's ``xxhash64`` of a long column, for arrays of longs."""
-    p1, p2, p3, p4, p5 = (
-        np.uint64(p) for p in (
-            0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5,
-        )
-    )
-
-    def turned(x: np.ndarray, n: int) -> np.ndarray:
-        return (x << np.uint64(n)) | (x >> np.uint64(64 - n))
-
-    h = turned(values.view(np.uint64) * p2, 31) * p1 ^ np.uint64(42 + 8 + int(p5))
-    h = turned(h, 27) * p1 + p4
-    h = (h ^ (h >> np.uint64(33))) * p2
-    h = (h ^ (h >> np.uint64(29))) * p3
-    return (h ^ (h >> np.uint64(32))).view(np.int64)
-
+def _planes(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every value of packets of these sizes: where its first byte lies, and how far apart its bytes are."""
+    starts = np.cumsum(sizes) - sizes
+    return np.repeat(7 * starts, sizes) + np.arange(sizes.sum()), np.repeat(sizes, sizes)
 
-def packed(values: np.ndarray) -> bytes:
-    """64-bit values as differences, byte plane by byte plane, which Spark's shuffle compresses well."""
-    steps = np.diff(values.view(np.uint64), prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """64-bit values as one packet per slice that begins at ``starts``.
 
-def unpacked(data: bytes) -> np.ndarray:
-    """The unsigned values behind ``packed``."""
-    steps = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-    return np.cumsum(steps, dtype=np.uint64)
+    A packet holds differences, byte plane by byte plane, which Spark's shuffle
+    compresses well. All packets are made at once, so many small ones cost
+    little more than a few large ones.
+    """
+    values = values.view(np.uint64)
+    steps = np.diff(values, prepend=np.uint64(0))
+    steps[starts] = values[starts]
+    sizes = np.diff(np.append(starts, len(values)))
+    first, apart = _planes(sizes)
+    data = np.empty(8 * len(values), np.uint8)
+    for i, plane in enumerate(steps.view(np.uint8).reshape(-1, 8).T):
+        data[first + i * apart] = plane
+    offsets = pa.array(8 * np.append(starts, len(values)), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(data)])
+
+
+def unpacked(packets: pa.ChunkedArray) -> np.ndarray:
+    """The unsigned values behind ``packed``, those of all packets in a row."""
+    out = [np.zeros(0, np.uint64)]
+    for chunk in packets.cast(pa.binary()).chunks:
+        if not len(chunk):
+            continue
+        _, offsets, data = chunk.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1].astype(np.int64)
+        data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+        sizes = np.diff(offsets) // 8
+        first, apart = _planes(sizes)
+        steps = np.empty((len(first), 8), np.uint8)
+        for i in range(8):
+            steps[:, i] = data[first + i * apart]
+        steps = steps.view(np.uint64).ravel()
+        total = np.cumsum(steps, dtype=np.uint64)
+        starts = np.cumsum(sizes) - sizes
+        out.append(total - np.repeat(total[starts] - steps[starts], sizes))
+    return np.concatenate(out)
 
 
 def _runs(sorted_values: np.ndarray) -> np.ndarray:
@@ -85,15 +103,29 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         yield ids, texts
 
 
-def _slices(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each value of the sorted ``keys`` with the slice that holds it."""
-    starts = np.flatnonzero(_runs(keys))
-    for start, end in zip(starts, [*starts[1:], len(keys)]):
-        yield int(keys[start]), slice(start, end)
+def _sent(places: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> list[pa.Array]:
+    """``place``, ``hashes`` and ``docs`` of one packet for each value of the sorted ``places``."""
+    starts = np.flatnonzero(_runs(places))
+    return [pa.array(places[starts].astype(np.int64)), packed(hashes, starts), packed(docs, starts)]
+
+
+def _sent_to_groups(hashes: np.ndarray, docs: np.ndarray, groups: int) -> list[pa.Array]:
+    """``_sent`` to the group of each document, its id modulo the number of groups."""
+    group = docs % groups
+    order = np.argsort(group, kind="stable")
+    return _sent(group[order], hashes[order], docs[order])
+
+
+def _group_count(size: int) -> int:
+    """Groups for ``size`` bytes of text: a prime number, so that ids with regular gaps spread evenly."""
+    n = size // BUCKET_BYTES + 1
+    while any(n % i == 0 for i in range(2, isqrt(n) + 1)):
+        n += 1
+    return n
 
 
 def _announced(texts: DataFrame, window_words: int, buckets: int) -> DataFrame:
-    """``(place, repeated, hashes, docs)``: the distinct windows of each chunk of documents.
+    """``(place, hashes, docs, repeated)``: the distinct windows of each chunk of documents.
 
     A chunk sends each hash once, with the first document that has it, to the
     bucket of the hash. That its other documents repeat the hash is known at
@@ -113,52 +145,31 @@ def _announced(texts: DataFrame, window_words: int, buckets: int) -> DataFrame:
             first = docs[new][np.cumsum(new) - 1] if len(docs) else docs
             later = (docs != first) & (new | (docs != np.roll(docs, 1)))
             bucket = ((all_hashes[new] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            rows = [
-                (place, False, packed(all_hashes[new][part]), packed(docs[new][part]))
-                for place, part in _slices(bucket)
-            ]
-            rows += [(place, True, *row) for place, row in _by_group(all_hashes[later], docs[later], buckets)]
-            if rows:
-                yield pa.record_batch(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.bool_(), pa.binary(), pa.binary()))],
-                    ["place", "repeated", "hashes", "docs"],
-                )
-
-    return texts.mapInArrow(announce, "place long, repeated boolean, hashes binary, docs binary")
-
-
-def _by_group(hashes: np.ndarray, docs: np.ndarray, groups: int) -> Iterator[tuple[int, tuple[bytes, bytes]]]:
-    """Packed hashes and documents for each document group."""
-    group = spark_xxhash64(docs) % groups
-    order = np.argsort(group, kind="stable")
-    hashes, docs = hashes[order], docs[order]
-    for place, part in _slices(group[order]):
-        yield place, (packed(hashes[part]), packed(docs[part]))
+            for repeated, columns in (
+                (False, _sent(bucket, all_hashes[new], docs[new])),
+                (True, _sent_to_groups(all_hashes[later], docs[later], buckets)),
+            ):
+                marks = pa.array(np.full(len(columns[0]), repeated))
+                yield pa.record_batch([*columns, marks], ["place", "hashes", "docs", "repeated"])
+
+    return texts.mapInArrow(announce, "place long, hashes binary, docs binary, repeated boolean")
 
 
 def _repeats(announced: DataFrame, groups: int) -> DataFrame:
     """``(place, hashes, docs)``: per document group, windows that an earlier document has."""
 
     def settle(bucket: pa.Table) -> pa.Table:
-        rows, hashes, docs = [], [], []
-        for place, repeated, h, d in zip(*(c.to_pylist() for c in bucket.columns)):
-            if repeated:
-                rows.append((place, h, d))
-            else:
-                hashes.append(unpacked(h))
-                docs.append(unpacked(d).view(np.int64))
-        if hashes:
-            all_hashes, all_docs = np.concatenate(hashes), np.concatenate(docs)
-            order = np.argsort(all_hashes)
-            all_hashes, all_docs = all_hashes[order], all_docs[order]
-            new = _runs(all_hashes)
-            first = np.minimum.reduceat(all_docs, np.flatnonzero(new))[np.cumsum(new) - 1]
-            later = all_docs != first
-            rows += [(place, *row) for place, row in _by_group(all_hashes[later], all_docs[later], groups)]
-        schema = pa.schema([("place", pa.int64()), ("hashes", pa.binary()), ("docs", pa.binary())])
-        return pa.Table.from_arrays(
-            [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema
-        )
+        names = ["place", "hashes", "docs"]
+        known = bucket.filter(bucket["repeated"]).select(names)
+        own = bucket.filter(pc.invert(bucket["repeated"]))
+        hashes, docs = unpacked(own["hashes"]), unpacked(own["docs"]).view(np.int64)
+        order = np.argsort(hashes)
+        hashes, docs = hashes[order], docs[order]
+        new = _runs(hashes)
+        first = np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1] if len(docs) else docs
+        later = docs != first
+        found = pa.table(_sent_to_groups(hashes[later], docs[later], groups), names)
+        return pa.concat_tables([known.cast(found.schema), found])
 
     return announced.groupBy("place").applyInArrow(settle, "place long, hashes binary, docs binary")
 
@@ -189,14 +200,12 @@ def without_repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS)
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
-    groups = size // BUCKET_BYTES + 1
+    groups = _group_count(size)
     # Stored, so that the hashes' shuffle files are gone before the texts are shuffled.
     repeats = stored(_repeats(_announced(texts, window_words, groups), groups), "repeated-windows")
 
     def remove(_: tuple, texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        hashes = [unpacked(h) for h in repeats.column("hashes").to_pylist()] or [np.zeros(0, np.uint64)]
-        owners = [unpacked(d).view(np.int64) for d in repeats.column("docs").to_pylist()] or [np.zeros(0, np.int64)]
-        hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+        hashes, owners = unpacked(repeats["hashes"]), unpacked(repeats["docs"]).view(np.int64)
         order = np.argsort(owners, kind="stable")
         hashes, owners = hashes[order], owners[order]
         rows = []
@@ -224,7 +233,8 @@ def without_repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS)
             [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema
         )
 
-    grouped = texts.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    # No earlier document exists for rows without an id, so these may go anywhere.
+    grouped = texts.withColumn("place", F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(groups)))
     cleaned = grouped.groupBy("place").cogroup(repeats.groupBy("place")).applyInArrow(
         remove,
         "doc_id long, text binary, n_words long, n_removed long, removed array<struct<start: long, end: long>>",
