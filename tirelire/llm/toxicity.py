@@ -26,6 +26,8 @@ MODEL_TERMS = 4096
 # Least chi-squared value of a used term: chance gives it to one in 2**24, so
 # hardly to any of all hashed terms.
 MIN_CHI_SQUARED = 29.7
+# Frequent terms of which every two are tried together, for pairs that say more than both terms alone.
+PAIRED_TERMS = 2048
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 
 VECTOR_SIZE = 8
@@ -51,6 +53,13 @@ def text_terms(text: bytes) -> np.ndarray:
     return (terms & np.uint64((1 << TERM_BITS) - 1)).astype(np.int64)
 
 
+def term_places(terms: np.ndarray) -> np.ndarray:
+    """For every hashed term its place in ``terms``, or -1."""
+    out = np.full(1 << TERM_BITS, -1, np.int32)
+    out[terms] = np.arange(len(terms))
+    return out
+
+
 class FactorizationMachine:
     """``score = sigmoid(bias + sum of weights + sum over pairs of vector products)``."""
 
@@ -61,12 +70,6 @@ class FactorizationMachine:
         self.table = np.random.default_rng(11).normal(0, 0.01, (len(terms), 1 + VECTOR_SIZE)).astype(np.float32)
         self.table[:, 0] = 0
 
-    def places(self) -> np.ndarray:
-        """For every hashed term its row in the table, or -1."""
-        out = np.full(1 << TERM_BITS, -1, np.int32)
-        out[self.terms] = np.arange(len(self.terms))
-        return out
-
     def raw(self, rows: np.ndarray) -> float:
         """The score before the sigmoid of a text with the terms of these table rows."""
         part = self.table[rows]
@@ -119,15 +122,50 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic_docs").alias("toxic_docs"))
 
 
-def _telling_terms(labelled: DataFrame, rows: int, toxic_rows: int) -> np.ndarray:
-    """The terms whose presence departs most from chance between the labels (chi-squared)."""
+def _candidate_terms(labelled: DataFrame, rows: int, toxic_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Terms whose presence departs most from chance between the labels (chi-squared), and other frequent ones."""
     expected = F.col("docs") * (toxic_rows / rows)
     spread = expected * (1 - toxic_rows / rows) * (1 - F.col("docs") / (rows + 1))
     departure = (F.col("toxic_docs") - expected) ** 2 / spread
-    best = _term_counts(labelled).withColumn("departure", departure).filter(
-        F.col("departure") >= MIN_CHI_SQUARED
-    ).orderBy(F.desc("departure"), "term").limit(MODEL_TERMS)
-    return np.array([r["term"] for r in best.select("term").collect()], np.int64)
+    counts = stored(_term_counts(labelled).withColumn("departure", departure), "term-counts")
+    telling = counts.filter(F.col("departure") >= MIN_CHI_SQUARED).orderBy(F.desc("departure"), "term").limit(MODEL_TERMS)
+    # A term that nearly every text holds says as little beside another as one that hardly any does.
+    frequent = counts.orderBy(F.desc(F.col("docs") * (rows - F.col("docs"))), "term").limit(PAIRED_TERMS)
+    telling, frequent = (np.array([r["term"] for r in t.select("term").collect()], np.int64) for t in (telling, frequent))
+    return telling, frequent[~np.isin(frequent, telling)]
+
+
+def paired_terms(examples: list[np.ndarray], labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """Those of the terms 0 to ``n_terms - 1`` that say something about the label beside another one.
+
+    Where two terms act separately, the odds of the label where they meet follow
+    from the odds where each occurs. Pairs whose meetings depart from that by
+    more than chance (likelihood ratio) are kept, whether or not a term alone
+    says anything.
+    """
+    met, met_toxic = np.zeros((2, n_terms, n_terms), np.float32)
+    for batch in np.array_split(np.arange(len(examples)), len(examples) // 2048 + 1):
+        x = np.zeros((len(batch), n_terms), np.float32)
+        for i, example in enumerate(batch):
+            x[i, examples[example]] = 1
+        met += x.T @ x
+        toxic = x[labels[batch] == 1]
+        met_toxic += toxic.T @ toxic
+
+    def log_odds(toxic: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.log((toxic + 0.5) / (rows - toxic + 0.5))
+
+    alone = log_odds(met_toxic.diagonal(), met.diagonal()) - log_odds(labels.sum(), len(labels))
+    telling = np.zeros(n_terms, bool)
+    for i in range(n_terms):
+        rows, toxic = met[i].astype(np.float64), met_toxic[i].astype(np.float64)
+        share = sigmoid(alone[i] + alone + log_odds(labels.sum(), len(labels)))
+        ratio = 0
+        for seen, expected in ((toxic, rows * share), (rows - toxic, rows * (1 - share))):
+            ratio = ratio + 2 * seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+        ratio[i] = 0
+        telling[i] = ratio.max() >= MIN_CHI_SQUARED
+    return np.flatnonzero(telling)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> FactorizationMachine:
@@ -150,8 +188,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     bias = float(np.log((toxic + 1) / (rows - toxic + 1)))
     if not 0 < toxic < rows:
         return FactorizationMachine(np.zeros(0, np.int64), bias)
-    model = FactorizationMachine(_telling_terms(labelled, rows, toxic), bias)
-    places = model.places()
+    telling, frequent = _candidate_terms(labelled, rows, toxic)
+    # Frequent terms come first, so that their numbers serve for the search of pairs.
+    places = term_places(np.concatenate([frequent, telling]))
 
     def used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,14 +199,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
             yield pa.record_batch([pa.array(packed, pa.binary()), batch.column(1)], ["terms", "toxic"])
 
     # Sorted, so that a rerun learns the same model whatever order the rows arrive in.
-    examples = sorted(labelled.mapInArrow(used, "terms binary, toxic int").collect())
-    model.fit([np.frombuffer(e["terms"], np.int32) for e in examples], np.array([e["toxic"] for e in examples]))
+    rows = sorted(labelled.mapInArrow(used, "terms binary, toxic int").collect())
+    examples, marks = [np.frombuffer(r["terms"], np.int32) for r in rows], np.array([r["toxic"] for r in rows])
+    # Copies of a text count once: their terms would all seem to belong together.
+    once = [i for i in range(len(rows)) if i == 0 or rows[i] != rows[i - 1]]
+    paired = paired_terms([examples[i][examples[i] < len(frequent)] for i in once], marks[once], len(frequent))
+    chosen = np.concatenate([paired, np.arange(len(frequent), len(frequent) + len(telling))]).astype(np.int64)
+    model = FactorizationMachine(np.concatenate([frequent, telling])[chosen], bias)
+    number = np.full(len(frequent) + len(telling), -1, np.int32)
+    number[chosen] = np.arange(len(chosen))
+    model.fit([n[n >= 0] for n in (number[e] for e in examples)], marks)
     return model
 
 
 def toxicity_score(model: FactorizationMachine) -> Callable[[Column], Column]:
     """A function that scores a text column from 0 to 1, higher for texts more likely toxic."""
-    places = model.places()
+    places = term_places(model.terms)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
