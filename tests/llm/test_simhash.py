@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tirelire.llm import simhash
 
@@ -59,6 +60,29 @@ def test_links_of_a_tile_pair_connect_all_close_pairs():
     assert label == low
 
 
+def test_the_fullest_tile_is_compared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE_ROWS", 20)
+    monkeypatch.setattr(simhash, "TASK_COMPARISONS", 4000)
+    # Four bits in each quarter: all fingerprints share one tile.
+    rng = np.random.default_rng(2)
+    fps = {sum(1 << (16 * q + int(b)) for q in range(4) for b in rng.choice(15, 4, replace=False)) for _ in range(500)}
+    fps |= {f ^ 0b11 for f in fps if (f & 0b11).bit_count() == 1}
+    distinct = spark.createDataFrame([(f,) for f in fps], "fp long")
+    tiles = simhash._tiles(distinct)
+    pairs = simhash._block_pairs(tiles, 2)
+    blocks = tiles.count()
+    assert tiles.select("tile").distinct().count() == 1 and pairs.count() == blocks * (blocks + 1) // 2
+    per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 20 and max(r["count"] for r in per_task) < pairs.count() / 5
+    low = plain_components({f: f for f in fps}, 2)
+    links = simhash.fingerprint_links(distinct).collect()
+    label = {f: f for f in fps}
+    for _ in range(10):
+        for u, v in links:
+            label[u] = label[v] = min(label[u], label[v])
+    assert label == low and len(set(low.values())) < len(fps)
+
+
 def test_one_document_of_each_group_stays(docs, no_docs, rows):
     low = plain_components({i: plain_fingerprint(t) for i, t, _ in rows}, 2)
     kept = simhash.without_near_duplicates(docs)

@@ -32,6 +32,10 @@ QUARTER_BITS = 16
 TILE_ROWS = 8192
 # Fingerprints of one tile compared with a whole other tile at a time.
 STRIP_ROWS = 256
+# Pairs of fingerprints that a task compares, about: some seconds of work. Where that would
+# take more tasks than the second number, each has more to do.
+TASK_COMPARISONS = 1 << 30
+MAX_TASKS = 20_000
 
 
 def text_fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -150,6 +154,26 @@ def _links_between(mine: np.ndarray, other: np.ndarray, max_bits: int) -> tuple[
     return _spanning(np.concatenate(found_a), np.concatenate(found_b))
 
 
+def _block_pairs(tiles: DataFrame, max_bits: int) -> DataFrame:
+    """``(tile, block, home, home_block)``: the blocks to compare, spread over tasks by both blocks.
+
+    Only block numbers meet here, so that the fullest tile, whose blocks all
+    meet each other, costs its task a few bytes per pair and no comparison.
+    """
+    offsets = F.array(*[F.lit(o).cast("long") for o in _tile_offsets(max_bits)])
+    blocks = tiles.select("tile", "block", F.size("fps").cast("double").alias("rows"))
+    visitors = blocks.select(
+        F.explode(F.transform(offsets, lambda o: F.col("tile") + o)).alias("tile"),
+        F.col("tile").alias("home"), F.col("block").alias("home_block"), F.col("rows").alias("visiting"),
+    )
+    # A tile meets itself once per pair of blocks.
+    pairs = stored(blocks.join(visitors, "tile").filter("tile != home OR block <= home_block"), "block-pairs")
+    work = pairs.agg(F.sum(F.col("rows") * F.col("visiting"))).first()[0] or 0
+    tasks = max(tiles.sparkSession.sparkContext.defaultParallelism, int(work / TASK_COMPARISONS))
+    keys = ["tile", "block", "home", "home_block"]
+    return pairs.select(*keys).repartition(min(tasks, MAX_TASKS), *keys)
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``(u, v)`` links that connect all fingerprints within ``max_bits`` bits of each other.
 
@@ -167,14 +191,11 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
                 yield pa.record_batch([pa.array(np.concatenate(ends)) for ends in zip(*links)], ["u", "v"])
 
     tiles = stored(_tiles(distinct), "fingerprint-tiles")
-    offsets = F.array(*[F.lit(o).cast("long") for o in _tile_offsets(max_bits)])
-    visitors = tiles.select(
-        F.explode(F.transform(offsets, lambda o: F.col("tile") + o)).alias("tile"),
-        F.col("tile").alias("home"), F.col("block").alias("home_block"), F.col("fps").alias("visiting"),
-    )
-    # A tile meets itself once per pair of blocks.
-    pairs = tiles.join(visitors, "tile").filter("tile != home OR block <= home_block")
-    return pairs.select("fps", "visiting").mapInArrow(compare, "u long, v long")
+    pairs = _block_pairs(tiles, max_bits)
+    mine = tiles.select("tile", "block", "fps")
+    other = tiles.select(F.col("tile").alias("home"), F.col("block").alias("home_block"), F.col("fps").alias("visiting"))
+    met = pairs.join(mine, ["tile", "block"]).join(other, ["home", "home_block"])
+    return met.select("fps", "visiting").mapInArrow(compare, "u long, v long")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
