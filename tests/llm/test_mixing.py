@@ -53,3 +53,20 @@ def test_documents_repeat_as_often_as_they_are_taken(docs, no_docs):
     counts = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert counts == {i: n for i, n in copies.items() if n}
     assert mixing.mix_sources(no_docs).count() == 0
+
+
+def test_rows_that_share_an_id_are_taken_each_by_their_own_count(spark):
+    long, short = "w " * 60, "v " * 7
+    table = [(1, long, "a"), (1, short, "b"), (2, short, "b"), (2, short, "b"), (None, short, "b"), (None, long, "a"), (3, None, "a")]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string")
+    taken = {}
+    for r in mixing.mix_sources(docs).collect():
+        key = r["doc_id"], r["source"], r["size"]
+        taken[key] = taken.get(key, 0) + r["copies"]
+    found = {}
+    for r in mixing.mixed_documents(docs).collect():
+        key = r["doc_id"], r["source"], len((r["text"] or "").split())
+        found[key] = found.get(key, 0) + 1
+    assert found == {k: n for k, n in taken.items() if n} and found[3, "a", 0] == 1
+    # Two sevenths of all 148 words, in texts of 7 words.
+    assert sum(n for (_, source, _), n in found.items() if source == "b") == 6

@@ -137,9 +137,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
     is ``copies * size``. Texts without words are taken once and count for
     nothing. A NULL source is a source of its own, the last in order. Which of
     several documents of one source and size get an additional copy depends on a
-    hash of their ids, so a rerun agrees. Other columns are ignored.
+    hash of their ids, so a rerun agrees. Rows that repeat count as documents of
+    their own. Other columns are ignored.
     """
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return _with_copies(sized, weights, max_copies).select(
+        "doc_id", "source", "size", "source_size", "target", "copies", "taken"
+    )
+
+
+def _with_copies(sized: DataFrame, weights: tuple[int, ...], max_copies: int) -> DataFrame:
+    """The rows of ``sized`` with ``source_size``, ``target``, ``copies`` and ``taken``."""
+    columns = sized.columns
+    sized = stored(sized, "document-sizes")
     targets = stored(source_targets(sized, weights, max_copies), "source-targets")
     cells = stored(sized.filter("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
     copies = _rounded(cells, source_tilts(cells, targets, max_copies), max_copies).select(
@@ -152,18 +162,28 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
     joined = placed.join(copies, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("at")), "left").drop("of")
     named = targets.select(F.col("source").alias("of"), "source_size", "target")
     return joined.join(named, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce(spread, F.lit(1)).alias("copies"),
+        *columns, "source_size", "target", F.coalesce(spread, F.lit(1)).alias("copies"),
         F.coalesce(spread * F.col("size"), F.lit(0)).cast("long").alias("taken"),
     )
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it."""
-    copies = mix_sources(docs, weights, max_copies).groupBy(F.col("doc_id").alias("_of")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_of"]))
-    return taken.select(
-        *[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    """``docs`` with each row repeated as often as the mix takes it.
+
+    Sources, NULL and empty texts are handled as by ``mix_sources``. Rows that
+    share a ``doc_id`` are taken each as often as their own text and source
+    say; of rows equal in all three, one is repeated for all.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["source"], docs["text"])
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row.alias("_document"))
+    copies = stored(_with_copies(sized, weights, max_copies).groupBy("_document").agg(
+        F.sum("copies").cast("int").alias("_copies"), F.count("*").alias("_rows")
+    ), "row-copies")
+    taken = docs.join(copies.filter("_rows = 1"), row == F.col("_document"))
+    repeated = copies.filter("_rows > 1")
+    if not repeated.isEmpty():
+        taken = taken.unionByName(docs.join(repeated, row == F.col("_document")).dropDuplicates(["_document"]))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
