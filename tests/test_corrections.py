@@ -70,6 +70,38 @@ def test_nearest_points_everywhere_on_the_globe(spark, tmp_path):
     assert few.count() == 6 and neighbours.nearby_points(pq.filter("id < 0")).count() == 0
 
 
+def _repeated_rows_broadcast(plan: str) -> bool:
+    """Whether a broadcast table holds several rows for each row it is made from, so that its size is not foreseen."""
+    depth = None
+    for line in plan.splitlines():
+        at = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and at <= depth:
+            depth = None
+        if depth is None and "BroadcastExchange" in line:
+            depth = at
+        if depth is not None and "Generate" in line:
+            return True
+    return False
+
+
+def test_no_task_holds_all_cells_of_all_points(spark, tmp_path, monkeypatch):
+    rng = random.Random(12)
+    places = [(45 + rng.gauss(0, w), 3 + rng.gauss(0, w)) for w in (1e-5, 1e-3, 1e-2, 1.0) for _ in range(300)]
+    places += [(-21.1, 55.5), (-21.2, 55.6), (70.0, -150.0), (45.0, -177.0)]
+    rows = [{"id": i, "latitude": a, "longitude": b} for i, (a, b) in enumerate(places)]
+    pq = _made_up(spark, POINT_QUETE, rows, f"{tmp_path}/point_quete.parquet")
+    plans = []
+
+    def noted(df, name, write=neighbours.written_copy):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString() + df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(neighbours, "written_copy", noted)
+    found = neighbours.nearby_points(pq)
+    assert_same_rows(found, *duckdb_rows(str(tmp_path), duckdb_statement("nearby_points")), ["point_quete_id", "position"])
+    assert plans and not any(_repeated_rows_broadcast(p) for p in plans)
+
+
 def test_every_single_edit_is_found(spark, tmp_path):
     rng = random.Random(8)
     tokens = ["".join(rng.choices("abcAB1-", k=n)) for n in (0, 1, 2, 3, 5, 8, 8, 9, 36, 36)]
