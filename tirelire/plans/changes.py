@@ -22,22 +22,12 @@ from tirelire.operators import statistics as A
 from tirelire.operators import totals as S
 from tirelire.operators.differences import changed_fields
 from tirelire.operators.profiles import read_profiles
+from tirelire.plans.stores import profile_store, session_store, statistics_stores
 from tirelire.sources.messages import decode_approvals, decoded_once
-from tirelire.sources.schemas import QUETEURS, TRONC_QUETEUR, VOLUNTEER_STATS
-from tirelire.sources.stores import SnapshotStore, UnitStore, append_new_rows, export_documents
+from tirelire.sources.stores import SnapshotStore, append_new_rows, export_documents
 from tirelire.sources.tables import TableFolder
 
 
-def profile_store(spark: SparkSession) -> SnapshotStore:
-    """The app profiles as the jobs leave them."""
-    return SnapshotStore(spark, store_folder(spark, "profiles"), QUETEURS)
-
-
-def session_store(spark: SparkSession) -> SnapshotStore:
-    """The sessions as the jobs leave them."""
-    return SnapshotStore(spark, store_folder(spark, "sessions"), TRONC_QUETEUR)
-
-
 def decode_approval_messages(spark: SparkSession, location: str) -> DataFrame:
     """Raw approval messages turned into typed decisions, bad ones flagged."""
     return decode_approvals(TableFolder(spark, location).approval_messages)
@@ -109,15 +99,6 @@ def refresh_history_snapshots(spark: SparkSession, location: str) -> DataFrame:
     return read_profiles(store.read()).select("uid", "history_size", "history_updated")
 
 
-def statistics_stores(spark: SparkSession) -> dict[str, SnapshotStore]:
-    """The stored statistics: volunteer rows in one folder per unit, and one row per unit."""
-    root = store_folder(spark, "statistics")
-    return {
-        R.VOLUNTEER_KIND: UnitStore(spark, f"{root}/{R.VOLUNTEER_STORE}", VOLUNTEER_STATS),
-        R.UNIT_KIND: SnapshotStore(spark, f"{root}/{R.UNIT_STORE}"),
-    }
-
-
 def recompute_unit_statistics(spark: SparkSession, location: str) -> DataFrame:
     """Scheduled rebuild of both statistics stores for the enabled units.
 
